@@ -95,22 +95,24 @@ class Vocabulary:
     def index_column(self, c: str) -> str:
         return f"{c}__index"
 
-    def indexer(self, handle_invalid: str = "skip") -> StringIndexerModel:
-        """Spark ML indexer holding this vocabulary.
+    def indexer(self, handle_invalid: str = "skip") -> PipelineModel:
+        """Spark ML indexers holding this vocabulary, one per category column.
 
         ``skip`` drops rows with a null or unseen category; ``keep`` gives them
         index K (one past the last category).
         """
-        cols = list(self.spec.categorical)
-        return StringIndexerModel.from_arrays_of_labels(
-            [self.labels[c] for c in cols], inputCols=cols,
-            outputCols=[self.index_column(c) for c in cols], handleInvalid=handle_invalid)
+        return PipelineModel(stages=[
+            StringIndexerModel.from_labels(self.labels[c], inputCol=c, outputCol=self.index_column(c),
+                                           handleInvalid=handle_invalid)
+            for c in self.spec.categorical])
 
-    def vector_encoder(self, spark: SparkSession, output_col: str = "features") -> PipelineModel:
+    def vector_encoder(self, spark: SparkSession, output_col: str = "features",
+                       numeric_inputs: Sequence[str] | None = None) -> PipelineModel:
         """``StringIndexer -> OneHotEncoder(dropLast) -> VectorAssembler(skip)`` as one model.
 
         The encoder learns its sizes from the indexer's column metadata, so
-        fitting it reads no rows.
+        fitting it reads no rows. ``numeric_inputs`` replaces the numeric
+        columns (for instance with rescaled versions) in the same slots.
         """
         indexer = self.indexer("skip")
         cats = list(self.spec.categorical)
@@ -118,7 +120,8 @@ class Vocabulary:
         ohe_cols = [f"{c}__onehot" for c in cats]
         encoder = OneHotEncoder(inputCols=[self.index_column(c) for c in cats],
                                 outputCols=ohe_cols, dropLast=True).fit(indexer.transform(empty))
-        assembler = VectorAssembler(inputCols=[*ohe_cols, *self.spec.numeric], outputCol=output_col,
+        numeric = list(numeric_inputs) if numeric_inputs is not None else list(self.spec.numeric)
+        assembler = VectorAssembler(inputCols=[*ohe_cols, *numeric], outputCol=output_col,
                                     handleInvalid="skip")
         return PipelineModel(stages=[indexer, encoder, assembler])
 
