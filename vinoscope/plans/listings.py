@@ -168,3 +168,202 @@ def listing_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
     raw = listings(spark, root).select(*LISTING_COLUMNS)
     return S.upsert_by_batches(spark, raw, "source_file", store)
 
+
+
+# -- reference SQL (DuckDB dialect) for the jobs above, over a view per table --------
+
+_KEPT = ("listing_id, source_file, scraped_at, loaded_at, winery, wine_name, region, "
+         "regional_variety, wine_year, wine_rating, wine_rating_count, wine_price")
+_KEPT_COMPLETE = (
+    "listing_id IS NOT NULL AND source_file IS NOT NULL AND scraped_at IS NOT NULL "
+    "AND loaded_at IS NOT NULL AND winery IS NOT NULL AND wine_name IS NOT NULL "
+    "AND region IS NOT NULL AND regional_variety IS NOT NULL AND wine_year IS NOT NULL "
+    "AND wine_rating IS NOT NULL AND NOT isnan(wine_rating) AND wine_rating_count IS NOT NULL "
+    "AND wine_price IS NOT NULL AND NOT isnan(wine_price)")
+_DROPPED_COMPLETE = (
+    "full_name IS NOT NULL AND vintage_rating IS NOT NULL AND NOT isnan(vintage_rating) "
+    "AND vintage_rating_count IS NOT NULL AND vintage_price IS NOT NULL AND NOT isnan(vintage_price) "
+    "AND vintage_rating_price_ratio IS NOT NULL AND NOT isnan(vintage_rating_price_ratio) "
+    "AND wine_rating_price_ratio IS NOT NULL AND NOT isnan(wine_rating_price_ratio)")
+_CAPS = "wine_rating_count < 8000 AND wine_price < 1000"
+
+CLEANED_LISTINGS_SQL = f"SELECT {_KEPT} FROM wine_listings WHERE {_CAPS} AND {_KEPT_COMPLETE}"
+
+COMPLETE_FIRST_CLEANING_SQL = (
+    f"SELECT {_KEPT} FROM wine_listings WHERE {_KEPT_COMPLETE} AND {_DROPPED_COMPLETE} AND {_CAPS}")
+
+COMPLETE_LISTINGS_SQL = f"SELECT * FROM wine_listings WHERE {_KEPT_COMPLETE} AND {_DROPPED_COMPLETE}"
+
+CLEANING_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS loaded,
+         count(*) FILTER (WHERE wine_rating_count < 8000) AS count_ok,
+         count(*) FILTER (WHERE {_CAPS}) AS price_ok,
+         count(*) FILTER (WHERE {_CAPS} AND {_KEPT_COMPLETE}) AS complete
+  FROM wine_listings)
+SELECT 1 AS step_no, 'loaded' AS step, loaded AS rows_after, 0 AS rows_removed FROM c
+UNION ALL SELECT 2, 'columns_dropped', loaded, 0 FROM c
+UNION ALL SELECT 3, 'rating_count_below_8000', count_ok, loaded - count_ok FROM c
+UNION ALL SELECT 4, 'price_below_1000', price_ok, count_ok - price_ok FROM c
+UNION ALL SELECT 5, 'complete_rows', complete, price_ok - complete FROM c
+"""
+
+CLEANING_ORDER_DIFFERENCE_SQL = f"""
+SELECT {_KEPT},
+       list_filter([
+         CASE WHEN full_name IS NULL THEN 'full_name' END,
+         CASE WHEN vintage_rating IS NULL OR isnan(vintage_rating) THEN 'vintage_rating' END,
+         CASE WHEN vintage_rating_count IS NULL THEN 'vintage_rating_count' END,
+         CASE WHEN vintage_price IS NULL OR isnan(vintage_price) THEN 'vintage_price' END,
+         CASE WHEN vintage_rating_price_ratio IS NULL OR isnan(vintage_rating_price_ratio)
+              THEN 'vintage_rating_price_ratio' END,
+         CASE WHEN wine_rating_price_ratio IS NULL OR isnan(wine_rating_price_ratio)
+              THEN 'wine_rating_price_ratio' END], lambda x: x IS NOT NULL) AS missing_columns
+FROM wine_listings
+WHERE {_CAPS} AND {_KEPT_COMPLETE} AND NOT ({_DROPPED_COMPLETE})
+"""
+
+RATING_ABOVE_FILTER_SQL = "SELECT * FROM wine_listings WHERE wine_rating > 4.5"
+
+LISTING_PREVIEW_SQL = f"{CLEANED_LISTINGS_SQL} ORDER BY listing_id, scraped_at, loaded_at LIMIT 20"
+
+CAP_VIOLATION_COUNTS_SQL = """
+SELECT 'raw' AS stage, count(*) AS n_rows,
+       count(*) FILTER (WHERE wine_rating_count >= 8000) AS n_count_at_least_8000,
+       count(*) FILTER (WHERE wine_price >= 1000) AS n_price_at_least_1000,
+       count(*) FILTER (WHERE wine_rating < 3.6) AS n_rating_below_3_6,
+       count(*) FILTER (WHERE wine_rating > 4.7) AS n_rating_above_4_7
+FROM wine_listings
+UNION ALL
+SELECT 'capped', count(*),
+       count(*) FILTER (WHERE wine_rating_count >= 8000),
+       count(*) FILTER (WHERE wine_price >= 1000),
+       count(*) FILTER (WHERE wine_rating < 3.6),
+       count(*) FILTER (WHERE wine_rating > 4.7)
+FROM wine_listings WHERE wine_rating_count < 8000 AND wine_price < 1000
+"""
+
+_LONG_NUMERIC = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM wine_listings"
+    for i, c in enumerate(NUMERIC_COLUMNS))
+
+NUMERIC_COLUMN_PROFILE_SQL = f"""
+WITH long AS ({_LONG_NUMERIC})
+SELECT column_name,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS n_values,
+       count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(value)) AS n_nan,
+       min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+       avg(value) FILTER (WHERE NOT isnan(value)) AS mean,
+       quantile_cont(value, 0.25) FILTER (WHERE NOT isnan(value)) AS q1,
+       quantile_cont(value, 0.5) FILTER (WHERE NOT isnan(value)) AS median,
+       quantile_cont(value, 0.75) FILTER (WHERE NOT isnan(value)) AS q3
+FROM long GROUP BY position, column_name ORDER BY position
+"""
+
+COLUMN_RANGE_SQL = f"""
+WITH long AS ({_LONG_NUMERIC})
+SELECT column_name,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS n_values,
+       count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(value)) AS n_nan,
+       min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_value
+FROM long GROUP BY position, column_name ORDER BY position
+"""
+
+_LONG_TEXT = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, {c} AS value FROM wine_listings"
+    for i, c in enumerate(PROFILED_TEXT))
+
+CATEGORY_PROFILE_SQL = f"""
+WITH long AS ({_LONG_TEXT}),
+counts AS (SELECT position, column_name, value, count(*) AS n FROM long GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS r
+           FROM counts WHERE value IS NOT NULL)
+SELECT c.column_name,
+       count(c.value) AS n_distinct,
+       coalesce(sum(c.n) FILTER (WHERE c.value IS NULL), 0) AS n_null,
+       any_value(t.value) AS top_value,
+       any_value(t.n) AS top_count,
+       any_value(t.n) / sum(c.n) AS top_share
+FROM counts c LEFT JOIN ranked t ON t.column_name = c.column_name AND t.r = 1
+GROUP BY c.position, c.column_name ORDER BY c.position
+"""
+
+_CAP_LONG = ("SELECT listing_id, scraped_at, 'wine_rating_count' AS column_name, "
+             "CAST(wine_rating_count AS DOUBLE) AS value FROM wine_listings "
+             "UNION ALL SELECT listing_id, scraped_at, 'wine_price', wine_price FROM wine_listings")
+
+CAP_COLUMN_BOX_STATS_SQL = f"""
+WITH long AS (SELECT * FROM ({_CAP_LONG}) WHERE value IS NOT NULL AND NOT isnan(value)),
+q AS (SELECT column_name, count(*) AS n, quantile_cont(value, 0.25) AS q1,
+             quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+      FROM long GROUP BY column_name),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT f.column_name, n, q1, median, q3, iqr, lower_fence, upper_fence,
+       min(value) FILTER (WHERE value >= lower_fence) AS lower_whisker,
+       max(value) FILTER (WHERE value <= upper_fence) AS upper_whisker,
+       count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) AS n_outliers
+FROM f JOIN long USING (column_name)
+GROUP BY ALL
+"""
+
+BOX_OUTLIER_ROWS_SQL = f"""
+WITH long AS (SELECT * FROM ({_CAP_LONG}) WHERE value IS NOT NULL AND NOT isnan(value)),
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM long GROUP BY column_name)
+SELECT listing_id, scraped_at, column_name, value,
+       CASE WHEN value < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM long JOIN q USING (column_name)
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""
+
+PRICE_HISTOGRAM_SQL = f"""
+WITH c AS ({CLEANED_LISTINGS_SQL}),
+s AS (SELECT min(wine_price) AS lo, max(wine_price) AS hi FROM c),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 1
+                  ELSE least(CAST(floor(20 * (wine_price - s.lo) / (s.hi - s.lo)) AS BIGINT) + 1, 20) END AS bin
+      FROM c, s),
+n AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin, s.lo + (g.bin - 1) * (s.hi - s.lo) / 20 AS lo_edge,
+       s.lo + g.bin * (s.hi - s.lo) / 20 AS hi_edge, coalesce(n.n, 0) AS n
+FROM range(1, 21) g(bin) CROSS JOIN s LEFT JOIN n ON n.bin = g.bin ORDER BY g.bin
+"""
+
+REDUNDANT_COLUMN_CHECK_SQL = """
+SELECT 'vintage_price_equals_wine_price' AS check_name,
+       count(*) FILTER (WHERE vintage_price IS NOT NULL AND wine_price IS NOT NULL
+                        AND (vintage_price = wine_price OR (isnan(vintage_price) AND isnan(wine_price)))) AS n_match,
+       count(*) FILTER (WHERE vintage_price IS NOT NULL AND wine_price IS NOT NULL
+                        AND NOT (vintage_price = wine_price OR (isnan(vintage_price) AND isnan(wine_price)))) AS n_mismatch,
+       count(*) FILTER (WHERE vintage_price IS NULL OR wine_price IS NULL) AS n_null
+FROM wine_listings
+UNION ALL
+SELECT 'full_name_equals_winery_name',
+       count(*) FILTER (WHERE full_name IS NOT NULL AND winery IS NOT NULL AND wine_name IS NOT NULL
+                        AND full_name = winery || ' ' || wine_name),
+       count(*) FILTER (WHERE full_name IS NOT NULL AND winery IS NOT NULL AND wine_name IS NOT NULL
+                        AND full_name <> winery || ' ' || wine_name),
+       count(*) FILTER (WHERE full_name IS NULL OR winery IS NULL OR wine_name IS NULL)
+FROM wine_listings
+"""
+
+NON_NUMERIC_YEARS_SQL = """
+SELECT wine_year, count(*) AS n_rows, count(*) / (SELECT count(*) FROM wine_listings) AS share
+FROM wine_listings
+WHERE wine_year IS NULL OR NOT regexp_full_match(wine_year, '[0-9]{4}')
+GROUP BY wine_year
+"""
+
+DUPLICATE_LISTING_ROWS_SQL = """
+SELECT listing_id, scraped_at, count(*) AS copies
+FROM wine_listings GROUP BY listing_id, scraped_at HAVING count(*) > 1
+"""
+
+LATEST_LISTING_SNAPSHOT_SQL = f"""
+SELECT {", ".join(LISTING_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC) AS r
+  FROM wine_listings) WHERE r = 1
+"""
