@@ -273,12 +273,20 @@ def array_literal(values: Sequence[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(v) for v in values])), "array<double>")
 
 
-def _rescale(table: DataFrame, scale: Column) -> DataFrame:
-    """Apply ``scale(index, value)`` to listed entries and keep the non-zero results."""
+def _rescale(table: DataFrame, scale, fills: Sequence[tuple[int, float]] = ()) -> DataFrame:
+    """Apply ``scale(index, value)`` to listed entries and keep the non-zero results.
+
+    ``fills`` lists ``(slot, value)`` for slots whose implicit zero scales to
+    a non-zero value; they are added to rows that do not list the slot.
+    """
     pairs = F.arrays_zip(F.col("feature_indices").alias("i"), F.col("feature_values").alias("v"))
-    scaled = F.filter(F.transform(pairs, lambda p: F.struct(p["i"].alias("i"), scale(p["i"], p["v"]).alias("v"))),
-                      lambda p: p["v"] != F.lit(0.0))
-    return (table.withColumn("_scaled", scaled)
+    scaled = F.transform(pairs, lambda p: F.struct(p["i"].alias("i"), scale(p["i"], p["v"]).alias("v")))
+    if fills:
+        extra = F.array(*[F.struct(F.lit(j).alias("i"), F.lit(float(z)).alias("v")) for j, z in fills])
+        scaled = F.array_sort(F.concat(
+            scaled, F.filter(extra, lambda f: ~F.array_contains(F.col("feature_indices"), f["i"]))))
+    kept = F.filter(scaled, lambda p: p["v"] != F.lit(0.0))
+    return (table.withColumn("_scaled", kept)
             .withColumn("feature_indices", F.col("_scaled.i"))
             .withColumn("feature_values", F.col("_scaled.v"))
             .drop("_scaled"))
@@ -301,20 +309,8 @@ def min_max_scale(table: DataFrame, width: int) -> DataFrame:
         a, b = F.element_at(lo_arr, i + 1), F.element_at(hi_arr, i + 1)
         return F.when(b == a, F.lit(0.5)).otherwise((v - a) / (b - a))
 
-    scaled = _rescale(table, scale)
-    dense_zero = [(j, 0.5 if hi[j] == lo[j] else (0.0 - lo[j]) / (hi[j] - lo[j])) for j in range(width)]
-    fill = [(j, z) for j, z in dense_zero if z != 0.0]
-    if not fill:
-        return scaled
-    # Slots whose zero scales to non-zero: add them where the row lacks them.
-    fills = F.array(*[F.struct(F.lit(j).alias("i"), F.lit(z).alias("v")) for j, z in fill])
-    merged = F.array_sort(F.concat(
-        F.arrays_zip(F.col("feature_indices").alias("i"), F.col("feature_values").alias("v")),
-        F.filter(fills, lambda f: ~F.array_contains(F.col("feature_indices"), f["i"]))))
-    return (scaled.withColumn("_m", merged)
-            .withColumn("feature_indices", F.col("_m.i"))
-            .withColumn("feature_values", F.col("_m.v"))
-            .drop("_m"))
+    zero_scaled = [(j, 0.5 if hi[j] == lo[j] else (0.0 - lo[j]) / (hi[j] - lo[j])) for j in range(width)]
+    return _rescale(table, scale, [(j, z) for j, z in zero_scaled if z != 0.0])
 
 
 def robust_scale(table: DataFrame, width: int, slots: Sequence[int] | None = None) -> DataFrame:
