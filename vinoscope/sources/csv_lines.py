@@ -78,36 +78,57 @@ def _parses(value: Column, dtype: T.DataType) -> Column:
     return F.lit(True)
 
 
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` through a one-row generator.
+
+    Later expressions read the generator's output columns, so the optimizer
+    cannot copy an expensive expression into every place that uses it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def tokenize(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``text`` (stripped line), ``kind`` and ``values`` (unquoted fields).
+    """Add ``text`` (stripped line), ``kind`` and ``tokens`` (raw fields).
 
-    ``kind`` is ``blank``, ``header``, ``unclosed_quote`` or ``fields``.
+    ``kind`` is ``blank``, ``header``, ``unclosed_quote`` or ``fields``;
+    ``tokens`` is set for ``fields`` lines only. Each line is stripped and
+    tokenized exactly once.
     """
-    text = strip_line(F.col(line_col))
+    stripped = _computed_once(lines, text=strip_line(F.col(line_col)))
+    text = F.col("text")
     kind = (F.when(text == F.lit(""), F.lit("blank"))
             .when(text == F.lit(HEADER_TEXT), F.lit("header"))
             .when(~text.rlike(WELL_FORMED), F.lit("unclosed_quote"))
             .otherwise(F.lit("fields")))
-    return (lines.withColumn("text", text)
-            .withColumn("kind", kind)
-            .withColumn("values", F.when(F.col("kind") == "fields",
-                                         F.transform(split_fields(F.col("text")), field_value))))
+    split = _computed_once(stripped, kind=kind, raw_tokens=split_fields(text))
+    return (split.withColumn("tokens", F.when(F.col("kind") == "fields", F.col("raw_tokens")))
+            .drop("raw_tokens"))
+
+
+def value_at(i: int, tokens: str = "tokens") -> Column:
+    """The unquoted value of field ``i`` (null when empty or absent).
+
+    Written per position rather than with a higher-order function, so the
+    whole parse stays in generated code and the token array is computed once.
+    """
+    return field_value(F.get(F.col(tokens), i))
 
 
 def classify(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS,
              types: dict[str, T.DataType] = CSV_TYPES) -> DataFrame:
-    """Add ``reason`` (null for a valid line) and ``n_fields`` to tokenized lines."""
+    """Add ``values`` (unquoted fields), ``reason`` (null for a valid line) and ``n_fields``."""
     n = len(columns)
+    tok = tokenize(lines).where(F.col("kind").isin("fields", "unclosed_quote"))
+    parsed = _computed_once(tok, values=F.array(*[value_at(i) for i in range(n)]))
     bad_number = F.lit(False)
     for i, c in enumerate(columns):
-        v = F.get(F.col("values"), i)
+        v = F.col("values")[i]
         bad_number = bad_number | (v.isNotNull() & ~_parses(v, types[c]))
     reason = (F.when(F.col("kind") == "unclosed_quote", F.lit("unclosed_quote"))
-              .when(F.size("values") != F.lit(n), F.lit("field_count"))
+              .when(F.size("tokens") != F.lit(n), F.lit("field_count"))
               .when(bad_number, F.lit("bad_number")))
-    return (tokenize(lines).where(F.col("kind").isin("fields", "unclosed_quote"))
-            .withColumn("reason", reason)
-            .withColumn("n_fields", F.when(F.col("kind") == "fields", F.size("values")).cast("int")))
+    return (parsed.withColumn("reason", reason)
+            .withColumn("n_fields", F.when(F.col("kind") == "fields", F.size("tokens")).cast("int")))
 
 
 def typed_rows(classified: DataFrame, keys: Sequence[str] = ("file_name", "line_no"),
@@ -115,7 +136,7 @@ def typed_rows(classified: DataFrame, keys: Sequence[str] = ("file_name", "line_
                types: dict[str, T.DataType] = CSV_TYPES) -> DataFrame:
     """The valid lines as typed rows under the declared schema (no inference)."""
     return (classified.where(F.col("reason").isNull())
-            .select(*keys, *[F.get(F.col("values"), i).cast(types[c]).alias(c) for i, c in enumerate(columns)]))
+            .select(*keys, *[F.col("values")[i].cast(types[c]).alias(c) for i, c in enumerate(columns)]))
 
 
 def rejected_rows(classified: DataFrame, keys: Sequence[str] = ("file_name", "line_no"),
@@ -136,18 +157,18 @@ def infer_types(lines: DataFrame, width: int = len(CSV_HEADER),
     come from the first non-blank line of the first file.
     """
     tok = tokenize(lines)
-    counted = (F.col("kind") == "fields") & (F.size("values") == F.lit(width))
+    tok = _computed_once(tok, values=F.array(*[value_at(i) for i in range(width)]))
+    counted = (F.col("kind") == "fields") & (F.size("tokens") == F.lit(width))
     aggs = [F.min_by(F.when(F.col("kind") != "blank", F.col("text")),
                      F.when(F.col("kind") != "blank", F.struct(*order))).alias("h")]
     for i in range(width):
-        v = F.get(F.col("values"), i)
+        v = F.col("values")[i]
         present = counted & v.isNotNull() & (v != F.lit(""))
         aggs += [F.count_if(present).alias(f"n{i}"),
                  F.bool_and(F.when(present, is_int32(v))).alias(f"i{i}"),
                  F.bool_and(F.when(present, is_int64(v))).alias(f"l{i}"),
                  F.bool_and(F.when(present, is_decimal(v))).alias(f"d{i}")]
-    verdict = tok.agg(*aggs)
-    names = F.transform(split_fields(F.col("h")), field_value)
+    verdict = tok.agg(*aggs).withColumn("names", split_fields(F.col("h")))
     structs = []
     for i in range(width):
         kind = (F.when(F.col(f"n{i}") == 0, F.lit("string"))
@@ -155,6 +176,6 @@ def infer_types(lines: DataFrame, width: int = len(CSV_HEADER),
                 .when(F.col(f"l{i}"), F.lit("bigint"))
                 .when(F.col(f"d{i}"), F.lit("double"))
                 .otherwise(F.lit("string")))
-        structs.append(F.struct(F.lit(i + 1).alias("position"), F.get(names, i).alias("column_name"),
+        structs.append(F.struct(F.lit(i + 1).alias("position"), value_at(i, "names").alias("column_name"),
                                 kind.alias("inferred_type")))
     return verdict.select(F.inline(F.array(*structs)))
