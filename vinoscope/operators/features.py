@@ -161,16 +161,23 @@ def fit_vocabulary(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Vocabular
 def encode_arrays(df: DataFrame, vocab: Vocabulary, handle_invalid: str = "skip") -> DataFrame:
     """Add ``width``, ``feature_indices`` and ``feature_values`` from the vocabulary.
 
-    Indicator slots come from the indexer's category numbers by offset
-    arithmetic; a numeric slot is listed when its value is non-zero. With
-    ``skip`` a row with an unseen or null category, or a null or NaN numeric
-    feature, is dropped, as the vector assembler does.
+    With ``skip`` a row with an unseen or null category, or a null or NaN
+    numeric feature, is dropped, as the vector assembler does.
     """
-    spec = vocab.spec
     indexed = vocab.indexer(handle_invalid).transform(df)
     if handle_invalid == "skip":
-        for c in spec.numeric:
+        for c in vocab.spec.numeric:
             indexed = indexed.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
+    return add_slot_arrays(indexed, vocab).drop(*[vocab.index_column(c) for c in vocab.spec.categorical])
+
+
+def add_slot_arrays(indexed: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Sparse slot arrays from the indexer's category numbers, by offset arithmetic.
+
+    An indicator slot is listed when its category has a slot; a numeric slot
+    when its value is non-zero.
+    """
+    spec = vocab.spec
     slots: list[Column] = []
     values: list[Column] = []
     for c in spec.categorical:
@@ -187,8 +194,37 @@ def encode_arrays(df: DataFrame, vocab: Vocabulary, handle_invalid: str = "skip"
     return (indexed
             .withColumn("width", F.lit(vocab.width))
             .withColumn("feature_indices", F.array_compact(F.array(*slots)))
-            .withColumn("feature_values", F.array_compact(F.array(*values)))
-            .drop(*[vocab.index_column(c) for c in spec.categorical]))
+            .withColumn("feature_values", F.array_compact(F.array(*values))))
+
+
+def sliced_arrays(table: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """Keep only ``slots`` (renumbered 0..k-1 in the order given) as sparse arrays."""
+    dense = slice_slots(slots)
+    k = len(slots)
+    return (table.withColumn("_d", dense)
+            .withColumn("feature_indices", F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                                                    lambda i: F.element_at(F.col("_d"), i + 1) != 0))
+            .withColumn("feature_values", F.filter(F.col("_d"), lambda v: v != 0))
+            .withColumn("width", F.lit(k))
+            .drop("_d"))
+
+
+def scale_slots(table: DataFrame, factors: Sequence[float]) -> DataFrame:
+    """Multiply every slot by its factor (a pure rescaling keeps zeros at zero)."""
+    f_arr = array_literal(factors)
+    return _rescale(table, lambda i, v: v * F.element_at(f_arr, i + 1))
+
+
+def iqr_factors(table: DataFrame, width: int, slots: Sequence[int] | None = None) -> list[float]:
+    """``1 / (q3 - q1)`` per slot (0 where q3 = q1), 1 for slots outside ``slots``.
+
+    Quartiles are actual values at ranks ceil(0.25 n) and ceil(0.75 n) over
+    all rows with their zeros.
+    """
+    quart = slot_rank_quartiles(table, width).select("idx", (F.col("q3") - F.col("q1")).alias("iqr"))
+    iqr = _slot_parameter(quart, "iqr", width, 0.0)
+    chosen = set(range(width)) if slots is None else set(slots)
+    return [(1.0 / iqr[j] if iqr[j] != 0 else 0.0) if j in chosen else 1.0 for j in range(width)]
 
 
 # -- slot statistics and scaling on sparse arrays ---------------------------
@@ -316,19 +352,9 @@ def min_max_scale(table: DataFrame, width: int) -> DataFrame:
 def robust_scale(table: DataFrame, width: int, slots: Sequence[int] | None = None) -> DataFrame:
     """``x / (q3 - q1)`` per slot, not centred; 0 where q3 = q1.
 
-    Quartiles are actual values at ranks ceil(0.25 n) and ceil(0.75 n) over
-    all rows with their zeros. With ``slots`` only those slots are scaled and
-    the rest keep their values.
+    With ``slots`` only those slots are scaled and the rest keep their values.
     """
-    quart = slot_rank_quartiles(table, width).select("idx", (F.col("q3") - F.col("q1")).alias("iqr"))
-    iqr = _slot_parameter(quart, "iqr", width, 0.0)
-    if slots is not None:
-        chosen = set(slots)
-        factor = [(1.0 / iqr[j] if iqr[j] != 0 else 0.0) if j in chosen else 1.0 for j in range(width)]
-    else:
-        factor = [1.0 / q if q != 0 else 0.0 for q in iqr]
-    f_arr = array_literal(factor)
-    return _rescale(table, lambda i, v: v * F.element_at(f_arr, i + 1))
+    return scale_slots(table, iqr_factors(table, width, slots))
 
 
 def dense_array() -> Column:

@@ -1,8 +1,8 @@
 """Train/test splits, the two price regressors, their metrics and importances.
 
-The fits are Spark ML's own distributed learners: least squares
-(normal equations up to 4,096 slots, L-BFGS above) and a random forest
-(Breiman 2001). Everything that reaches the driver is model-sized:
+Least squares is Spark ML's distributed learner (normal equations up to
+4,096 slots, L-BFGS above). The random forest (Breiman 2001) is grown on
+sparse slot arrays with DataFrame aggregations (see ``forest``). Everything that reaches the driver is model-sized:
 coefficients, importances, tree shapes and one row of metrics.
 """
 
@@ -11,15 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vinoscope.operators.forest import SparseForestModel, SparseRandomForest
 from vinoscope.schemas import FOREST_DEPTH, FOREST_SEED, FOREST_TREES, SPLIT_SEED, TRAIN_FRACTION
 
 # Resolution of the hash split: rows fall in 10,000 buckets.
@@ -50,14 +46,10 @@ def linear_regression(label: str, features: str = "features") -> LinearRegressio
                             standardization=True, solver="auto")
 
 
-def random_forest(label: str, features: str = "features", trees: int = FOREST_TREES,
-                  depth: int = FOREST_DEPTH, seed: int | None = FOREST_SEED) -> RandomForestRegressor:
-    """Regression forest with squared-error splits; one-hot slots are binary categories."""
-    forest = RandomForestRegressor(featuresCol=features, labelCol=label, predictionCol="prediction",
-                                   numTrees=trees, maxDepth=depth, impurity="variance")
-    if seed is not None:
-        forest = forest.setSeed(seed)
-    return forest
+def random_forest(label: str, key: Sequence[str], trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
+                  seed: int = FOREST_SEED) -> SparseRandomForest:
+    """Regression forest on sparse slot arrays with squared-error (variance) splits."""
+    return SparseRandomForest(label, key, num_trees=trees, max_depth=depth, seed=seed)
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
@@ -94,16 +86,14 @@ def coefficient_table(spark: SparkSession, model: LinearRegressionModel, catalog
             .orderBy("idx"))
 
 
-def importance_table(spark: SparkSession, model: RandomForestRegressionModel, catalog: DataFrame) -> DataFrame:
+def importance_table(spark: SparkSession, importances: Sequence[float], catalog: DataFrame) -> DataFrame:
     """Every slot with its share of the forest's variance reduction and its rank.
 
-    Spark scales each tree's importances to sum 1, averages over trees and
-    scales again to sum 1. Ranks run by falling importance, ties by smaller
+    Each tree's importances are scaled to sum 1, averaged over trees and
+    scaled again to sum 1. Ranks run by falling importance, ties by smaller
     index. The table has one row per slot, so it is model-sized.
     """
-    imp = model.featureImportances
-    nonzero = [(int(i), float(v)) for i, v in zip(imp.indices, imp.values)] \
-        if hasattr(imp, "indices") else [(i, float(v)) for i, v in enumerate(imp.toArray()) if v != 0]
+    nonzero = [(i, float(v)) for i, v in enumerate(importances) if v != 0]
     table = spark.createDataFrame(nonzero, "idx int, importance double")
     ranked = Window.orderBy(F.desc("importance"), F.asc("idx"))
     return (catalog.select("idx", "block", "category")
@@ -113,18 +103,10 @@ def importance_table(spark: SparkSession, model: RandomForestRegressionModel, ca
             .select("idx", "block", "category", "importance", "rank"))
 
 
-def ranked_slots(model: RandomForestRegressionModel, width: int) -> list[int]:
-    """All slot indices by falling importance, ties by smaller index."""
-    imp = model.featureImportances.toArray()
-    return sorted(range(width), key=lambda i: (-float(imp[i]), i))
-
-
-def tree_summary(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
+def tree_summary(spark: SparkSession, model: SparseForestModel) -> DataFrame:
     """One row per tree: depth, node count, leaf count and weight."""
-    rows = []
-    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        nodes = int(tree.numNodes)
-        rows.append((i, int(tree.depth), nodes, (nodes + 1) // 2, float(weight)))
+    rows = [(i, tree.depth, tree.n_nodes, tree.n_leaves, float(weight))
+            for i, (tree, weight) in enumerate(zip(model.trees, model.tree_weights))]
     return spark.createDataFrame(rows, "tree_id int, depth int, n_nodes int, n_leaves int, weight double")
 
 

@@ -26,6 +26,7 @@ from vinoscope.functions.columns import is_valid_number, round_cents
 from vinoscope.operators import features as FE
 from vinoscope.operators import models as M
 from vinoscope.operators.cleaning import clean_listings_complete_first
+from vinoscope.operators.forest import SparseForestModel
 from vinoscope.plans.listings import cleaned_listings_frame, listings
 from vinoscope.schemas import LABEL, PRICE_CAP, ROW_KEY, SPLIT_SEED, SUBSET_SIZE
 from vinoscope.session import new_output_dir, read_table, write_table
@@ -45,7 +46,7 @@ class ModelData:
     """Encoded, split rows of one job and the vocabulary behind them."""
 
     vocab: FE.Vocabulary
-    frame: DataFrame    # key, categories, numerics, features, wine_price (rounded), is_test
+    frame: DataFrame    # key, categories, numerics, vector and slot arrays, wine_price (rounded), is_test
     spark: SparkSession
 
     @property
@@ -70,17 +71,29 @@ def encode_for_models(spark: SparkSession, cleaned: DataFrame, seed: int = SPLIT
                       vocab: FE.Vocabulary | None = None) -> ModelData:
     """Fit the vocabulary (unless given), encode vectors, round the label, add the split."""
     vocab = vocab or FE.fit_vocabulary(cleaned, spec)
-    frame = (vocab.vector_encoder(spark).transform(cleaned)
-             .select(*spec.key, *spec.categorical, *spec.numeric, "features",
-                     round_cents(F.col(spec.label)).alias(spec.label))
+    encoded = FE.add_slot_arrays(vocab.vector_encoder(spark).transform(cleaned), vocab)
+    frame = (encoded
+             .select(*spec.key, *spec.categorical, *spec.numeric, "features", "width",
+                     "feature_indices", "feature_values", round_cents(F.col(spec.label)).alias(spec.label))
              .withColumn("is_test", M.test_flag(spec.key, seed)))
     return ModelData(vocab, frame, spark)
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a frame over at least the session's default parallelism before caching it.
+
+    Model fits pass over the cached rows many times; a small input read as a
+    few splits would otherwise leave most cores idle on every pass. Inputs
+    already split wider are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 @contextmanager
 def persisted(data: ModelData) -> Iterator[ModelData]:
     """Keep the encoded rows in memory (spilling to disk) for the job, then release them."""
-    data.frame = data.frame.persist(StorageLevel.MEMORY_AND_DISK)
+    data.frame = balanced(data.frame).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield data
     finally:
@@ -205,8 +218,8 @@ def train_only_encoding(spark: SparkSession, root: str, seed: int = SPLIT_SEED)
 
 # -- random forest -----------------------------------------------------------
 
-def _fit_forest(data: ModelData, features: str = "features") -> M.RandomForestRegressionModel:
-    return M.random_forest(LABEL, features).fit(data.train)
+def _fit_forest(train: DataFrame, width: int) -> SparseForestModel:
+    return M.random_forest(LABEL, ROW_KEY).fit(train, width)
 
 
 def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -215,11 +228,11 @@ def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
     Test RMSE and the ten largest importances are written beside the predictions.
     """
     with persisted(_prepared(spark, root)) as data:
-        model = _fit_forest(data)
+        model = _fit_forest(data.train, data.vocab.width)
         scored = model.transform(data.frame)
         out = new_output_dir(spark, "random_forest")
         m = M.collect_metrics(scored.where(F.col("is_test")), LABEL)
-        top = M.importance_table(spark, model, data.catalog()).where(F.col("rank") <= 10)
+        top = M.importance_table(spark, model.importances, data.catalog()).where(F.col("rank") <= 10)
         write_table(top, f"{out}/top_importances")
         write_table(_metrics_frame(spark, [(m["n"], m["rmse"])], "n_test bigint, rmse double"), f"{out}/metrics")
         return write_table(scored.select(*ROW_KEY, LABEL, "prediction", "is_test"), f"{out}/predictions")
@@ -228,13 +241,14 @@ def forest_predictions(spark: SparkSession, root: str) -> DataFrame:
 def forest_tree_summary(spark: SparkSession, root: str) -> DataFrame:
     """Depth, node and leaf counts of each tree of the price forest."""
     with persisted(_prepared(spark, root)) as data:
-        return M.tree_summary(spark, _fit_forest(data))
+        return M.tree_summary(spark, _fit_forest(data.train, data.vocab.width))
 
 
 def forest_importances(spark: SparkSession, root: str) -> DataFrame:
     """Every slot ranked by its share of the forest's variance reduction, with names."""
     with persisted(_prepared(spark, root)) as data:
-        return _materialize(M.importance_table(spark, _fit_forest(data), data.catalog()))
+        model = _fit_forest(data.train, data.vocab.width)
+        return _materialize(M.importance_table(spark, model.importances, data.catalog()))
 
 
 def top_forest_importances(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -244,20 +258,22 @@ def top_forest_importances(spark: SparkSession, root: str, k: int = 10) -> DataF
             .select("rank", "idx", "block", "category", "importance").orderBy("rank"))
 
 
-def _subset_refit(data: ModelData, full: M.RandomForestRegressionModel, k: int = SUBSET_SIZE) -> dict:
-    kept = M.ranked_slots(full, data.vocab.width)[:min(k, data.vocab.width)]
-    sliced = M.slicer(kept).transform(data.frame)
-    subset = M.random_forest(LABEL, "features_subset").fit(sliced.where(~F.col("is_test")))
-    rmse_subset = M.collect_metrics(subset.transform(sliced.where(F.col("is_test"))), LABEL)["rmse"]
+def _subset_refit(frame: DataFrame, full: SparseForestModel, k: int = SUBSET_SIZE,
+                  is_test: str = "is_test") -> dict:
+    """Refit the forest on the ``k`` most important slots and score the test rows."""
+    kept = full.ranked_slots()[:min(k, full.width)]
+    sliced = FE.sliced_arrays(frame, kept)
+    subset = _fit_forest(sliced.where(~F.col(is_test)), len(kept))
+    rmse_subset = M.collect_metrics(subset.transform(sliced.where(F.col(is_test))), LABEL)["rmse"]
     return {"kept": kept, "rmse_subset": rmse_subset}
 
 
 def subset_selection_refit(spark: SparkSession, root: str, k: int = SUBSET_SIZE) -> DataFrame:
     """Refit the forest on its ``k`` most important slots and compare test RMSE."""
     with persisted(_prepared(spark, root)) as data:
-        full = _fit_forest(data)
+        full = _fit_forest(data.train, data.vocab.width)
         full_m = M.collect_metrics(full.transform(data.test), LABEL)
-        sub = _subset_refit(data, full, k)
+        sub = _subset_refit(data.frame, full, k)
     return _metrics_frame(
         spark, [(len(sub["kept"]), sub["kept"], full_m["n"], full_m["rmse"], sub["rmse_subset"])],
         "n_slots int, kept_idx array<int>, n_test bigint, rmse_full double, rmse_subset double")
@@ -280,7 +296,7 @@ def actual_vs_predicted_bands(spark: SparkSession, root: str) -> DataFrame:
 def large_error_listings(spark: SparkSession, root: str) -> DataFrame:
     """Test rows whose forest estimate misses the price by more than 100 euros."""
     with persisted(_prepared(spark, root)) as data:
-        model = _fit_forest(data)
+        model = _fit_forest(data.train, data.vocab.width)
         scored = (model.transform(data.test)
                   .withColumn("abs_error", F.abs(F.col("prediction") - F.col(LABEL)))
                   .where(F.col("abs_error") > F.lit(LARGE_ERROR))
@@ -291,57 +307,33 @@ def large_error_listings(spark: SparkSession, root: str) -> DataFrame:
 
 # -- scaled feature vectors and model comparisons -----------------------------
 
-def _numeric_iqr(data: ModelData) -> dict[str, float]:
-    """IQR of each numeric feature from sketch quartiles (actual values, rank error 1e-4)."""
-    spec = data.vocab.spec
-    q = data.frame.agg(*[F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], 10000).alias(c)
-                         for c in spec.numeric]).first()
-    return {c: (q[c][1] - q[c][0]) if q[c] is not None else 0.0 for c in spec.numeric}
-
+def with_robust_features(data: ModelData, numeric_only: bool, output: str) -> DataFrame:
+    """Divide slots by their interquartile range, not centred (0 where it is 0).
 
-def _indicator_iqr(vocab: FE.Vocabulary) -> list[float]:
-    """IQR of every indicator slot: 1 when its share of ones straddles the quartiles, else 0.
-
-    A slot set in c of n rows holds n - c zeros then c ones when sorted; the
-    quartiles are the values at ranks ceil(n/4) and ceil(3n/4).
-    """
-    n = vocab.n_rows
-    r1, r3 = max(-(-n // 4), 1), max(-(-3 * n // 4), 1)
-    out = []
-    for c in vocab.spec.categorical:
-        for count in vocab.counts[c][:-1]:
-            q1 = 1.0 if r1 > n - count else 0.0
-            q3 = 1.0 if r3 > n - count else 0.0
-            out.append(q3 - q1)
-    return out
-
-
-def with_robust_vectors(data: ModelData, numeric_only: bool, output: str) -> DataFrame:
-    """Add ``output``: features divided per slot by their IQR, not centred (0 where IQR = 0).
-
-    With ``numeric_only`` the indicator slots keep their values. The scaling
-    is an elementwise product, so sparse vectors stay sparse.
+    Adds the scaled vector ``output`` for least squares and replaces the slot
+    arrays for the forest, both with the same factors. With ``numeric_only``
+    the indicator slots keep their values. Scaling is an elementwise product,
+    so sparse rows stay sparse.
     """
-    num_iqr = _numeric_iqr(data)
-    ind = [1.0] * (data.vocab.width - len(num_iqr)) if numeric_only else \
-        [1.0 / q if q else 0.0 for q in _indicator_iqr(data.vocab)]
-    factors = ind + [1.0 / num_iqr[c] if num_iqr[c] else 0.0 for c in data.vocab.spec.numeric]
-    source = "features"
-    frame = data.frame
-    if not numeric_only and data.vocab.width <= DENSE_WIDTH_LIMIT:
-        # The full robust scaler works on dense rows, as the original workflow did.
+    width = data.vocab.width
+    numeric = [data.vocab.offsets[c] for c in data.vocab.spec.numeric]
+    factors = FE.iqr_factors(data.frame, width, numeric if numeric_only else None)
+    frame, source = data.frame, "features"
+    if not numeric_only and width <= DENSE_WIDTH_LIMIT:
+        # Scaling every slot works on dense rows, as the original workflow did.
         frame = frame.withColumn("features_dense", array_to_vector(vector_to_array("features")))
         source = "features_dense"
     scaled = ElementwiseProduct(scalingVec=DenseVector(factors), inputCol=source, outputCol=output)
-    return scaled.transform(frame)
+    return FE.scale_slots(scaled.transform(frame), factors)
 
 
-def with_min_max_vectors(data: ModelData, output: str) -> DataFrame:
-    """Add ``output``: every slot rescaled by its minimum and maximum over all rows.
+def with_min_max_features(data: ModelData, output: str) -> DataFrame:
+    """Rescale every slot by its minimum and maximum over all rows.
 
     Indicator slots range over exactly 0 and 1 on the rows the vocabulary was
-    fitted on, so they pass unchanged; the numeric slots are rescaled with
-    SQL expressions and the vector is assembled again, staying sparse.
+    fitted on, so in the vector they pass unchanged and only the numeric
+    slots are rescaled (SQL expressions, then the vector is assembled again).
+    The slot arrays are rescaled in full for the forest.
     """
     spec = data.vocab.spec
     bounds = data.frame.agg(*[F.min(c).alias(f"lo_{c}") for c in spec.numeric],
@@ -357,7 +349,8 @@ def with_min_max_vectors(data: ModelData, output: str) -> DataFrame:
         else:
             frame = frame.withColumn(name, (F.col(c) - F.lit(float(lo))) / F.lit(float(hi - lo)))
     encoder = data.vocab.vector_encoder(data.spark, output_col=output, numeric_inputs=scaled_names)
-    return encoder.transform(frame.drop(*[f"{c}__index" for c in spec.categorical]))
+    vectors = encoder.transform(frame.drop(*[f"{c}__index" for c in spec.categorical]))
+    return FE.min_max_scale(vectors, data.vocab.width)
 
 
 def _linear_row(setup: str, frame: DataFrame, features: str, is_test: str = "is_test") -> tuple:
@@ -367,8 +360,8 @@ def _linear_row(setup: str, frame: DataFrame, features: str, is_test: str = "is_
     return setup, "linear", m["r2"], m["mae"], m["rmse"]
 
 
-def _forest_row(setup: str, frame: DataFrame, features: str, is_test: str = "is_test") -> tuple:
-    model = M.random_forest(LABEL, features).fit(frame.where(~F.col(is_test)))
+def _forest_row(setup: str, frame: DataFrame, width: int, is_test: str = "is_test") -> tuple:
+    model = _fit_forest(frame.where(~F.col(is_test)), width)
     m = M.collect_metrics(model.transform(frame.where(F.col(is_test))), LABEL)
     return setup, "forest", None, None, m["rmse"]
 
@@ -381,6 +374,19 @@ def _with_counts(rows: list[tuple], counts: dict[str, tuple[int, int]]) -> list[
     return [(s, m, *counts[s], r2, mae, rmse) for s, m, r2, mae, rmse in rows]
 
 
+def _setup_rows(data: ModelData, setups: list[tuple[str, str, DataFrame]]) -> list[tuple]:
+    """A linear and a forest fit for every ``(setup, vector column, frame)``."""
+    rows = []
+    for setup, col, frame in setups:
+        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows.append(_linear_row(setup, frame, col))
+            rows.append(_forest_row(setup, frame, data.vocab.width))
+        finally:
+            frame.unpersist()
+    return rows
+
+
 def scaling_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Linear and forest models on unscaled, min-max and robust-scaled vectors, plus a top-20 refit.
 
@@ -391,15 +397,13 @@ def scaling_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean_listings_complete_first(listings(spark, root))
     with persisted(encode_for_models(spark, cleaned)) as data:
         n_train, n_test = data.split_counts()
-        frame = with_robust_vectors(data, numeric_only=False, output="features_robust")
-        frame = with_min_max_vectors(ModelData(data.vocab, frame, spark), output="features_min_max")
-        rows = []
-        for setup, col in (("unscaled", "features"), ("min_max", "features_min_max"),
-                           ("robust", "features_robust")):
-            rows.append(_linear_row(setup, frame, col))
-            rows.append(_forest_row(setup, frame, col))
-        full = _fit_forest(data)
-        sub = _subset_refit(data, full)
+        rows = _setup_rows(data, [
+            ("unscaled", "features", data.frame),
+            ("min_max", "features_min_max", with_min_max_features(data, "features_min_max")),
+            ("robust", "features_robust", with_robust_features(data, False, "features_robust")),
+        ])
+        full = _fit_forest(data.train, data.vocab.width)
+        sub = _subset_refit(data.frame, full)
         rows.append(("subset_20", "forest", None, None, sub["rmse_subset"]))
     counts = {s: (n_train, n_test) for s in ("unscaled", "min_max", "robust", "subset_20")}
     return _metrics_frame(spark, _with_counts(rows, counts), COMPARISON_SCHEMA)
@@ -409,13 +413,11 @@ def shared_split_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Linear and forest on unscaled, min-max and numeric-only robust vectors, one shared split."""
     with persisted(_prepared(spark, root)) as data:
         n_train, n_test = data.split_counts()
-        frame = with_robust_vectors(data, numeric_only=True, output="features_robust")
-        frame = with_min_max_vectors(ModelData(data.vocab, frame, spark), output="features_min_max")
-        rows = []
-        for setup, col in (("unscaled", "features"), ("min_max", "features_min_max"),
-                           ("robust_numeric", "features_robust")):
-            rows.append(_linear_row(setup, frame, col))
-            rows.append(_forest_row(setup, frame, col))
+        rows = _setup_rows(data, [
+            ("unscaled", "features", data.frame),
+            ("min_max", "features_min_max", with_min_max_features(data, "features_min_max")),
+            ("robust_numeric", "features_robust", with_robust_features(data, True, "features_robust")),
+        ])
     counts = {s: (n_train, n_test) for s in ("unscaled", "min_max", "robust_numeric")}
     return _metrics_frame(spark, _with_counts(rows, counts), COMPARISON_SCHEMA)
 
@@ -427,24 +429,27 @@ def price_study(spark: SparkSession, root: str) -> DataFrame:
     the RMSE values. The forests' importance rankings are written alongside.
     """
     with persisted(_prepared(spark, root, seed=SPLIT_SEED)) as data:
-        frame = with_min_max_vectors(data, output="features_min_max") \
-            .withColumn("is_test_b", M.test_flag(ROW_KEY, SECOND_SPLIT_SEED))
-        counts = frame.agg(F.count_if(~F.col("is_test")).alias("a_train"), F.count_if(F.col("is_test")).alias("a_test"),
-                           F.count_if(~F.col("is_test_b")).alias("b_train"), F.count_if(F.col("is_test_b")).alias("b_test"),
-                           F.avg(LABEL).alias("mean_price")).first()
-        out = new_output_dir(spark, "price_study")
-        rows = [
-            _linear_row("unscaled", frame, "features", "is_test") + ("a",),
-            _linear_row("min_max", frame, "features_min_max", "is_test_b") + ("b",),
-        ]
-        for setup, col, flag, split in (("unscaled", "features", "is_test", "a"),
-                                        ("min_max", "features_min_max", "is_test_b", "b")):
-            model = M.random_forest(LABEL, col).fit(frame.where(~F.col(flag)))
-            m = M.collect_metrics(model.transform(frame.where(F.col(flag))), LABEL)
-            write_table(M.importance_table(spark, model, data.catalog()), f"{out}/importances_{setup}")
-            rows.append((setup, "forest", None, None, m["rmse"], split))
-    result = [(s, mdl, int(counts[f"{sp}_train"]), int(counts[f"{sp}_test"]), r2, mae, rmse,
-               float(counts["mean_price"])) for s, mdl, r2, mae, rmse, sp in rows]
+        scaled = (with_min_max_features(data, "features_min_max")
+                  .withColumn("is_test", M.test_flag(ROW_KEY, SECOND_SPLIT_SEED))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            a = data.frame.agg(F.count_if(~F.col("is_test")).alias("train"),
+                               F.count_if(F.col("is_test")).alias("test"), F.avg(LABEL).alias("mean")).first()
+            b = scaled.agg(F.count_if(~F.col("is_test")).alias("train"),
+                           F.count_if(F.col("is_test")).alias("test")).first()
+            out = new_output_dir(spark, "price_study")
+            rows = [_linear_row("unscaled", data.frame, "features") + ("a",),
+                    _linear_row("min_max", scaled, "features_min_max") + ("b",)]
+            for setup, frame, split in (("unscaled", data.frame, "a"), ("min_max", scaled, "b")):
+                model = _fit_forest(frame.where(~F.col("is_test")), data.vocab.width)
+                m = M.collect_metrics(model.transform(frame.where(F.col("is_test"))), LABEL)
+                write_table(M.importance_table(spark, model.importances, data.catalog()),
+                            f"{out}/importances_{setup}")
+                rows.append((setup, "forest", None, None, m["rmse"], split))
+        finally:
+            scaled.unpersist()
+    counts = {"a": (int(a["train"]), int(a["test"])), "b": (int(b["train"]), int(b["test"]))}
+    result = [(s, mdl, *counts[sp], r2, mae, rmse, float(a["mean"])) for s, mdl, r2, mae, rmse, sp in rows]
     return _metrics_frame(spark, result, COMPARISON_SCHEMA + ", mean_price double")
 
 
