@@ -139,7 +139,7 @@ class SparseRandomForest:
 
     def __init__(self, label: str, key: Sequence[str], num_trees: int = FOREST_TREES,
                  max_depth: int = FOREST_DEPTH, seed: int = FOREST_SEED, max_bins: int = 32,
-                 subset_fraction: float = 1.0 / 3.0):
+                 subset_fraction: float = 1.0 / 3.0, bootstrap: bool = True):
         self.label = label
         self.key = list(key)
         self.num_trees = num_trees
@@ -147,6 +147,7 @@ class SparseRandomForest:
         self.seed = seed
         self.max_bins = max_bins
         self.subset_fraction = subset_fraction
+        self.bootstrap = bootstrap
 
     # -- thresholds ------------------------------------------------------------
     def _thresholds(self, table: DataFrame, width: int) -> tuple[list[int], list[int], list[float], list[int]]:
@@ -196,8 +197,8 @@ class SparseRandomForest:
                 .otherwise(F.size(F.filter(ts, lambda t: t < v)))
 
         key_cols = [F.col(k) for k in self.key]
-        weights = F.array(*[_poisson_one(_uniform(F.lit(self.seed), F.lit(t), *key_cols))
-                            for t in range(self.num_trees)])
+        weights = F.array(*[_poisson_one(_uniform(F.lit(self.seed), F.lit(t), *key_cols)) if self.bootstrap
+                            else F.lit(1) for t in range(self.num_trees)])
         base = (table.select("feature_indices", "feature_values", F.col(self.label).cast("double").alias("y"),
                              weights.alias("w"))
                 .withColumn("feature_bins", F.transform(F.arrays_zip(F.col("feature_indices").alias("i"),
@@ -265,7 +266,7 @@ class SparseRandomForest:
         each side, aggregated per (tree, node, slot). Slots with several
         thresholds are aggregated per bin and scanned with cumulative sums.
         """
-        cut = F.lit(int(round(self.subset_fraction * 1_000_000)))
+        cut = F.lit(int(round(min(self.subset_fraction, 1.0) * 1_000_000)) + 1)
         n_thr_arr, zero_arr = _literal(n_thr, "int"), _literal(zero_bin, "int")
         entries = (active.select("tree", "node", "w", "y",
                                  F.inline(F.arrays_zip(F.col("feature_indices").alias("slot"),

@@ -170,7 +170,7 @@ def listing_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# -- reference SQL (DuckDB dialect) for the jobs above, over a view per table --------
+# -- the same results stated in DuckDB SQL over one view per table, used by the tests --
 
 _KEPT = ("listing_id, source_file, scraped_at, loaded_at, winery, wine_name, region, "
          "regional_variety, wine_year, wine_rating, wine_rating_count, wine_price")

@@ -320,7 +320,7 @@ def with_robust_features(data: ModelData, numeric_only: bool, output: str) -> Da
     factors = FE.iqr_factors(data.frame, width, numeric if numeric_only else None)
     frame, source = data.frame, "features"
     if not numeric_only and width <= DENSE_WIDTH_LIMIT:
-        # Scaling every slot works on dense rows, as the original workflow did.
+        # Narrow vectors are scaled densely; wide ones stay sparse (same values).
         frame = frame.withColumn("features_dense", array_to_vector(vector_to_array("features")))
         source = "features_dense"
     scaled = ElementwiseProduct(scalingVec=DenseVector(factors), inputCol=source, outputCol=output)

@@ -1,4 +1,4 @@
-"""Read CSV files with Spark's own reader, as the original loader did."""
+"""Read CSV files with Spark's own CSV reader."""
 
 from __future__ import annotations
 
