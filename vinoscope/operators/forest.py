@@ -9,7 +9,8 @@ grows with rows x non-zeros x trees, whatever the width.
 All trees grow together, one level per round of DataFrame aggregations:
 
 1. Each row is routed through the partial trees to its frontier node.
-2. Node totals (weight, sum y, sum y^2) are aggregated per (tree, node).
+2. Node totals (weight, sum y, sum y^2) are aggregated once for the roots;
+   a split's two sides give its children's totals.
 3. Non-zero entries of the slots sampled for that node are aggregated per
    (tree, node, slot, bin); a slot's zeros are the node total minus its
    non-zero entries, so zeros are never materialized.
@@ -211,21 +212,30 @@ class SparseRandomForest:
         gain_weight = [[0.0] * width for _ in range(self.num_trees)]
         levels: list[DataFrame] = []
         try:
+            tree_ids = F.sequence(F.lit(0), F.lit(self.num_trees - 1))
+            totals: dict[tuple[int, int], tuple[float, float, float]] = {}
             for depth in range(self.max_depth + 1):
-                routed = base.withColumn("nodes", F.array(*[t.route(depth) for t in trees]))
-                per_tree = routed.select(
-                    "feature_indices", "feature_bins", "y",
-                    F.posexplode(F.arrays_zip(F.col("nodes").alias("node"), F.col("w").alias("w"))).alias("tree", "nw"))
-                first = 2 ** depth - 1
-                active = (per_tree.select("feature_indices", "feature_bins", "y", "tree",
-                                          F.col("nw.node").alias("node"), F.col("nw.w").cast("double").alias("w"))
-                          .where((F.col("w") > 0) & (F.col("node") >= F.lit(first)))
-                          .persist(StorageLevel.MEMORY_AND_DISK))
-                levels.append(active)
-                totals_df = active.groupBy("tree", "node").agg(
-                    F.sum("w").alias("node_w"), F.sum(F.col("w") * F.col("y")).alias("node_wy"),
-                    F.sum(F.col("w") * F.col("y") * F.col("y")).alias("node_wyy"))
-                totals = {(int(r.tree), int(r.node)): (r.node_w, r.node_wy, r.node_wyy) for r in totals_df.collect()}
+                if depth > 0 and not totals:
+                    break
+                if depth < self.max_depth or depth == 0:
+                    # One cached row per data row: its node in every tree (bagging weights alongside).
+                    if levels:
+                        levels.pop().unpersist()
+                    routed = (base.withColumn("nodes", F.array(*[t.route(depth) for t in trees]))
+                              .persist(StorageLevel.MEMORY_AND_DISK))
+                    levels.append(routed)
+                    first = 2 ** depth - 1
+                    per_tree = F.inline(F.arrays_zip(tree_ids.alias("tree"), F.col("nodes").alias("node"),
+                                                     F.col("w").alias("w")))
+                    active = (routed.select("feature_indices", "feature_bins", "y", per_tree)
+                              .withColumn("w", F.col("w").cast("double"))
+                              .where((F.col("w") > 0) & (F.col("node") >= F.lit(first))))
+                if depth == 0:
+                    root = active.groupBy("tree", "node").agg(
+                        F.sum("w").alias("node_w"), F.sum(F.col("w") * F.col("y")).alias("node_wy"),
+                        F.sum(F.col("w") * F.col("y") * F.col("y")).alias("node_wyy"))
+                    totals = {(int(r.tree), int(r.node)): (r.node_w, r.node_wy, r.node_wyy)
+                              for r in root.collect()}
                 for (t, n), (w, wy, _) in totals.items():
                     trees[t].value[n] = wy / w
                     trees[t].exists[n] = True
@@ -235,14 +245,19 @@ class SparseRandomForest:
                 small_totals = spark.createDataFrame(
                     [(t, n, *v) for (t, n), v in totals.items()],
                     "tree int, node int, node_w double, node_wy double, node_wyy double")
-                best = self._best_splits(spark, active, small_totals, zero_bin, n_thr)
-                for r in best:
+                children: dict[tuple[int, int], tuple[float, float, float]] = {}
+                for r in self._best_splits(spark, active, small_totals, zero_bin, n_thr):
                     t, n = int(r.tree), int(r.node)
                     s, k = int(r.slot), int(r.bin)
                     trees[t].slot[n] = s
                     trees[t].threshold[n] = flat[offsets[s] + k]
-                    gain_weight[t][s] += float(r.gain) * totals[(t, n)][0]
+                    w, wy, wyy = totals[(t, n)]
+                    gain_weight[t][s] += float(r.gain) * w
+                    # A split's two sides are its children's totals at the next level.
+                    children[(t, 2 * n + 1)] = (r.lw, r.lwy, r.lwyy)
+                    children[(t, 2 * n + 2)] = (w - r.lw, wy - r.lwy, wyy - r.lwyy)
                     trees[t].exists[2 * n + 1] = trees[t].exists[2 * n + 2] = True
+                totals = children
         finally:
             for level in levels:
                 level.unpersist()
@@ -332,6 +347,6 @@ class SparseRandomForest:
                   .withColumn("gain", gain)
                   .where(F.col("gain") > 1e-12))
         best = scored.groupBy("tree", "node").agg(
-            F.max_by(F.struct("slot", "bin", "gain"),
+            F.max_by(F.struct("slot", "bin", "gain", "lw", "lwy", "lwyy"),
                      F.struct(F.col("gain"), -F.col("slot"), -F.col("bin"))).alias("b"))
-        return best.select("tree", "node", "b.slot", "b.bin", "b.gain").collect()
+        return best.select("tree", "node", "b.slot", "b.bin", "b.gain", "b.lw", "b.lwy", "b.lwyy").collect()
