@@ -136,3 +136,13 @@ def test_request_pricing_is_the_scorable_set(spark, small):
     assert {r.request_id for r in priced.collect()} == scorable
     batch = {r.request_id: r.prediction for r in model.score(requests).collect()}
     assert {r.request_id: r.prediction for r in priced.collect()} == batch
+
+
+def test_winery_effects_are_the_winery_coefficients(spark, small):
+    effects = PP.winery_price_effects(spark, small)
+    coefs = PP.linear_coefficients(spark, small).where(F.col("block") == "winery")
+    assert effects.count() == coefs.count()
+    got = {r.idx: r.price_effect for r in effects.collect()}
+    want = {r.idx: r.coefficient for r in coefs.collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 * max(1.0, abs(want[k])) for k in got)

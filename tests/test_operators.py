@@ -212,3 +212,11 @@ def test_csv_tokenizer_rules(spark):
     assert types[1] == ("FullName", "string")
     assert types[10] == ("WineRatingCount", "string")
     assert types[8] == ("VintageRatingCount", "int") and types[9] == ("WineRating", "double")
+
+
+def test_empty_and_all_null_inputs_give_nulls_not_errors(spark):
+    empty = spark.createDataFrame([], "y double, prediction double")
+    assert M.collect_metrics(empty, "y") == {"n": 0, "r2": None, "mae": None, "rmse": None}
+    prof = P.numeric_profile(spark.createDataFrame([(None,)], "x double"), ["x"]).first()
+    assert prof.n_values == 0 and prof.mean is None and prof.q1 is None
+    assert P.non_numeric_years(spark.createDataFrame([], "wine_year string")).count() == 0

@@ -260,7 +260,7 @@ def slot_statistics(table: DataFrame, width: int) -> DataFrame:
     return (counts.groupBy("idx").agg(
                 F.min("value").alias("min_value"),
                 F.max("value").alias("max_value"),
-                (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+                F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum("n")).alias("mean"),
                 F.percentile("value", [0.25, 0.75], F.col("n")).alias("q"),
                 F.coalesce(F.sum(F.when(F.col("value") != 0, F.col("n"))), F.lit(0)).alias("nonzero_rows"))
             .select("idx", "min_value", "max_value", "mean", F.col("q")[0].alias("q1"),
@@ -343,7 +343,7 @@ def min_max_scale(table: DataFrame, width: int) -> DataFrame:
 
     def scale(i: Column, v: Column) -> Column:
         a, b = F.element_at(lo_arr, i + 1), F.element_at(hi_arr, i + 1)
-        return F.when(b == a, F.lit(0.5)).otherwise((v - a) / (b - a))
+        return F.when(b == a, F.lit(0.5)).otherwise(F.try_divide(v - a, b - a))
 
     zero_scaled = [(j, 0.5 if hi[j] == lo[j] else (0.0 - lo[j]) / (hi[j] - lo[j])) for j in range(width)]
     return _rescale(table, scale, [(j, z) for j, z in zero_scaled if z != 0.0])

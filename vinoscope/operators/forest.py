@@ -168,7 +168,8 @@ class SparseRandomForest:
                   .withColumn("total", F.sum("n").over(by_slot))
                   .withColumn("distinct", F.count(F.lit(1)).over(by_slot))
                   .withColumn("top", F.max("value").over(by_slot)))
-        crosses = F.floor((F.col("cum") - F.col("n")) * b / F.col("total")) < F.floor(F.col("cum") * b / F.col("total"))
+        crosses = (F.floor(F.try_divide((F.col("cum") - F.col("n")) * b, F.col("total")))
+                   < F.floor(F.try_divide(F.col("cum") * b, F.col("total"))))
         chosen = ranked.where((F.col("value") < F.col("top"))
                               & ((F.col("distinct") <= F.lit(self.max_bins)) | crosses))
         # One threshold per indicator slot and a few dozen per numeric slot: model-sized.
@@ -335,13 +336,14 @@ class SparseRandomForest:
                  .select("tree", "node", "slot", "bin", "node_w", "node_wy", "node_wyy", "lw", "lwy", "lwyy"))
 
         def impurity(w: Column, sy: Column, syy: Column) -> Column:
-            return syy / w - (sy / w) * (sy / w)
+            mean = F.try_divide(sy, w)
+            return F.try_divide(syy, w) - mean * mean
 
         tw, twy, twyy = F.col("node_w"), F.col("node_wy"), F.col("node_wyy")
         rw, rwy, rwyy = tw - F.col("lw"), twy - F.col("lwy"), twyy - F.col("lwyy")
         gain = (impurity(tw, twy, twyy)
-                - F.col("lw") / tw * impurity(F.col("lw"), F.col("lwy"), F.col("lwyy"))
-                - rw / tw * impurity(rw, rwy, rwyy))
+                - F.try_divide(F.col("lw"), tw) * impurity(F.col("lw"), F.col("lwy"), F.col("lwyy"))
+                - F.try_divide(rw, tw) * impurity(rw, rwy, rwyy))
         scored = (single.unionByName(multi)
                   .where((F.col("lw") > 1e-9) & (rw > 1e-9))
                   .withColumn("gain", gain)

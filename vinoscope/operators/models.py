@@ -65,8 +65,8 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str = "predict
                        F.var_pop(label).alias("var"))
             .select("n",
                     (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("n"))).alias("r2"),
-                    (F.col("sae") / F.col("n")).alias("mae"),
-                    F.sqrt(F.col("sse") / F.col("n")).alias("rmse")))
+                    F.try_divide(F.col("sae"), F.col("n")).alias("mae"),
+                    F.sqrt(F.try_divide(F.col("sse"), F.col("n"))).alias("rmse")))
 
 
 def collect_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> dict:

@@ -77,8 +77,8 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], quartiles: bool = Tru
     ]
     if quartiles:
         aggs += [
-            (F.sum(F.when(valid, F.col("value") * F.col("n")))
-             / F.sum(F.when(valid, F.col("n")))).alias("mean"),
+            F.try_divide(F.sum(F.when(valid, F.col("value") * F.col("n"))),
+                         F.sum(F.when(valid, F.col("n")))).alias("mean"),
             F.percentile(F.when(valid, F.col("value")), list(QUARTILES), F.col("n")).alias("q"),
         ]
     stats = counts.groupBy("column_name").agg(*aggs)
@@ -239,7 +239,7 @@ def category_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (_column_order(df, columns).join(stats, "column_name")
             .orderBy("position")
             .select("column_name", "n_distinct", "n_null", "top_value", "top_count",
-                    (F.col("top_count") / F.col("n_rows")).alias("top_share")))
+                    F.try_divide(F.col("top_count"), F.col("n_rows")).alias("top_share")))
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -304,7 +304,7 @@ def redundancy_checks(df: DataFrame) -> DataFrame:
 
 def non_numeric_years(df: DataFrame, column: str = "wine_year") -> DataFrame:
     """Values (null included) that are not exactly four ASCII digits, with their share."""
-    total = df.count()
+    total = max(df.count(), 1)
     odd = F.col(column).isNull() | ~F.col(column).rlike("^[0-9]{4}$")
     return (df.where(odd).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
             .select(column, "n_rows", (F.col("n_rows") / F.lit(float(total))).alias("share")))

@@ -168,6 +168,24 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
+def winery_price_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Each winery's price effect in the linear model, with the cleaned rows behind it.
+
+    The effect is the winery's coefficient: its price difference from the
+    least frequent winery (the one without a slot) at equal region, variety,
+    year and ratings. Thin wineries get noisy effects, which ``n_rows`` shows.
+    """
+    with persisted(_prepared(spark, root)) as data:
+        model = M.linear_regression(LABEL).fit(data.train)
+        coefs = M.coefficient_table(spark, model, data.catalog())
+        rows = data.catalog().select("idx", "n_rows")
+        named = (coefs.where(F.col("block") == "winery").join(rows, "idx")
+                 .select("idx", F.col("category").alias("winery"), "n_rows",
+                         F.col("coefficient").alias("price_effect"))
+                 .orderBy(F.desc("price_effect"), "idx"))
+        return _materialize(named)
+
+
 def rating_price_line(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of rounded price on rating over all cleaned rows, in-sample."""
     rows = cleaned_listings_frame(spark, root).select(
