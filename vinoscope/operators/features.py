@@ -331,14 +331,21 @@ def _rescale(table: DataFrame, scale, fills: Sequence[tuple[int, float]] = ()) -
 def min_max_scale(table: DataFrame, width: int) -> DataFrame:
     """``(x - min) / (max - min)`` per slot over all rows (0.5 where max = min).
 
-    Minimum and maximum include the implicit zeros. A slot whose zeros would
-    scale to a non-zero value (a negative minimum, or a constant slot) is
-    listed in every row.
+    Minimum and maximum include the implicit zeros: a slot listed in fewer
+    rows than the table has also holds 0. Both come from one aggregation over
+    the listed entries. A slot whose zeros would scale to a non-zero value (a
+    negative minimum, or a constant slot) is listed in every row.
     """
-    counts = slot_value_counts(table, width)
-    stats = counts.groupBy("idx").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    lo = _slot_parameter(stats, "lo", width, 0.0)
-    hi = _slot_parameter(stats, "hi", width, 0.0)
+    n_rows = table.count()
+    stats = _entries(table).groupBy("idx").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("listed"))
+    lo, hi = [0.0] * width, [0.0] * width
+    # One row per slot: model-sized.
+    for r in stats.collect():
+        j = int(r["idx"])
+        has_zero = int(r["listed"]) < n_rows
+        lo[j] = min(float(r["lo"]), 0.0) if has_zero else float(r["lo"])
+        hi[j] = max(float(r["hi"]), 0.0) if has_zero else float(r["hi"])
     lo_arr, hi_arr = array_literal(lo), array_literal(hi)
 
     def scale(i: Column, v: Column) -> Column:
