@@ -220,3 +220,13 @@ def test_empty_and_all_null_inputs_give_nulls_not_errors(spark):
     prof = P.numeric_profile(spark.createDataFrame([(None,)], "x double"), ["x"]).first()
     assert prof.n_values == 0 and prof.mean is None and prof.q1 is None
     assert P.non_numeric_years(spark.createDataFrame([], "wine_year string")).count() == 0
+
+
+def test_densify_vectors_passes_nulls(spark):
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+    from pyspark.sql.types import StructField, StructType
+
+    schema = StructType([StructField("v", VectorUDT())])
+    df = spark.createDataFrame([(SparseVector(3, [1], [2.0]),), (None,)], schema)
+    got = [r.d for r in df.select(FE.densify_vectors("v").alias("d")).collect()]
+    assert got[0].toArray().tolist() == [0.0, 2.0, 0.0] and got[1] is None

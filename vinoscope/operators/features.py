@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -364,6 +365,15 @@ def robust_scale(table: DataFrame, width: int, slots: Sequence[int] | None = Non
     return scale_slots(table, iqr_factors(table, width, slots))
 
 
+def densify_vectors(col: Column | str) -> Column:
+    """A vector column made dense (same values), with null vectors passed through.
+
+    Built-in expressions only; ``vector_to_array`` alone would fail on null.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), array_to_vector(vector_to_array(c)))
+
+
 def dense_array() -> Column:
     """The listed entries as a dense array of length ``width``; null stays null."""
     m = F.map_from_arrays(F.col("feature_indices"), F.col("feature_values"))

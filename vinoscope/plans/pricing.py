@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -339,7 +338,7 @@ def with_robust_features(data: ModelData, numeric_only: bool, output: str) -> Da
     frame, source = data.frame, "features"
     if not numeric_only and width <= DENSE_WIDTH_LIMIT:
         # Narrow vectors are scaled densely; wide ones stay sparse (same values).
-        frame = frame.withColumn("features_dense", array_to_vector(vector_to_array("features")))
+        frame = frame.withColumn("features_dense", FE.densify_vectors("features"))
         source = "features_dense"
     scaled = ElementwiseProduct(scalingVec=DenseVector(factors), inputCol=source, outputCol=output)
     return FE.scale_slots(scaled.transform(frame), factors)
