@@ -230,3 +230,10 @@ def test_densify_vectors_passes_nulls(spark):
     df = spark.createDataFrame([(SparseVector(3, [1], [2.0]),), (None,)], schema)
     got = [r.d for r in df.select(FE.densify_vectors("v").alias("d")).collect()]
     assert got[0].toArray().tolist() == [0.0, 2.0, 0.0] and got[1] is None
+
+
+def test_vocabulary_size_is_bounded(spark):
+    spec = FE.FeatureSpec(categorical=("c", "y"), numeric=("x",), label="x", key=("c",))
+    with pytest.raises(ValueError):
+        FE.fit_vocabulary(_category_rows(spark), spec, max_categories=4)
+    assert FE.fit_vocabulary(_category_rows(spark), spec, max_categories=6).width == 5

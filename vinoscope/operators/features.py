@@ -145,10 +145,23 @@ class Vocabulary:
             rows, "block string, n_categories bigint, n_slots int, first_idx int, total_width int")
 
 
-def fit_vocabulary(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Vocabulary:
-    """Count categories on ``df`` and bring the (bounded) vocabulary to the driver."""
+# Most categories a vocabulary may hold: it lives on the driver and sets the vector width.
+MAX_VOCABULARY = 2_000_000
+
+
+def fit_vocabulary(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
+                   max_categories: int = MAX_VOCABULARY) -> Vocabulary:
+    """Count categories on ``df`` and bring the vocabulary to the driver.
+
+    At most ``max_categories + 1`` rows are collected; a larger vocabulary is
+    refused, because the encoders and models hold one entry per category.
+    """
     rows = (category_index(df, spec.categorical)
-            .select("column_name", "category", "idx", "n_rows").collect())
+            .select("column_name", "category", "idx", "n_rows")
+            .limit(max_categories + 1).collect())
+    if len(rows) > max_categories:
+        raise ValueError(f"more than {max_categories} categories in {list(spec.categorical)}; "
+                         "group rare values before encoding")
     labels: dict[str, list[str]] = {c: [] for c in spec.categorical}
     counts: dict[str, list[int]] = {c: [] for c in spec.categorical}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
