@@ -237,3 +237,19 @@ def test_vocabulary_size_is_bounded(spark):
     with pytest.raises(ValueError):
         FE.fit_vocabulary(_category_rows(spark), spec, max_categories=4)
     assert FE.fit_vocabulary(_category_rows(spark), spec, max_categories=6).width == 5
+
+
+@pytest.mark.parametrize("accuracy", [50, 10000])
+def test_exact_quantiles_match_numpy_with_ties_and_tails(spark, accuracy):
+    rng = np.random.default_rng(9)
+    heavy = rng.integers(0, 5, 4000).astype(float)        # few values, many ties
+    smooth = rng.normal(0, 1, 4000)                        # all distinct
+    tiny = np.array([2.0, 7.0])                            # two values only
+    rows = [("heavy", float(v)) for v in heavy] + [("smooth", float(v)) for v in smooth] \
+        + [("tiny", float(v)) for v in tiny]
+    long = spark.createDataFrame(rows, "column_name string, value double")
+    probs = (0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0)
+    got = {(r.column_name, r.p): r.value for r in P.exact_quantiles(long, probs, accuracy).collect()}
+    for name, data in (("heavy", heavy), ("smooth", smooth), ("tiny", tiny)):
+        for p in probs:
+            assert got[(name, p)] == pytest.approx(float(np.percentile(data, 100 * p)), abs=1e-12), (name, p)

@@ -1,18 +1,18 @@
 """Profiling operators: shapes, ranges, quantiles, histograms, box plots and
 data-quality reports, all as distributed aggregations.
 
-Exact quantiles first collapse the data to ``(column, value, count)`` with a
-map-side-combined ``groupBy``; the per-column percentile then works on distinct
-values with their frequencies, so its memory follows the number of distinct
-values, not rows. The ``approx_*`` operators use mergeable sketches and stay
-bounded for any table size.
+Exact quantiles are found in two passes: sketch quantiles bracket the ranks
+each quantile needs, then only the values inside the brackets (collapsed to
+distinct values with counts) are ranked, so no column's values are gathered
+in one task. The ``approx_*`` operators use the mergeable sketches alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinoscope.functions.columns import is_valid_number, rows_from_structs
@@ -43,6 +43,92 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def exact_quantiles(long: DataFrame, probabilities: Sequence[float],
+                    accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Exact quantiles of ``(column_name, value)`` rows, interpolated at ``p * (n - 1)``.
+
+    Two passes, with no column's values gathered in one place:
+
+    1. One aggregation gives each column's count and sketch quantiles just
+       below and above every ``p``, which bracket the ranks that ``p`` needs.
+    2. A broadcast join with the brackets counts the values below each
+       bracket and ranks only the values inside it (about ``4 n / accuracy``
+       per quantile); the two neighbouring ranks are interpolated.
+
+    A bracket that misses its ranks (possible only for tiny columns) is
+    widened to the column's whole range, so the result is always exact.
+    Null and NaN values must be filtered out beforehand.
+    """
+    spark = long.sparkSession
+    margin = 3.0 / accuracy
+    probes = sorted({min(max(q, 0.0), 1.0) for p in probabilities for q in (p - margin, p + margin)})
+    first = (long.groupBy("column_name")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+                  F.percentile_approx("value", probes, accuracy).alias("q"))
+             .collect())
+    rows, fallback = [], []
+    for r in first:
+        n = int(r["n"])
+        sketch = dict(zip(probes, r["q"]))
+        for p in probabilities:
+            pos = p * (n - 1)
+            r0 = int(math.floor(pos))
+            r1 = min(r0 + 1, n - 1)
+            lo = r["lo"] if p - margin <= 0 else sketch[min(max(p - margin, 0.0), 1.0)]
+            hi = r["hi"] if p + margin >= 1 else sketch[min(max(p + margin, 0.0), 1.0)]
+            rows.append((r["column_name"], float(p), float(lo), float(hi), r0, r1, pos - r0))
+            fallback.append((r["column_name"], float(p), float(r["lo"]), float(r["hi"]), r0, r1, pos - r0))
+    schema = ("column_name string, p double, lo double, hi double, r0 bigint, r1 bigint, frac double")
+    picked = _pick_ranks(long, spark.createDataFrame(rows, schema))
+    found = {(x["column_name"], x["p"]) for x in picked.where(F.col("value").isNotNull()).collect()} \
+        if rows else set()
+    missing = [f for f in fallback if (f[0], f[1]) not in found]
+    if missing:
+        redo = _pick_ranks(long, spark.createDataFrame(missing, schema))
+        picked = picked.where(F.col("value").isNotNull()).unionByName(redo)
+    return picked
+
+
+def _pick_ranks(long: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Interpolated value at ranks ``r0``/``r1`` from the values inside each bracket (null if missed).
+
+    Values inside a bracket are first counted per distinct value, so a value
+    repeated millions of times is one row; a running count over the distinct
+    values then gives each value's block of ranks.
+    """
+    # One row per (column, p): a bounded table.
+    joined = long.join(F.broadcast(brackets), "column_name")
+    below = joined.groupBy("column_name", "p").agg(
+        F.count_if(F.col("value") < F.col("lo")).alias("below"))
+    inside = (joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+              .groupBy("column_name", "p", "value").agg(F.count(F.lit(1)).alias("c")))
+    running = Window.partitionBy("column_name", "p").orderBy("value") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = (inside.join(below, ["column_name", "p"])
+              .withColumn("last", F.col("below") + F.sum("c").over(running) - 1)
+              .withColumn("first", F.col("last") - F.col("c") + 1)
+              .join(F.broadcast(brackets.select("column_name", "p", "r0", "r1", "frac")), ["column_name", "p"]))
+    def holds(rank: str) -> Column:
+        return (F.col("first") <= F.col(rank)) & (F.col(rank) <= F.col("last"))
+
+    values = blocks.groupBy("column_name", "p").agg(
+        F.max(F.when(holds("r0"), F.col("value"))).alias("v0"),
+        F.max(F.when(holds("r1"), F.col("value"))).alias("v1"),
+        F.first("frac").alias("frac"))
+    return (brackets.select("column_name", "p").join(values, ["column_name", "p"], "left")
+            .select("column_name", "p",
+                    F.when(F.col("v0").isNotNull() & F.col("v1").isNotNull(),
+                           F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("value")))
+
+
+def quartile_columns(long: DataFrame) -> DataFrame:
+    """``(column_name, q1, median, q3)`` from :func:`exact_quantiles`."""
+    q = exact_quantiles(long, QUARTILES)
+    return (q.groupBy("column_name")
+            .agg(*[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name)
+                   for p, name in zip(QUARTILES, ("q1", "median", "q3"))]))
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row per column: position, name, simple type, row count and column count."""
     fields = df.schema.fields
@@ -79,14 +165,12 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], quartiles: bool = Tru
         aggs += [
             F.try_divide(F.sum(F.when(valid, F.col("value") * F.col("n"))),
                          F.sum(F.when(valid, F.col("n")))).alias("mean"),
-            F.percentile(F.when(valid, F.col("value")), list(QUARTILES), F.col("n")).alias("q"),
         ]
     stats = counts.groupBy("column_name").agg(*aggs)
     out = ["column_name", "n_values", "n_null", "n_nan", "min_value", "max_value"]
     if quartiles:
-        stats = (stats.withColumn("q1", F.col("q")[0])
-                 .withColumn("median", F.col("q")[1])
-                 .withColumn("q3", F.col("q")[2]))
+        valid_long = _long_numeric(df, columns).where(is_valid_number(F.col("value")))
+        stats = stats.join(quartile_columns(valid_long), "column_name", "left")
         out += ["mean", "q1", "median", "q3"]
     zero = F.lit(0).cast("bigint")
     return (_column_order(df, columns).join(stats, "column_name", "left")
@@ -116,12 +200,9 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values outside them. All work runs on the distinct-value table.
     """
     counts = value_counts(df, columns).where(is_valid_number(F.col("value")))
-    stats = _fences(
-        counts.groupBy("column_name").agg(
-            F.sum("n").alias("n"),
-            F.percentile("value", list(QUARTILES), F.col("n")).alias("q"))
-        .select("column_name", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                F.col("q")[2].alias("q3")))
+    valid_long = _long_numeric(df, columns).where(is_valid_number(F.col("value")))
+    stats = _fences(counts.groupBy("column_name").agg(F.sum("n").alias("n"))
+                    .join(quartile_columns(valid_long), "column_name"))
     # One row per profiled column: a bounded table, safe to broadcast.
     fences = F.broadcast(stats.select("column_name", "lower_fence", "upper_fence"))
     outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
