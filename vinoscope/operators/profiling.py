@@ -36,57 +36,73 @@ def _column_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         [(i + 1, c) for i, c in enumerate(columns)], "position int, column_name string")
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, value, n)`` for numeric ``columns``; null and NaN keep their own groups."""
-    return (_long_numeric(df, columns)
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("n")))
+def _probes(probabilities: Sequence[float], accuracy: int) -> tuple[list[float], float]:
+    margin = 3.0 / accuracy
+    probes = sorted({min(max(q, 0.0), 1.0) for p in probabilities for q in (p - margin, p + margin)})
+    return probes, margin
+
+
+def sketch_aggregates(value: Column, probabilities: Sequence[float],
+                      accuracy: int = APPROX_ACCURACY) -> list[Column]:
+    """Aggregates that bracket each quantile's ranks: ``_n``, ``_lo``, ``_hi``, ``_q``.
+
+    They can ride along with other per-column aggregates in the same pass.
+    """
+    probes, _ = _probes(probabilities, accuracy)
+    return [F.count(value).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+            F.percentile_approx(value, probes, accuracy).alias("_q")]
 
 
 def exact_quantiles(long: DataFrame, probabilities: Sequence[float],
-                    accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                    accuracy: int = APPROX_ACCURACY, sketches: Sequence | None = None) -> DataFrame:
     """Exact quantiles of ``(column_name, value)`` rows, interpolated at ``p * (n - 1)``.
 
     Two passes, with no column's values gathered in one place:
 
     1. One aggregation gives each column's count and sketch quantiles just
-       below and above every ``p``, which bracket the ranks that ``p`` needs.
+       below and above every ``p`` (:func:`sketch_aggregates`), which bracket
+       the ranks that ``p`` needs. ``sketches`` passes in rows of a pass that
+       already computed them.
     2. A broadcast join with the brackets counts the values below each
-       bracket and ranks only the values inside it (about ``4 n / accuracy``
-       per quantile); the two neighbouring ranks are interpolated.
+       bracket and ranks only the distinct values inside it (about
+       ``6 n / accuracy`` ranks per quantile); neighbouring ranks are
+       interpolated.
 
     A bracket that misses its ranks (possible only for tiny columns) is
     widened to the column's whole range, so the result is always exact.
     Null and NaN values must be filtered out beforehand.
     """
     spark = long.sparkSession
-    margin = 3.0 / accuracy
-    probes = sorted({min(max(q, 0.0), 1.0) for p in probabilities for q in (p - margin, p + margin)})
-    first = (long.groupBy("column_name")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-                  F.percentile_approx("value", probes, accuracy).alias("q"))
-             .collect())
+    probes, margin = _probes(probabilities, accuracy)
+    if sketches is None:
+        sketches = (long.groupBy("column_name")
+                    .agg(*sketch_aggregates(F.col("value"), probabilities, accuracy)).collect())
     rows, fallback = [], []
-    for r in first:
-        n = int(r["n"])
-        sketch = dict(zip(probes, r["q"]))
+    for r in sketches:
+        n = int(r["_n"])
+        if n == 0:
+            continue
+        sketch = dict(zip(probes, r["_q"]))
         for p in probabilities:
             pos = p * (n - 1)
             r0 = int(math.floor(pos))
             r1 = min(r0 + 1, n - 1)
-            lo = r["lo"] if p - margin <= 0 else sketch[min(max(p - margin, 0.0), 1.0)]
-            hi = r["hi"] if p + margin >= 1 else sketch[min(max(p + margin, 0.0), 1.0)]
+            lo = r["_lo"] if p - margin <= 0 else sketch[min(max(p - margin, 0.0), 1.0)]
+            hi = r["_hi"] if p + margin >= 1 else sketch[min(max(p + margin, 0.0), 1.0)]
             rows.append((r["column_name"], float(p), float(lo), float(hi), r0, r1, pos - r0))
-            fallback.append((r["column_name"], float(p), float(r["lo"]), float(r["hi"]), r0, r1, pos - r0))
-    schema = ("column_name string, p double, lo double, hi double, r0 bigint, r1 bigint, frac double")
-    picked = _pick_ranks(long, spark.createDataFrame(rows, schema))
-    found = {(x["column_name"], x["p"]) for x in picked.where(F.col("value").isNotNull()).collect()} \
-        if rows else set()
-    missing = [f for f in fallback if (f[0], f[1]) not in found]
+            fallback.append((r["column_name"], float(p), float(r["_lo"]), float(r["_hi"]), r0, r1, pos - r0))
+    schema = "column_name string, p double, lo double, hi double, r0 bigint, r1 bigint, frac double"
+    result = "column_name string, p double, value double"
+    if not rows:
+        return spark.createDataFrame([], result)
+    # One value per (column, p): the answer itself is model-sized.
+    picked = {(x["column_name"], x["p"]): x["value"]
+              for x in _pick_ranks(long, spark.createDataFrame(rows, schema)).collect()}
+    missing = [f for f in fallback if picked.get((f[0], f[1])) is None]
     if missing:
-        redo = _pick_ranks(long, spark.createDataFrame(missing, schema))
-        picked = picked.where(F.col("value").isNotNull()).unionByName(redo)
-    return picked
+        for x in _pick_ranks(long, spark.createDataFrame(missing, schema)).collect():
+            picked[(x["column_name"], x["p"])] = x["value"]
+    return spark.createDataFrame([(c, p, v) for (c, p), v in picked.items()], result)
 
 
 def _pick_ranks(long: DataFrame, brackets: DataFrame) -> DataFrame:
@@ -97,14 +113,17 @@ def _pick_ranks(long: DataFrame, brackets: DataFrame) -> DataFrame:
     values then gives each value's block of ranks.
     """
     # One row per (column, p): a bounded table.
-    joined = long.join(F.broadcast(brackets), "column_name")
-    below = joined.groupBy("column_name", "p").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    inside = (joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+    joined = long.join(F.broadcast(brackets), "column_name").where(F.col("value") <= F.col("hi"))
+    # Values below the bracket collapse into one null group per (column, p).
+    counts = (joined.select("column_name", "p", F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("value"))
               .groupBy("column_name", "p", "value").agg(F.count(F.lit(1)).alias("c")))
+    below = (counts.where(F.col("value").isNull())
+             .select("column_name", "p", F.col("c").alias("below")))
+    inside = counts.where(F.col("value").isNotNull())
     running = Window.partitionBy("column_name", "p").orderBy("value") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = (inside.join(below, ["column_name", "p"])
+    blocks = (inside.join(below, ["column_name", "p"], "left")
+              .withColumn("below", F.coalesce("below", F.lit(0).cast("bigint")))
               .withColumn("last", F.col("below") + F.sum("c").over(running) - 1)
               .withColumn("first", F.col("last") - F.col("c") + 1)
               .join(F.broadcast(brackets.select("column_name", "p", "r0", "r1", "frac")), ["column_name", "p"]))
@@ -121,9 +140,9 @@ def _pick_ranks(long: DataFrame, brackets: DataFrame) -> DataFrame:
                            F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("value")))
 
 
-def quartile_columns(long: DataFrame) -> DataFrame:
+def quartile_columns(long: DataFrame, sketches: Sequence | None = None) -> DataFrame:
     """``(column_name, q1, median, q3)`` from :func:`exact_quantiles`."""
-    q = exact_quantiles(long, QUARTILES)
+    q = exact_quantiles(long, QUARTILES, sketches=sketches)
     return (q.groupBy("column_name")
             .agg(*[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(name)
                    for p, name in zip(QUARTILES, ("q1", "median", "q3"))]))
@@ -151,34 +170,39 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], quartiles: bool = Tru
 
     Statistics cover non-null, non-NaN values as doubles; quartiles are
     interpolated linearly at position ``p * (n - 1)`` of the sorted values.
+    Counts, extremes, means and the quartile sketches share one partial
+    aggregation; the quartiles then take one more pass.
     """
-    counts = value_counts(df, columns)
-    valid = is_valid_number(F.col("value"))
-    aggs: list[Column] = [
-        F.coalesce(F.sum(F.when(valid, F.col("n"))), F.lit(0)).alias("n_values"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
-        F.coalesce(F.sum(F.when(F.isnan("value"), F.col("n"))), F.lit(0)).alias("n_nan"),
-        F.min(F.when(valid, F.col("value"))).alias("min_value"),
-        F.max(F.when(valid, F.col("value"))).alias("max_value"),
-    ]
+    spark = df.sparkSession
+    long = _long_numeric(df, columns)
+    value = F.col("value")
+    valid = is_valid_number(value)
+    aggs = [F.count_if(valid).alias("n_values"), F.count_if(value.isNull()).alias("n_null"),
+            F.count_if(F.isnan(value)).alias("n_nan"), F.min(F.when(valid, value)).alias("min_value"),
+            F.max(F.when(valid, value)).alias("max_value"), F.avg(F.when(valid, value)).alias("mean")]
     if quartiles:
-        aggs += [
-            F.try_divide(F.sum(F.when(valid, F.col("value") * F.col("n"))),
-                         F.sum(F.when(valid, F.col("n")))).alias("mean"),
-        ]
-    stats = counts.groupBy("column_name").agg(*aggs)
-    out = ["column_name", "n_values", "n_null", "n_nan", "min_value", "max_value"]
+        aggs += sketch_aggregates(F.when(valid, value), QUARTILES)
+    # One row per profiled column.
+    stats = long.groupBy("column_name").agg(*aggs).collect()
+    quart: dict[str, dict[float, float]] = {}
     if quartiles:
-        valid_long = _long_numeric(df, columns).where(is_valid_number(F.col("value")))
-        stats = stats.join(quartile_columns(valid_long), "column_name", "left")
-        out += ["mean", "q1", "median", "q3"]
-    zero = F.lit(0).cast("bigint")
-    return (_column_order(df, columns).join(stats, "column_name", "left")
-            .withColumn("n_values", F.coalesce("n_values", zero))
-            .withColumn("n_null", F.coalesce("n_null", zero))
-            .withColumn("n_nan", F.coalesce("n_nan", zero))
-            .orderBy("position")
-            .select(*out))
+        for r in exact_quantiles(long.where(valid), QUARTILES, sketches=stats).collect():
+            quart.setdefault(r["column_name"], {})[r["p"]] = r["value"]
+    by_name = {r["column_name"]: r for r in stats}
+    out = []
+    for c in columns:
+        r = by_name.get(c)
+        base = (c, int(r["n_values"]) if r else 0, int(r["n_null"]) if r else 0, int(r["n_nan"]) if r else 0,
+                r["min_value"] if r else None, r["max_value"] if r else None)
+        if quartiles:
+            q = quart.get(c, {})
+            base += (r["mean"] if r else None, q.get(0.25), q.get(0.5), q.get(0.75))
+        out.append(base)
+    schema = ("column_name string, n_values bigint, n_null bigint, n_nan bigint, "
+              "min_value double, max_value double")
+    if quartiles:
+        schema += ", mean double, q1 double, median double, q3 double"
+    return spark.createDataFrame(out, schema)
 
 
 def column_range(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -197,20 +221,27 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Box-plot numbers with exact interpolated quartiles (Tukey fences at 1.5 IQR).
 
     Whiskers are the most extreme values inside the fences; outliers are the
-    values outside them. All work runs on the distinct-value table.
+    values outside them. The fences (one row per column) are broadcast.
     """
-    counts = value_counts(df, columns).where(is_valid_number(F.col("value")))
-    valid_long = _long_numeric(df, columns).where(is_valid_number(F.col("value")))
-    stats = _fences(counts.groupBy("column_name").agg(F.sum("n").alias("n"))
-                    .join(quartile_columns(valid_long), "column_name"))
-    # One row per profiled column: a bounded table, safe to broadcast.
+    spark = df.sparkSession
+    long = _long_numeric(df, columns).where(is_valid_number(F.col("value")))
+    sketches = long.groupBy("column_name").agg(*sketch_aggregates(F.col("value"), QUARTILES)).collect()
+    quart = quartile_columns(long, sketches=sketches).collect()
+    rows = []
+    for r in quart:
+        n = next(int(x["_n"]) for x in sketches if x["column_name"] == r["column_name"])
+        iqr = r["q3"] - r["q1"]
+        rows.append((r["column_name"], n, r["q1"], r["median"], r["q3"], iqr,
+                     r["q1"] - 1.5 * iqr, r["q3"] + 1.5 * iqr))
+    stats = spark.createDataFrame(rows, "column_name string, n bigint, q1 double, median double, q3 double, "
+                                        "iqr double, lower_fence double, upper_fence double")
     fences = F.broadcast(stats.select("column_name", "lower_fence", "upper_fence"))
-    outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
-    tails = (counts.join(fences, "column_name")
+    value = F.col("value")
+    tails = (long.join(fences, "column_name")
              .groupBy("column_name")
-             .agg(F.min(F.when(F.col("value") >= F.col("lower_fence"), F.col("value"))).alias("lower_whisker"),
-                  F.max(F.when(F.col("value") <= F.col("upper_fence"), F.col("value"))).alias("upper_whisker"),
-                  F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).alias("n_outliers")))
+             .agg(F.min(F.when(value >= F.col("lower_fence"), value)).alias("lower_whisker"),
+                  F.max(F.when(value <= F.col("upper_fence"), value)).alias("upper_whisker"),
+                  F.count_if((value < F.col("lower_fence")) | (value > F.col("upper_fence"))).alias("n_outliers")))
     return (_column_order(df, columns).join(stats, "column_name").join(tails, "column_name")
             .orderBy("position")
             .select("column_name", "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
