@@ -146,3 +146,19 @@ def test_winery_effects_are_the_winery_coefficients(spark, small):
     want = {r.idx: r.coefficient for r in coefs.collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-6 * max(1.0, abs(want[k])) for k in got)
+
+
+def test_batch_outputs_are_written_once_and_read_only_when_committed(spark, scratch):
+    from vinoscope.operators.commits import BatchOutputs
+
+    outputs = BatchOutputs(spark, f"{scratch}/o")
+    rows = spark.range(3)
+    assert outputs.write(0, {"a": rows})
+    assert not outputs.write(0, {"a": rows.union(rows)})
+    # An attempt that stopped before its marker was published is never read.
+    rows.write.parquet(f"{scratch}/o/a/000000000001-unfinished")
+    assert len(outputs.paths("a")) == 1
+    assert spark.read.parquet(*outputs.paths("a")).count() == 3
+    assert outputs.write(1, {"a": rows})
+    assert spark.read.parquet(*outputs.paths("a")).count() == 6
+    assert outputs.latest("a").endswith(outputs.paths("a")[-1].rsplit("/", 1)[1])

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vinoscope.operators.commits import HadoopFiles
+
 
 def latest_rows(df: DataFrame, key: str = "listing_id", order: str = "scraped_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
@@ -34,16 +36,17 @@ def latest_rows(df: DataFrame, key: str = "listing_id", order: str = "scraped_at
 class SnapshotStore:
     """A latest-row snapshot kept under a folder, merged on read.
 
-    Each committed batch adds a part holding that batch's rows; the snapshot is :func:`latest_rows` over the live parts, which is the same
-    as merging every batch in turn because newest-wins is associative. After
+    Each committed batch adds a part holding that batch's rows; the snapshot
+    is :func:`latest_rows` over the live parts, which is the same as merging
+    every batch in turn because newest-wins is associative. After
     ``compact_after`` parts the live parts are rewritten as one base part, so
     reads stay cheap while a batch only ever writes its own rows.
 
     ``_log/<seq>.json`` records, after each commit, the live parts and every
-    committed batch. A commit becomes visible by renaming its log entry into
-    place after the part is fully written, so a stop before that leaves the
-    previous state current and the batch is redone; a committed batch is
-    skipped when seen again.
+    committed batch. Every part goes to a new folder and a commit becomes
+    visible by renaming its log entry into place, so a stop before that
+    leaves the previous state current, the batch is redone into a fresh
+    folder, and a committed batch is skipped when seen again.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
@@ -54,40 +57,20 @@ class SnapshotStore:
         self.key = key
         self.order = order
         self.compact_after = compact_after
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.files = HadoopFiles(spark, self.root)
         self._made_here: set[str] = set()
         self._state = self._read_state()
 
     # -- log ---------------------------------------------------------------
     def _read_state(self) -> dict:
-        log_dir = self._path(f"{self.root}/_log")
-        if not self._fs.exists(log_dir):
-            return {"seq": 0, "parts": [], "batches": []}
-        names = [s.getPath().getName() for s in self._fs.listStatus(log_dir)]
-        entries = sorted(n for n in names if n.endswith(".json"))
+        entries = [n for n in self.files.names(f"{self.root}/_log") if n.endswith(".json")]
         if not entries:
             return {"seq": 0, "parts": [], "batches": []}
-        stream = self._fs.open(self._path(f"{self.root}/_log/{entries[-1]}"))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = []
-        line = reader.readLine()
-        while line is not None:
-            text.append(line)
-            line = reader.readLine()
-        reader.close()
-        return json.loads("\n".join(text))
+        return json.loads(self.files.read_text(f"{self.root}/_log/{entries[-1]}"))
 
     def _commit(self, state: dict) -> None:
-        final = self._path(f"{self.root}/_log/{state['seq']:010d}.json")
-        tmp = self._path(f"{self.root}/_log/.{state['seq']:010d}.{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
-        out.write(bytearray(json.dumps(state).encode("utf-8")))
-        out.close()
-        if not self._fs.rename(tmp, final):
-            raise RuntimeError(f"could not commit snapshot log entry {final}")
+        if not self.files.publish(f"{self.root}/_log/{state['seq']:010d}.json", json.dumps(state)):
+            raise RuntimeError(f"snapshot log entry {state['seq']} was committed by another writer")
         self._state = state
 
     # -- reads ---------------------------------------------------------------
@@ -112,10 +95,10 @@ class SnapshotStore:
         if batch_id in self._state["batches"]:
             return False
         seq = self._state["seq"] + 1
-        part = f"part-{seq:010d}"
+        part = f"part-{seq:010d}-{uuid.uuid4().hex[:12]}"
         # The part keeps the batch as it came; newest-wins is applied on read
         # and at compaction, so committing a batch needs no shuffle.
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{part}")
+        batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{part}")
         self._made_here.add(part)
         parts = [*self._state["parts"], part]
         self._commit({"seq": seq, "parts": parts, "batches": [*self._state["batches"], batch_id]})
@@ -129,14 +112,14 @@ class SnapshotStore:
         if len(old) <= 1:
             return
         seq = self._state["seq"] + 1
-        base = f"base-{seq:010d}"
-        self.current().write.mode("overwrite").parquet(f"{self.root}/{base}")
+        base = f"base-{seq:010d}-{uuid.uuid4().hex[:12]}"
+        self.current().write.mode("errorifexists").parquet(f"{self.root}/{base}")
         self._made_here.add(base)
         self._commit({"seq": seq, "parts": [base], "batches": self._state["batches"]})
-        # Only parts written by this store object are removed.
+        # Only parts written by this store object in this run are removed.
         for p in old:
             if p in self._made_here:
-                self._fs.delete(self._path(f"{self.root}/{p}"), True)
+                self.files.delete_own(f"{self.root}/{p}")
                 self._made_here.discard(p)
 
 

@@ -111,7 +111,7 @@ def _metrics_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataF
 def _write_json(spark: SparkSession, path: str, record: dict) -> None:
     """Store a small run record (one JSON line) next to a job's outputs."""
     spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "record string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.mode("errorifexists").text(path)
 
 
 # -- linear model ------------------------------------------------------------
@@ -134,7 +134,7 @@ def linear_price_quality(spark: SparkSession, root: str, price_cap: float = PRIC
         _, m = _fit_and_score_linear(data)
         out = new_output_dir(spark, "price_training")
         data.frame.select(*ROW_KEY, F.when(F.col("is_test"), "test").otherwise("train").alias("side")) \
-            .write.mode("overwrite").parquet(f"{out}/split")
+            .write.mode("errorifexists").parquet(f"{out}/split")
         result = _metrics_frame(spark, [(n_train, n_test, m["r2"], m["mae"], m["rmse"])],
                                 "n_train bigint, n_test bigint, r2 double, mae double, rmse double")
         write_table(result, f"{out}/metrics")

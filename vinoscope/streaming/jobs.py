@@ -8,9 +8,10 @@ from the checkpoint with no lost or repeated output. Row rules are the batch
 ones, applied row by row, so late rows are handled like any other and
 nothing waits for a watermark.
 
-Sinks are exactly-once: appends go to the file sink (whose log records
-committed files), and ``foreachBatch`` outputs overwrite a folder named by
-the batch id, so a replayed batch rewrites the same folder.
+Sinks are exactly-once and write-once: appends go to the file sink (whose
+log records committed files), and ``foreachBatch`` outputs go to fresh
+folders made visible by a per-batch commit marker, so a replayed batch that
+already committed is skipped and a half-written attempt is never read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vinoscope.functions.columns import any_missing
 from vinoscope.operators.cleaning import clean_listings
+from vinoscope.operators.commits import BatchOutputs
 from vinoscope.operators.snapshot import SnapshotStore
 from vinoscope.plans.pricing import PriceModel, fit_price_model
 from vinoscope.schemas import (
@@ -66,20 +68,28 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def _batch_writer(out: str, build: Callable[[DataFrame], dict[str, DataFrame]]):
-    """A ``foreachBatch`` function writing each output under ``<out>/<name>/batch=<id>``."""
+    """A ``foreachBatch`` function writing each batch's outputs once, committed by marker."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, frame in build(batch).items():
-            frame.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
+        outputs = BatchOutputs(batch.sparkSession, out)
+        if not outputs.committed(batch_id):
+            outputs.write(batch_id, build(batch))
     return write
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders of one output, without the batch column."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+def _read_batches(spark: SparkSession, out: str, name: str, schema: T.StructType) -> DataFrame:
+    """All committed batches of one output."""
+    paths = BatchOutputs(spark, out).paths(name)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _read_latest(spark: SparkSession, out: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """The output of the last committed batch (for results rewritten whole each trigger)."""
+    path = BatchOutputs(spark, out).latest(name)
+    if path is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path)
 
 
 # -- listings -------------------------------------------------------------------
@@ -126,17 +136,12 @@ def stream_cleaning_audit(spark: SparkSession, root: str, out: str | None = None
         F.count_if(F.col("outcome") == "incomplete").alias("rows_incomplete"),
         F.count_if(F.col("outcome") == "kept").alias("rows_kept"))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/audit")
-
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(replace),
-                        f"{out}/_checkpoint")
+    writer = counts.writeStream.outputMode("complete").foreachBatch(
+        _batch_writer(f"{out}/results", lambda batch: {"audit": batch}))
+    run_until_caught_up(writer, f"{out}/_checkpoint")
     schema = ("source_file string, rows_loaded bigint, rows_fail_count_cap bigint, "
               "rows_fail_price_cap bigint, rows_incomplete bigint, rows_kept bigint")
-    try:
-        return spark.read.schema(schema).parquet(f"{out}/audit")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return _read_latest(spark, f"{out}/results", "audit", schema)
 
 
 def stream_price_histogram(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -147,15 +152,10 @@ def stream_price_histogram(spark: SparkSession, root: str, out: str | None = Non
               .groupBy(F.floor(F.col("wine_price") / F.lit(PRICE_BIN_WIDTH)).cast("int").alias("bin"))
               .agg(F.count(F.lit(1)).alias("n")))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/bins")
-
-    run_until_caught_up(binned.writeStream.outputMode("complete").foreachBatch(replace),
-                        f"{out}/_checkpoint")
-    try:
-        counts = spark.read.schema("bin int, n bigint").parquet(f"{out}/bins")
-    except Exception:
-        counts = spark.createDataFrame([], "bin int, n bigint")
+    writer = binned.writeStream.outputMode("complete").foreachBatch(
+        _batch_writer(f"{out}/results", lambda batch: {"bins": batch}))
+    run_until_caught_up(writer, f"{out}/_checkpoint")
+    counts = _read_latest(spark, f"{out}/results", "bins", "bin int, n bigint")
     bins = spark.range(PRICE_BINS).select(F.col("id").cast("int").alias("bin"))
     return (bins.join(counts, "bin", "left")
             .select("bin", (F.col("bin") * F.lit(float(PRICE_BIN_WIDTH))).alias("lo_edge"),
@@ -202,7 +202,7 @@ def stream_csv_ingest(spark: SparkSession, root: str, out: str | None = None) ->
         return {"listings": csv_lines.typed_rows(classified), "rejected": csv_lines.rejected_rows(classified)}
 
     run_until_caught_up(source.writeStream.foreachBatch(_batch_writer(out, build)), f"{out}/_checkpoint")
-    return _read_batches(spark, f"{out}/listings", _TYPED_SCHEMA)
+    return _read_batches(spark, out, "listings", _TYPED_SCHEMA)
 
 
 # -- pricing requests ---------------------------------------------------------------
@@ -225,6 +225,6 @@ def stream_request_pricing(spark: SparkSession, root: str, out: str | None = Non
                 .select("request_id", "failing_column")}
 
     run_until_caught_up(source.writeStream.foreachBatch(_batch_writer(out, build)), f"{out}/_checkpoint")
-    return _read_batches(spark, f"{out}/prices",
+    return _read_batches(spark, out, "prices",
                          T.StructType([T.StructField("request_id", T.LongType()),
                                        T.StructField("prediction", T.DoubleType())]))
