@@ -522,7 +522,7 @@ def price_requests(spark: SparkSession, root: str) -> DataFrame:
     priced = fit_price_model(spark, root)
     requests = read_table(spark, root, "unpriced_wines")
     out = new_output_dir(spark, "unpriced_pricing")
-    priced.model.write().overwrite().save(f"{out}/model")
+    priced.model.write().save(f"{out}/model")
     _write_json(spark, f"{out}/run", {
         "model": "linear_regression", "training_rows": "all cleaned wine_listings rows",
         "n_training_rows": priced.n_training_rows, "source": root, "width": priced.vocab.width})
