@@ -507,9 +507,8 @@ class PriceModel:
 def fit_price_model(spark: SparkSession, root: str) -> PriceModel:
     """Least squares on every cleaned, encoded listing row."""
     with persisted(_prepared(spark, root)) as data:
-        n = data.frame.count()
         model = M.linear_regression(LABEL).fit(data.frame)
-    return PriceModel(data.vocab, model, n)
+    return PriceModel(data.vocab, model, int(model.summary.numInstances))
 
 
 def price_requests(spark: SparkSession, root: str) -> DataFrame:
