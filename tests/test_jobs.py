@@ -162,3 +162,14 @@ def test_batch_outputs_are_written_once_and_read_only_when_committed(spark, scra
     assert outputs.write(1, {"a": rows})
     assert spark.read.parquet(*outputs.paths("a")).count() == 6
     assert outputs.latest("a").endswith(outputs.paths("a")[-1].rsplit("/", 1)[1])
+
+
+def test_rerunning_streams_on_the_same_folder_repeats_nothing(spark, small, scratch):
+    first = SJ.stream_csv_ingest(spark, small, out=f"{scratch}/ingest")
+    n = first.count()
+    again = SJ.stream_csv_ingest(spark, small, out=f"{scratch}/ingest")
+    assert again.count() == n and again.distinct().count() == n
+    audit = SJ.stream_cleaning_audit(spark, small, out=f"{scratch}/audit")
+    totals = audit.agg(F.sum("rows_loaded")).first()[0]
+    rerun = SJ.stream_cleaning_audit(spark, small, out=f"{scratch}/audit")
+    assert rerun.agg(F.sum("rows_loaded")).first()[0] == totals == LP.listings(spark, small).count()
