@@ -80,7 +80,7 @@ def coefficient_table(spark: SparkSession, model: LinearRegressionModel, catalog
     coefs = [(-1, float(model.intercept))] + [(i, float(c)) for i, c in enumerate(model.coefficients)]
     table = spark.createDataFrame(coefs, "idx int, coefficient double")
     named = catalog.select("idx", "block", "category")
-    return (table.join(F.broadcast(named), "idx", "left")
+    return (table.join(named, "idx", "left")
             .select("idx", F.when(F.col("idx") == -1, F.lit("intercept")).otherwise(F.col("block")).alias("block"),
                     "category", "coefficient")
             .orderBy("idx"))
