@@ -173,3 +173,24 @@ def test_rerunning_streams_on_the_same_folder_repeats_nothing(spark, small, scra
     totals = audit.agg(F.sum("rows_loaded")).first()[0]
     rerun = SJ.stream_cleaning_audit(spark, small, out=f"{scratch}/audit")
     assert rerun.agg(F.sum("rows_loaded")).first()[0] == totals == LP.listings(spark, small).count()
+
+
+def test_rescrape_changes_match_a_per_listing_shift(spark, data_root):
+    import pandas as pd
+
+    root = str(data_root / "odd")
+    got = LP.rescrape_price_changes(spark, root).toPandas()
+    raw = spark.read.parquet(f"{root}/wine_listings.parquet").select(
+        "listing_id", "scraped_at", "wine_price").dropDuplicates(["listing_id", "scraped_at"]).toPandas()
+    raw = raw.sort_values(["listing_id", "scraped_at"])
+    raw["prev_price"] = raw.groupby("listing_id")["wine_price"].shift(1)
+    raw["prev_scraped_at"] = raw.groupby("listing_id")["scraped_at"].shift(1)
+    want = raw.dropna(subset=["prev_scraped_at"])
+    assert len(got) == len(want)
+    merged = got.merge(want, on=["listing_id", "scraped_at"], suffixes=("", "_want"))
+    assert len(merged) == len(want)
+    assert (merged["prev_scraped_at"] == merged["prev_scraped_at_want"]).all()
+    both = merged.dropna(subset=["prev_price", "prev_price_want"])
+    assert (both["prev_price"] == both["prev_price_want"]).all()
+    assert merged["prev_price"].isna().sum() == merged["prev_price_want"].isna().sum()
+    assert pd.Series(merged["price_change"].dropna()).notna().all()

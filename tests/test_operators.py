@@ -253,3 +253,16 @@ def test_exact_quantiles_match_numpy_with_ties_and_tails(spark, accuracy):
     for name, data in (("heavy", heavy), ("smooth", smooth), ("tiny", tiny)):
         for p in probs:
             assert got[(name, p)] == pytest.approx(float(np.percentile(data, 100 * p)), abs=1e-12), (name, p)
+
+
+def test_previous_rows_with_a_hot_key_across_many_partitions(spark):
+    from vinoscope.operators.history import previous_rows
+
+    # Key 0 holds a third of the rows; the ranges split it across tasks.
+    rows = [(0 if i % 3 == 0 else i % 97, i, float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, t long, v double")
+    got = {(r.k, r.t): (r.prev_t, r.prev_v) for r in previous_rows(df, "k", "t", ["v"], partitions=23).collect()}
+    last: dict = {}
+    for k, t, v in sorted(rows):
+        assert got[(k, t)] == (last.get(k, (None, None))), (k, t)
+        last[k] = (t, v)

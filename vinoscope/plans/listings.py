@@ -8,8 +8,10 @@ shared folder and return the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vinoscope.operators import cleaning as C
+from vinoscope.operators import history as H
 from vinoscope.operators import profiling as P
 from vinoscope.operators import snapshot as S
 from vinoscope.schemas import (
@@ -156,6 +158,26 @@ def duplicate_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     return P.repeated_rows(listings(spark, root), ("listing_id", "scraped_at"))
 
 
+def rescrape_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Price and rating moves between consecutive scrapes of the same listing.
+
+    Exact copies are collapsed first (rows equal in listing_id and scraped_at
+    are identical); one row per rescrape: listing_id, prev_scraped_at,
+    scraped_at, prev_price, price, price_change, pct_change (null when the
+    earlier price is 0 or missing), prev_rating, rating.
+    """
+    scrapes = (listings(spark, root)
+               .groupBy("listing_id", "scraped_at")
+               .agg(F.first("wine_price").alias("price"), F.first("wine_rating").alias("rating")))
+    pairs = H.previous_rows(scrapes, "listing_id", "scraped_at", ["price", "rating"])
+    return (pairs.where(F.col("prev_scraped_at").isNotNull())
+            .select("listing_id", "prev_scraped_at", "scraped_at", "prev_price", "price",
+                    (F.col("price") - F.col("prev_price")).alias("price_change"),
+                    F.try_divide(F.col("price") - F.col("prev_price"),
+                                 F.when(F.col("prev_price") != 0, F.col("prev_price"))).alias("pct_change"),
+                    "prev_rating", "rating"))
+
+
 def latest_listing_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The most recently scraped row of every listing; writes the snapshot table."""
     latest = S.latest_rows(listings(spark, root).select(*LISTING_COLUMNS))
