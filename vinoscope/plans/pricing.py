@@ -130,8 +130,9 @@ def linear_price_quality(spark: SparkSession, root: str, price_cap: float = PRIC
     metrics are written next to each other so they can be recomputed.
     """
     with persisted(_prepared(spark, root, price_cap)) as data:
-        n_train, n_test = data.split_counts()
-        _, m = _fit_and_score_linear(data)
+        model, m = _fit_and_score_linear(data)
+        # The fit counts the training rows and the metrics count the test rows.
+        n_train, n_test = int(model.summary.numInstances), int(m["n"])
         out = new_output_dir(spark, "price_training")
         data.frame.select(*ROW_KEY, F.when(F.col("is_test"), "test").otherwise("train").alias("side")) \
             .write.mode("errorifexists").parquet(f"{out}/split")
@@ -206,8 +207,8 @@ def price_cap_comparison(spark: SparkSession, root: str, caps: tuple[int, ...] =
     rows = []
     for cap in caps:
         with persisted(_prepared(spark, root, price_cap=cap)) as data:
-            n_train, n_test = data.split_counts()
-            _, m = _fit_and_score_linear(data)
+            model, m = _fit_and_score_linear(data)
+            n_train, n_test = int(model.summary.numInstances), int(m["n"])
             rows.append((int(cap), n_train + n_test, n_train, n_test, m["r2"], m["mae"], m["rmse"]))
     return _metrics_frame(spark, rows, "price_cap int, n_rows bigint, n_train bigint, n_test bigint, "
                                        "r2 double, mae double, rmse double")
