@@ -344,14 +344,18 @@ WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
 
 PRICE_HISTOGRAM_SQL = f"""
 WITH c AS ({CLEANED_LISTINGS_SQL}),
-s AS (SELECT min(wine_price) AS lo, max(wine_price) AS hi FROM c),
-b AS (SELECT CASE WHEN s.hi = s.lo THEN 1
-                  ELSE least(CAST(floor(20 * (wine_price - s.lo) / (s.hi - s.lo)) AS BIGINT) + 1, 20) END AS bin
-      FROM c, s),
+lo AS (SELECT min(wine_price) AS v FROM c),
+hi AS (SELECT max(wine_price) AS v FROM c),
+b AS (SELECT CASE WHEN (SELECT v FROM hi) = (SELECT v FROM lo) THEN 1
+                  ELSE least(CAST(floor(20 * (wine_price - (SELECT v FROM lo))
+                                        / ((SELECT v FROM hi) - (SELECT v FROM lo))) AS BIGINT) + 1, 20) END AS bin
+      FROM c),
 n AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
-SELECT CAST(g.bin AS INTEGER) AS bin, s.lo + (g.bin - 1) * (s.hi - s.lo) / 20 AS lo_edge,
-       s.lo + g.bin * (s.hi - s.lo) / 20 AS hi_edge, coalesce(n.n, 0) AS n
-FROM range(1, 21) g(bin) CROSS JOIN s LEFT JOIN n ON n.bin = g.bin ORDER BY g.bin
+SELECT CAST(g.bin AS INTEGER) AS bin,
+       (SELECT v FROM lo) + (g.bin - 1) * ((SELECT v FROM hi) - (SELECT v FROM lo)) / 20 AS lo_edge,
+       (SELECT v FROM lo) + g.bin * ((SELECT v FROM hi) - (SELECT v FROM lo)) / 20 AS hi_edge,
+       coalesce(n.n, 0) AS n
+FROM range(1, 21) g(bin) LEFT JOIN n ON n.bin = g.bin ORDER BY g.bin
 """
 
 REDUNDANT_COLUMN_CHECK_SQL = """
