@@ -393,3 +393,17 @@ SELECT {", ".join(LISTING_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC) AS r
   FROM wine_listings) WHERE r = 1
 """
+
+RESCRAPE_PRICE_CHANGES_SQL = """
+WITH s AS (
+  SELECT listing_id, scraped_at, any_value(wine_price) AS price, any_value(wine_rating) AS rating
+  FROM wine_listings GROUP BY listing_id, scraped_at),
+l AS (
+  SELECT listing_id, lag(scraped_at) OVER w AS prev_scraped_at, scraped_at,
+         lag(price) OVER w AS prev_price, price, lag(rating) OVER w AS prev_rating, rating
+  FROM s WINDOW w AS (PARTITION BY listing_id ORDER BY scraped_at))
+SELECT listing_id, prev_scraped_at, scraped_at, prev_price, price, price - prev_price AS price_change,
+       CASE WHEN prev_price <> 0 THEN (price - prev_price) / prev_price END AS pct_change,
+       prev_rating, rating
+FROM l WHERE prev_scraped_at IS NOT NULL
+"""
