@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,32 +27,49 @@ from ..session import new_output_dir, write_table
 SEQUENCE_TOKENS = 2048
 CLASSES = 256  # length classes of the histogram: 8 tokens wide for sequences of 2,048
 END_ID = 1
-CACHED_WORDS = 400_000
+STORED_WORDS = 1_000_000
 RANKED_ROWS = 200_000  # pieces that one task ranks
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian bytes, encoded once per word.
+    """Token ids of words as little-endian bytes, encoded when first asked for.
 
-    The tokenizer never joins text across blanks, so the ids of a text are
-    those of its blank-separated parts, one after another. The store is emptied
-    when it holds ``CACHED_WORDS`` words.
+    The tokenizer lower-cases and never joins text across blanks or a closing
+    full stop, so the ids of a text are those of its parts, one after another.
+    The store is emptied when it holds ``STORED_WORDS`` words.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        # Plain letters can go straight to the model if the steps before it leave them alone.
+        self.direct = self._ids("reading") == self._model_ids("reading")
+
+    def _ids(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _model_ids(self, word: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        lower = word.lower()
+        if lower != word and "\u03a3" not in word:  # sigma has two lower-case forms
+            ids = self[lower]
+        elif word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self.direct and word.isascii() and word.isalpha():
+            ids = self._model_ids(word)
+        else:
+            ids = self._ids(word)
+        if len(self) >= STORED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if new := [w for w in dict.fromkeys(words) if w not in self]:
-            if len(self) + len(new) > CACHED_WORDS:
-                self.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _WORDS: dict[str, WordIds] = {}  # one per worker process
