@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_output_dir, write_table
+from ..session import new_output_dir
 
 DICTIONARY_FRAME = 0x184D2A5D  # skippable-frame number that marks a dictionary
 DICTIONARY_BYTES = 64 << 10
@@ -99,7 +99,9 @@ def written_archives(pages: DataFrame, least_bytes: int = 0, written_at: str = "
     html = F.coalesce("html", F.lit(""))
     staged = pages.select("page_id", "url", "html").withColumns({
         "_row": F.monotonically_increasing_id(), "_sha1": F.sha1(F.encode(html, "UTF-8")), "_bytes": F.octet_length(html)})
-    staged = write_table(staged, new_output_dir(pages.sparkSession, "archive-pages"))
+    path = new_output_dir(pages.sparkSession, "archive-pages")
+    staged.write.option("compression", "zstd").parquet(path)
+    staged = pages.sparkSession.read.parquet(path)
     holders = (staged.where(F.col("_bytes") >= least_bytes).groupBy("_sha1")
                .agg(F.count(F.lit(1)).alias("_copies"),
                     F.min(F.struct(F.col("page_id").isNull(), "page_id", "_row")).alias("_holder"))
