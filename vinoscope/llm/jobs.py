@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir, read_table, write_table
+from .collision_search import nearest_vectors
 from .feistel_shards import shuffled_shards
 from .leaked_passages import leaked_passages
+from .main_text import main_texts
 from .packing import packed_documents
 from .unigram_counts import token_counts
 from .warc_archives import read_records, written_archives
@@ -50,3 +52,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts(read_table(spark, root, "documents"))
+
+
+def main_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return main_texts(read_table(spark, root, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, searched among all."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 WORD_START = "▁"
-STORED_WORDS = 1_000_000  # the store of a worker is emptied beyond this
+STORED_WORDS = 600_000  # the store of a worker is emptied beyond this
 COUNT_SCHEMA = "doc_id long, n_words long, n_tokens long"
 
 
