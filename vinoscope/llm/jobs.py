@@ -11,6 +11,8 @@ from .feistel_shards import shuffled_shards
 from .leaked_passages import leaked_passages
 from .main_text import main_texts
 from .packing import packed_documents
+from .perplexity_filter import judged_documents
+from .shingle_links import similar_documents
 from .unigram_counts import token_counts
 from .warc_archives import read_records, written_archives
 
@@ -62,3 +64,14 @@ def main_page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, searched among all."""
     return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies that every document belongs to."""
+    return similar_documents(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document and whether its language's threshold accepts it."""
+    judged = judged_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return judged.select("doc_id", "lang", "perplexity", "threshold", "accepted")
