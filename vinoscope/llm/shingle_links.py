@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -99,49 +98,63 @@ def linked(shared, size, other):
 
 
 class ShingleIndex:
-    """Inverted lists of the sets in a group."""
+    """Inverted lists of the sets in a group, one after another in two flat arrays."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
-        flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        flat, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(flat, kind="stable")
-        self.shingles, self.owners = flat[order], owner[order]
-
-    def partners(self, query: np.ndarray) -> list[int]:
-        """Sets linked to ``query``, by DivideSkip."""
-        left = np.searchsorted(self.shingles, query)
-        right = np.searchsorted(self.shingles, query, side="right")
-        lists = sorted((self.owners[a:b].tolist() for a, b in zip(left, right) if b > a), key=len)
+        self.owners = owners[order]
+        self.shingles, self.starts, self.lengths = np.unique(flat[order], return_index=True, return_counts=True)
+        self.entries = np.repeat(np.arange(len(self.shingles)), self.lengths) * len(sets) + self.owners
+
+    def partners(self, query: np.ndarray, known: Callable[[int], bool]) -> Iterator[int]:
+        """Sets linked to ``query`` (one of the group), by DivideSkip; ``known`` ones are passed over."""
+        lists = np.searchsorted(self.shingles, query)
+        lists = lists[np.argsort(self.lengths[lists], kind="stable")]
         least = -(-PERCENT * len(query) // 100)  # a partner shares so many shingles at least
-        if len(lists) < least:
-            return []
-        many = min(least - 1, int(least / (0.01 * math.log2(len(lists[-1]) + 1) + 1)))
-        short, long = lists[:len(lists) - many], lists[len(lists) - many:]
-        found = []
-        for other, hits in groupby(heapq.merge(*short)):
-            shared = sum(1 for _ in hits)
-            if shared >= least - many:
-                shared += sum((at := bisect_left(owners, other)) < len(owners) and owners[at] == other for owners in long)
+        short, long = lists[:len(lists) - least + 1], lists[len(lists) - least + 1:]
+        merged = heapq.merge(*(self.owners[k:k + n].tolist() for k, n in zip(self.starts[short], self.lengths[short])))
+        for other, hits in groupby(merged):
+            if not known(other):
+                probes = long * len(self.sizes) + other
+                at = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
+                shared = sum(1 for _ in hits) + int((self.entries[at] == probes).sum())
                 if linked(shared, len(query), int(self.sizes[other])):
-                    found.append(other)
-        return found
+                    yield other
 
 
-def group_links(names: np.ndarray, sets: list[np.ndarray], asked: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect the sets of a group; the first set is compared with all others.
+def group_links(sets: list[np.ndarray], components: list, asked: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links (positions in ``sets``) that connect what is similar in a group.
 
-    Sets linked to the first are connected and need no search among themselves.
-    The others, or those that ``asked`` marks, are searched for in the whole group.
+    The first set is compared with all others at once. The sets that stay apart
+    from it, or those that ``asked`` marks, are then searched for in the group.
+    Sets that already have a component in common need no link.
     """
-    sizes = np.array([len(s) for s in sets])
+    sizes, links = np.array([len(s) for s in sets]), []
+    parent = {c: c for c in components}
+
+    def root(k: int):
+        c = components[k]
+        while parent[c] != c:
+            parent[c] = c = parent[parent[c]]
+        return c
+
+    def join(a: int, b: int) -> None:
+        if root(a) != root(b):
+            parent[root(b)] = root(a)
+            links.append((a, b))
+
     shared = np.add.reduceat(np.isin(np.concatenate(sets), sets[0]), np.append(0, np.cumsum(sizes)[:-1]))
-    close = linked(shared, sizes, sizes[0])
-    links = [(int(names[0]), int(name)) for name in names[close]]
-    rest = np.flatnonzero(~close if asked is None else asked)
-    if len(rest) and len(sets) > 2:
+    for k in np.flatnonzero(linked(shared, sizes, sizes[0])).tolist():
+        join(0, k)
+    rest = [k for k in range(1, len(sets)) if root(k) != root(0)] if asked is None else np.flatnonzero(asked).tolist()
+    if rest and len(sets) > 2:
         index = ShingleIndex(sets)
-        links += [(int(names[k]), int(names[other])) for k in rest for other in index.partners(sets[k])]
-    return [(a, b) for a, b in links if a != b]
+        for k in rest:
+            for other in index.partners(sets[k], lambda other: root(other) == root(k)):
+                join(k, other)
+    return links
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -209,7 +222,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         for _, group in rows.groupby(["leader", "part"], sort=False):
             group = group.sort_values(["first", "set_id"], ascending=[False, True])
             arrays = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
-            links += group_links(group["set_id"].to_numpy(), arrays, group["asked"].to_numpy() if group["asked"].any() else None)
+            names = group["set_id"].to_list()
+            asked = group["asked"].to_numpy() if group["asked"].any() else None
+            links += [(names[a], names[b]) for a, b in group_links(arrays, group["component"].to_list(), asked)]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     def searched(rows: DataFrame) -> DataFrame:
@@ -217,11 +232,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return rows.groupBy("bucket").applyInPandas(search, "a long, b long")
 
     everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    columns = ["set_id", "leader", "part", "first", "asked"]
+    columns = ["set_id", "leader", "part", "component", "first", "asked"]
     first = F.col("set_id") == F.col("leader")
     leading = members.where(first).withColumn("part", everywhere)
     links = keep(searched(members.where(~first).union(leading.select(members.columns))
-                          .withColumns({"first": first, "asked": F.lit(False)}).select(columns)), "links")
+                          .withColumns({"component": F.col("set_id"), "first": first, "asked": F.lit(False)}).select(columns)), "links")
     component = connected(links)
 
     # Large groups are searched in parts: what is not connected with the leader there has yet to meet the other parts.
@@ -236,7 +251,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             visited = apart.select("leader", "part").distinct()
             hosts = large.where(~first).join(visited, ["leader", "part"], "left_semi")
             again = (hosts.select("set_id", "leader", "part").withColumn("asked", F.lit(False))
-                     .union(apart.withColumn("asked", F.lit(True))).withColumn("first", F.lit(False)))
+                     .union(apart.withColumn("asked", F.lit(True))).withColumn("first", F.lit(False))
+                     .join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
             component = connected(links.union(keep(searched(again.select(columns)), "links")))
 
     lowest = (sets.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
