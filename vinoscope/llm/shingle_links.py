@@ -260,3 +260,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = lowest.join(ids, "component").select("set_id", "component_id")
     worded = digests.where("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
     return worded.union(digests.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with a single document of every group of near copies, the one with the smallest doc_id.
+
+    All columns are kept. Of rows that share a doc_id, one stays for each
+    different text; documents without words all stay.
+    """
+    groups = write_table(similar_documents(docs), new_output_dir(docs.sparkSession, "near-copies"))
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    ids = write_table(ids.where("first_id <> doc_id or n > 1"), new_output_dir(docs.sparkSession, "copied-ids"))
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    single = docs.join(ids, "doc_id", "left_anti")
+    repeated = docs.join(ids.where("first_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).unionByName(repeated.select(docs.columns))
