@@ -27,7 +27,7 @@ from ..session import new_output_dir, write_table
 SEQUENCE_TOKENS = 2048
 CLASSES = 256  # length classes of the histogram: 8 tokens wide for sequences of 2,048
 END_ID = 1
-STORED_WORDS = 1_000_000
+STORED_WORDS = 800_000
 RANKED_ROWS = 200_000  # pieces that one task ranks
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 

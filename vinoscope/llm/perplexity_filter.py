@@ -27,7 +27,7 @@ SHARD_ENTRIES = 4_000_000  # trigrams that a task holds at once
 BROADCAST_IDS = 5_000_000  # trusted ids are sent to all tasks up to here, beyond it the join shuffles
 QUANTILE = 0.995  # of trusted documents that a language's threshold lets pass
 MARGIN = 1.1  # times that quantile
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 
 
 def text_grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
