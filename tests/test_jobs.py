@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from vinoscope.plans import features as FP
 from vinoscope.plans import ingest as IP
 from vinoscope.plans import listings as LP
 from vinoscope.plans import pricing as PP
-from vinoscope.schemas import LISTING_COLUMNS, LISTING_SCHEMA
+from vinoscope.schemas import LABEL, LISTING_COLUMNS, LISTING_SCHEMA
 from vinoscope.streaming import jobs as SJ
 
 
@@ -119,12 +120,38 @@ def test_forest_laws(spark, small):
     assert lo <= plo and phi <= hi
 
 
-def test_linear_coefficients_fit_the_training_rows(spark, small):
-    coefs = PP.linear_coefficients(spark, small)
-    table = FP.build_feature_table(spark, small)
-    assert coefs.count() == table.vocab.width + 1
-    rating = coefs.where(F.col("block") == "wine_rating").first().coefficient
-    assert rating > 0
+def test_linear_coefficients_are_the_least_squares_solution(spark, data_root):
+    root = str(data_root / "sf0.01")
+    coefs = [r.coefficient for r in PP.linear_coefficients(spark, root).orderBy("idx").collect()]
+    data = PP._prepared(spark, root)
+    assert len(coefs) == data.vocab.width + 1
+    rows = data.train.select("feature_indices", "feature_values", LABEL).collect()
+    design = np.zeros((len(rows), len(coefs)))
+    design[:, 0] = 1
+    for k, r in enumerate(rows):
+        design[k, [i + 1 for i in r.feature_indices]] = r.feature_values
+    price = np.array([float(r[LABEL]) for r in rows])
+    left = price - design @ np.array(coefs)
+    assert np.abs(design.T @ left).max() < 1e-6 * np.abs(design).max() * len(rows)  # residuals sum to zero in every slot
+    scale = np.abs(design).max(axis=0)
+    scale[scale == 0] = 1
+    exact = np.linalg.lstsq(design / scale, price, rcond=None)[0]
+    assert np.abs(design / scale @ exact - design @ np.array(coefs)).max() < 1e-5
+
+
+def test_comparison_laws(spark, small):
+    rows = {(r.setup, r.model): r for r in PP.shared_split_comparison(spark, small).collect()}
+    assert len(rows) == 6 and len({(r.n_train, r.n_test) for r in rows.values()}) == 1
+    own = PP.linear_price_quality(spark, small).first()
+    for setup in ("unscaled", "min_max", "robust_numeric"):  # rescaling numeric slots does not change a linear fit
+        assert rows[setup, "linear"].rmse == pytest.approx(own.rmse, rel=1e-6)
+
+
+def test_price_caps_and_train_only_encoding(spark, small):
+    high, low = PP.price_cap_comparison(spark, small).orderBy(F.desc("price_cap")).collect()
+    assert high.n_rows >= low.n_rows and high.n_train + high.n_test == high.n_rows and high.rmse > low.rmse
+    row = PP.train_only_encoding(spark, small).first()
+    assert (row.n_train, row.n_test) == (high.n_train, high.n_test) and 0 < row.n_test_skipped < row.n_test
 
 
 def test_request_pricing_is_the_scorable_set(spark, small):

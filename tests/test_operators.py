@@ -14,6 +14,7 @@ from vinoscope.operators import cleaning as C
 from vinoscope.operators import features as FE
 from vinoscope.operators import models as M
 from vinoscope.operators import profiling as P
+from vinoscope.operators.least_squares import fit_least_squares
 from vinoscope.sources import csv_lines
 
 NAN = float("nan")
@@ -176,13 +177,31 @@ def test_linear_fit_matches_numpy_least_squares(spark):
                                "id long, k string, x double, y double")
     spec = FE.FeatureSpec(categorical=("k",), numeric=("x",), label="y", key=("id",))
     vocab = FE.fit_vocabulary(df, spec)
-    vec = vocab.vector_encoder(spark).transform(df)
-    model = M.linear_regression("y").fit(vec)
-    design = np.array([r.features.toArray() for r in vec.orderBy("id").collect()])
-    target = np.array([r.y for r in vec.orderBy("id").collect()])
-    coef, *_ = np.linalg.lstsq(np.column_stack([np.ones(n), design]), target, rcond=None)
-    assert model.intercept == pytest.approx(coef[0], abs=1e-6)
-    assert np.allclose(model.coefficients.toArray(), coef[1:], atol=1e-6)
+    rows = FE.encode_arrays(df, vocab)
+    for block in ((0, 3), (0, 0)):  # the category's slots absorbed, or solved like any other
+        model = fit_least_squares(rows, "y", vocab.width, block)
+        scored = model.transform(rows).withColumn("dense", FE.dense_array()).orderBy("id").collect()
+        design = np.column_stack([np.ones(n), [r.dense for r in scored]])
+        target = np.array([r.y for r in scored])
+        coef, *_ = np.linalg.lstsq(design, target, rcond=None)
+        assert np.allclose([r.prediction for r in scored], design @ coef, atol=1e-8)
+        named = [r.coefficient for r in model.coefficient_table(vocab.catalog(spark)).orderBy("idx").collect()]
+        assert np.allclose(named, coef, atol=1e-8)
+
+
+def test_linear_fit_of_collinear_and_empty_rows(spark):
+    schema = "y double, feature_indices array<int>, feature_values array<double>"
+    rows = [(float(k), [k % 2, 2, 3], [1.0, float(k + 1), 2.0 * (k + 1)]) for k in range(10)]  # slot 3 doubles slot 2
+    model = fit_least_squares(spark.createDataFrame(rows, schema), "y", 4, (0, 2))
+    assert all(abs(r.prediction - r.y) < 1e-9 for r in model.transform(spark.createDataFrame(rows, schema)).collect())
+    empty = fit_least_squares(spark.createDataFrame([], schema), "y", 4, (0, 2))
+    assert empty.n_rows == 0 and empty.transform(spark.createDataFrame(rows, schema)).count() == 10
+
+
+def test_vector_encoder_with_a_single_category(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "k string, x double")
+    vocab = FE.fit_vocabulary(df, FE.FeatureSpec(categorical=("k",), numeric=("x",), label="x", key=("x",)))
+    assert sorted(r.features.toArray().tolist() for r in vocab.vector_encoder(spark).transform(df).collect()) == [[1.0], [2.0]]
 
 
 def test_csv_tokenizer_rules(spark):
@@ -266,3 +285,26 @@ def test_previous_rows_with_a_hot_key_across_many_partitions(spark):
     for k, t, v in sorted(rows):
         assert got[(k, t)] == (last.get(k, (None, None))), (k, t)
         last[k] = (t, v)
+
+
+def test_csv_lines_with_many_commas_quoted_blanks_and_carriage_returns(spark):
+    good = "A B,A,2019,B,R,V,4.1,3,4.0,10,9.5,9.5,0.1,0.2"
+    lines = [("f", 1, "," * 20_000), ("f", 2, good.replace(",10,", ',"",').replace(",R,", ',"",')), ("f", 3, good + "\r\r"), ("f", 4, good + "\r")]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    classified = csv_lines.classify(df)
+    rejected = {r.line_no: r.reason for r in csv_lines.rejected_rows(classified).collect()}
+    assert rejected == {1: "field_count", 3: "bad_number"}
+    typed = {r.line_no: r for r in csv_lines.typed_rows(classified).collect()}
+    assert set(typed) == {2, 4} and typed[2].region is None and typed[2].wine_rating_count is None
+
+
+def test_box_stats_keep_columns_without_values(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (9.0, float("nan"))], "a double, b double")
+    for stats in (P.box_stats(df, ["a", "b"]), P.approx_box_stats(df, ["a", "b"])):
+        rows = {r.column_name: r for r in stats.collect()}
+        assert rows["a"].n == 3 and rows["b"].n == 0 and rows["b"].q1 is None and rows["b"].n_outliers == 0
+
+
+def test_years_must_be_exactly_four_digits(spark):
+    df = spark.createDataFrame([("2019",), ("2019\n",), ("N.V.",)], "wine_year string")
+    assert sorted(r.wine_year for r in P.non_numeric_years(df).collect()) == ["2019\n", "N.V."]

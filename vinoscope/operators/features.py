@@ -116,15 +116,17 @@ class Vocabulary:
         columns (for instance with rescaled versions) in the same slots.
         """
         indexer = self.indexer("skip")
-        cats = list(self.spec.categorical)
-        empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cats))
+        cats = [c for c in self.spec.categorical if len(self.labels[c]) > 1]  # one category has no slot
         ohe_cols = [f"{c}__onehot" for c in cats]
-        encoder = OneHotEncoder(inputCols=[self.index_column(c) for c in cats],
-                                outputCols=ohe_cols, dropLast=True).fit(indexer.transform(empty))
+        encoders = []
+        if cats:
+            empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in self.spec.categorical))
+            encoders = [OneHotEncoder(inputCols=[self.index_column(c) for c in cats],
+                                      outputCols=ohe_cols, dropLast=True).fit(indexer.transform(empty))]
         numeric = list(numeric_inputs) if numeric_inputs is not None else list(self.spec.numeric)
         assembler = VectorAssembler(inputCols=[*ohe_cols, *numeric], outputCol=output_col,
                                     handleInvalid="skip")
-        return PipelineModel(stages=[indexer, encoder, assembler])
+        return PipelineModel(stages=[indexer, *encoders, assembler])
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """``(idx, block, category, n_rows)``: the meaning of every slot."""

@@ -1,7 +1,6 @@
-"""Train/test splits, the two price regressors, their metrics and importances.
+"""Train/test splits, the price forest, metrics and importances.
 
-Least squares is Spark ML's distributed learner (normal equations up to
-4,096 slots, L-BFGS above). The random forest (Breiman 2001) is grown on
+Least squares has a module of its own (``least_squares``). The random forest (Breiman 2001) is grown on
 sparse slot arrays with DataFrame aggregations (see ``forest``). Everything that reaches the driver is model-sized:
 coefficients, importances, tree shapes and one row of metrics.
 """
@@ -11,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +37,6 @@ def with_split(df: DataFrame, key: Sequence[str], seed: int = SPLIT_SEED,
     return df.withColumn(name, test_flag(key, seed, train_fraction))
 
 
-def linear_regression(label: str, features: str = "features") -> LinearRegression:
-    """Least squares with an intercept and no penalty (Spark's defaults otherwise)."""
-    return LinearRegression(featuresCol=features, labelCol=label, predictionCol="prediction",
-                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                            standardization=True, solver="auto")
-
-
 def random_forest(label: str, key: Sequence[str], trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
                   seed: int = FOREST_SEED) -> SparseRandomForest:
     """Regression forest on sparse slot arrays with squared-error (variance) splits."""
@@ -75,17 +66,6 @@ def collect_metrics(scored: DataFrame, label: str, prediction: str = "prediction
     return row.asDict() if row is not None else {"n": 0, "r2": None, "mae": None, "rmse": None}
 
 
-def coefficient_table(spark: SparkSession, model: LinearRegressionModel, catalog: DataFrame) -> DataFrame:
-    """``(idx, block, category, coefficient)``; the intercept is idx -1."""
-    coefs = [(-1, float(model.intercept))] + [(i, float(c)) for i, c in enumerate(model.coefficients)]
-    table = spark.createDataFrame(coefs, "idx int, coefficient double")
-    named = catalog.select("idx", "block", "category")
-    return (table.join(named, "idx", "left")
-            .select("idx", F.when(F.col("idx") == -1, F.lit("intercept")).otherwise(F.col("block")).alias("block"),
-                    "category", "coefficient")
-            .orderBy("idx"))
-
-
 def importance_table(spark: SparkSession, importances: Sequence[float], catalog: DataFrame) -> DataFrame:
     """Every slot with its share of the forest's variance reduction and its rank.
 

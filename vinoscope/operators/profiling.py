@@ -221,7 +221,8 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Box-plot numbers with exact interpolated quartiles (Tukey fences at 1.5 IQR).
 
     Whiskers are the most extreme values inside the fences; outliers are the
-    values outside them. The fences (one row per column) are broadcast.
+    values outside them. A column without values has ``n`` 0 and null numbers.
+    The fences (one row per column) are broadcast.
     """
     spark = df.sparkSession
     long = _long_numeric(df, columns).where(is_valid_number(F.col("value")))
@@ -242,8 +243,8 @@ def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
              .agg(F.min(F.when(value >= F.col("lower_fence"), value)).alias("lower_whisker"),
                   F.max(F.when(value <= F.col("upper_fence"), value)).alias("upper_whisker"),
                   F.count_if((value < F.col("lower_fence")) | (value > F.col("upper_fence"))).alias("n_outliers")))
-    return (_column_order(df, columns).join(stats, "column_name").join(tails, "column_name")
-            .orderBy("position")
+    return (_column_order(df, columns).join(stats, "column_name", "left").join(tails, "column_name", "left")
+            .orderBy("position").na.fill(0, ["n", "n_outliers"])
             .select("column_name", "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
                     "lower_whisker", "upper_whisker", "n_outliers"))
 
@@ -263,8 +264,8 @@ def approx_box_stats(df: DataFrame, columns: Sequence[str],
                 .groupBy("column_name")
                 .agg(F.count_if((F.col("value") < F.col("lower_fence"))
                                 | (F.col("value") > F.col("upper_fence"))).alias("n_outliers")))
-    return (_column_order(df, columns).join(stats, "column_name").join(outliers, "column_name")
-            .orderBy("position")
+    return (_column_order(df, columns).join(stats, "column_name", "left").join(outliers, "column_name", "left")
+            .orderBy("position").na.fill(0, ["n", "n_outliers"])
             .select("column_name", "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
                     "n_outliers"))
 
@@ -417,7 +418,7 @@ def redundancy_checks(df: DataFrame) -> DataFrame:
 def non_numeric_years(df: DataFrame, column: str = "wine_year") -> DataFrame:
     """Values (null included) that are not exactly four ASCII digits, with their share."""
     total = max(df.count(), 1)
-    odd = F.col(column).isNull() | ~F.col(column).rlike("^[0-9]{4}$")
+    odd = F.col(column).isNull() | ~F.col(column).rlike("\\A[0-9]{4}\\z")
     return (df.where(odd).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
             .select(column, "n_rows", (F.col("n_rows") / F.lit(float(total))).alias("share")))
 

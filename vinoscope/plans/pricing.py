@@ -1,7 +1,7 @@
 """Price-model jobs: fit, evaluate, explain and compare the two regressors.
 
 Every job cleans the listings, fits the category vocabulary on the cleaned
-rows, encodes them into sparse feature vectors and splits them by a seeded
+rows, encodes them into sparse slot arrays and splits them by a seeded
 hash of the row key. The encoded rows are persisted for the duration of a
 job, so the several fits and scorings of a comparison read them once, and
 released when the job ends. Jobs that keep results write them under the
@@ -16,8 +16,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from vinoscope.operators import features as FE
 from vinoscope.operators import models as M
 from vinoscope.operators.cleaning import clean_listings_complete_first
 from vinoscope.operators.forest import SparseForestModel
+from vinoscope.operators.least_squares import LeastSquaresModel, fit_least_squares
 from vinoscope.plans.listings import cleaned_listings_frame, listings
 from vinoscope.schemas import LABEL, PRICE_CAP, ROW_KEY, SPLIT_SEED, SUBSET_SIZE
 from vinoscope.session import new_output_dir, read_table, write_table
@@ -36,8 +35,8 @@ SECOND_SPLIT_SEED = 43
 BAND_WIDTH = 50.0
 # A forest estimate missing by more than this many euros is a large error.
 LARGE_ERROR = 100.0
-# Below this width a vector may be densified; above it dense rows cost too much memory.
-DENSE_WIDTH_LIMIT = 4096
+# The category with by far the most values; least squares solves its slots apart.
+LARGE_CATEGORY = "winery"
 
 
 @dataclass
@@ -45,7 +44,7 @@ class ModelData:
     """Encoded, split rows of one job and the vocabulary behind them."""
 
     vocab: FE.Vocabulary
-    frame: DataFrame    # key, categories, numerics, vector and slot arrays, wine_price (rounded), is_test
+    frame: DataFrame    # key, categories, numerics, slot arrays, wine_price (rounded), is_test
     spark: SparkSession
 
     @property
@@ -59,6 +58,12 @@ class ModelData:
     def catalog(self) -> DataFrame:
         return self.vocab.catalog(self.spark)
 
+    def fit_linear(self, train: DataFrame) -> LeastSquaresModel:
+        """Least squares of price on all slots of ``train``, a part of the frame or a rescaled one."""
+        first = self.vocab.offsets[LARGE_CATEGORY]
+        block = first, first + max(len(self.vocab.labels[LARGE_CATEGORY]) - 1, 0)
+        return fit_least_squares(train, LABEL, self.vocab.width, block)
+
     def split_counts(self) -> tuple[int, int]:
         row = self.frame.agg(F.count_if(~F.col("is_test")).alias("train"),
                              F.count_if(F.col("is_test")).alias("test")).first()
@@ -68,11 +73,10 @@ class ModelData:
 def encode_for_models(spark: SparkSession, cleaned: DataFrame, seed: int = SPLIT_SEED,
                       spec: FE.FeatureSpec = FE.DEFAULT_SPEC,
                       vocab: FE.Vocabulary | None = None) -> ModelData:
-    """Fit the vocabulary (unless given), encode vectors, round the label, add the split."""
+    """Fit the vocabulary (unless given), encode slot arrays, round the label, add the split."""
     vocab = vocab or FE.fit_vocabulary(cleaned, spec)
-    encoded = FE.add_slot_arrays(vocab.vector_encoder(spark).transform(cleaned), vocab)
-    frame = (encoded
-             .select(*spec.key, *spec.categorical, *spec.numeric, "features", "width",
+    frame = (FE.encode_arrays(cleaned, vocab)
+             .select(*spec.key, *spec.categorical, *spec.numeric, "width",
                      "feature_indices", "feature_values", round_cents(F.col(spec.label)).alias(spec.label))
              .withColumn("is_test", M.test_flag(spec.key, seed)))
     return ModelData(vocab, frame, spark)
@@ -116,8 +120,8 @@ def _write_json(spark: SparkSession, path: str, record: dict) -> None:
 
 # -- linear model ------------------------------------------------------------
 
-def _fit_and_score_linear(data: ModelData) -> tuple[M.LinearRegressionModel, dict]:
-    model = M.linear_regression(LABEL).fit(data.train)
+def _fit_and_score_linear(data: ModelData) -> tuple[LeastSquaresModel, dict]:
+    model = data.fit_linear(data.train)
     metrics = M.collect_metrics(model.transform(data.test), LABEL)
     return model, metrics
 
@@ -132,7 +136,7 @@ def linear_price_quality(spark: SparkSession, root: str, price_cap: float = PRIC
     with persisted(_prepared(spark, root, price_cap)) as data:
         model, m = _fit_and_score_linear(data)
         # The fit counts the training rows and the metrics count the test rows.
-        n_train, n_test = int(model.summary.numInstances), int(m["n"])
+        n_train, n_test = model.n_rows, int(m["n"])
         out = new_output_dir(spark, "price_training")
         data.frame.select(*ROW_KEY, F.when(F.col("is_test"), "test").otherwise("train").alias("side")) \
             .write.mode("errorifexists").parquet(f"{out}/split")
@@ -159,13 +163,7 @@ def linear_test_predictions(spark: SparkSession, root: str) -> DataFrame:
 def linear_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """The fitted linear price model: intercept and one named coefficient per slot."""
     with persisted(_prepared(spark, root)) as data:
-        model = M.linear_regression(LABEL).fit(data.train)
-        return _materialize(M.coefficient_table(spark, model, data.catalog()))
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Bring a model-sized table to the driver and back, detached from cached inputs."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+        return data.fit_linear(data.train).coefficient_table(data.catalog()).orderBy("idx")
 
 
 def winery_price_effects(spark: SparkSession, root: str) -> DataFrame:
@@ -176,14 +174,12 @@ def winery_price_effects(spark: SparkSession, root: str) -> DataFrame:
     year and ratings. Thin wineries get noisy effects, which ``n_rows`` shows.
     """
     with persisted(_prepared(spark, root)) as data:
-        model = M.linear_regression(LABEL).fit(data.train)
-        coefs = M.coefficient_table(spark, model, data.catalog())
+        coefs = data.fit_linear(data.train).coefficient_table(data.catalog())
         rows = data.catalog().select("idx", "n_rows")
-        named = (coefs.where(F.col("block") == "winery").join(rows, "idx")
-                 .select("idx", F.col("category").alias("winery"), "n_rows",
-                         F.col("coefficient").alias("price_effect"))
-                 .orderBy(F.desc("price_effect"), "idx"))
-        return _materialize(named)
+        return (coefs.where(F.col("block") == "winery").join(rows, "idx")
+                .select("idx", F.col("category").alias("winery"), "n_rows",
+                        F.col("coefficient").alias("price_effect"))
+                .orderBy(F.desc("price_effect"), "idx"))
 
 
 def rating_price_line(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +204,7 @@ def price_cap_comparison(spark: SparkSession, root: str, caps: tuple[int, ...] =
     for cap in caps:
         with persisted(_prepared(spark, root, price_cap=cap)) as data:
             model, m = _fit_and_score_linear(data)
-            n_train, n_test = int(model.summary.numInstances), int(m["n"])
+            n_train, n_test = model.n_rows, int(m["n"])
             rows.append((int(cap), n_train + n_test, n_train, n_test, m["r2"], m["mae"], m["rmse"]))
     return _metrics_frame(spark, rows, "price_cap int, n_rows bigint, n_train bigint, n_test bigint, "
                                        "r2 double, mae double, rmse double")
@@ -266,7 +262,7 @@ def forest_importances(spark: SparkSession, root: str) -> DataFrame:
     """Every slot ranked by its share of the forest's variance reduction, with names."""
     with persisted(_prepared(spark, root)) as data:
         model = _fit_forest(data.train, data.vocab.width)
-        return _materialize(M.importance_table(spark, model.importances, data.catalog()))
+        return M.importance_table(spark, model.importances, data.catalog())
 
 
 def top_forest_importances(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -323,58 +319,20 @@ def large_error_listings(spark: SparkSession, root: str) -> DataFrame:
         return write_table(scored, new_output_dir(spark, "large_errors"))
 
 
-# -- scaled feature vectors and model comparisons -----------------------------
+# -- scaled features and model comparisons ------------------------------------
 
-def with_robust_features(data: ModelData, numeric_only: bool, output: str) -> DataFrame:
+def with_robust_features(data: ModelData, numeric_only: bool) -> DataFrame:
     """Divide slots by their interquartile range, not centred (0 where it is 0).
 
-    Adds the scaled vector ``output`` for least squares and replaces the slot
-    arrays for the forest, both with the same factors. With ``numeric_only``
-    the indicator slots keep their values. Scaling is an elementwise product,
-    so sparse rows stay sparse.
+    With ``numeric_only`` the indicator slots keep their values.
     """
-    width = data.vocab.width
     numeric = [data.vocab.offsets[c] for c in data.vocab.spec.numeric]
-    factors = FE.iqr_factors(data.frame, width, numeric if numeric_only else None)
-    frame, source = data.frame, "features"
-    if not numeric_only and width <= DENSE_WIDTH_LIMIT:
-        # Narrow vectors are scaled densely; wide ones stay sparse (same values).
-        frame = frame.withColumn("features_dense", FE.densify_vectors("features"))
-        source = "features_dense"
-    scaled = ElementwiseProduct(scalingVec=DenseVector(factors), inputCol=source, outputCol=output)
-    return FE.scale_slots(scaled.transform(frame), factors)
-
-
-def with_min_max_features(data: ModelData, output: str) -> DataFrame:
-    """Rescale every slot by its minimum and maximum over all rows.
-
-    Indicator slots range over exactly 0 and 1 on the rows the vocabulary was
-    fitted on, so in the vector they pass unchanged and only the numeric
-    slots are rescaled (SQL expressions, then the vector is assembled again).
-    The slot arrays are rescaled in full for the forest.
-    """
-    spec = data.vocab.spec
-    bounds = data.frame.agg(*[F.min(c).alias(f"lo_{c}") for c in spec.numeric],
-                            *[F.max(c).alias(f"hi_{c}") for c in spec.numeric]).first()
-    frame = data.frame
-    scaled_names = []
-    for c in spec.numeric:
-        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
-        name = f"{c}__scaled"
-        scaled_names.append(name)
-        if lo is None or hi == lo:
-            frame = frame.withColumn(name, F.lit(0.5))
-        else:
-            frame = frame.withColumn(name, (F.col(c) - F.lit(float(lo))) / F.lit(float(hi - lo)))
-    encoder = data.vocab.vector_encoder(data.spark, output_col=output, numeric_inputs=scaled_names)
-    vectors = encoder.transform(frame.drop(*[f"{c}__index" for c in spec.categorical]))
-    return FE.min_max_scale(vectors, data.vocab.width)
-
-
-def _linear_row(setup: str, frame: DataFrame, features: str, is_test: str = "is_test") -> tuple:
-    train = frame.where(~F.col(is_test))
-    model = M.linear_regression(LABEL, features).fit(train)
-    m = M.collect_metrics(model.transform(frame.where(F.col(is_test))), LABEL)
+    return FE.robust_scale(data.frame, data.vocab.width, numeric if numeric_only else None)
+
+
+def _linear_row(setup: str, data: ModelData, frame: DataFrame) -> tuple:
+    model = data.fit_linear(frame.where(~F.col("is_test")))
+    m = M.collect_metrics(model.transform(frame.where(F.col("is_test"))), LABEL)
     return setup, "linear", m["r2"], m["mae"], m["rmse"]
 
 
@@ -392,21 +350,24 @@ def _with_counts(rows: list[tuple], counts: dict[str, tuple[int, int]]) -> list[
     return [(s, m, *counts[s], r2, mae, rmse) for s, m, r2, mae, rmse in rows]
 
 
-def _setup_rows(data: ModelData, setups: list[tuple[str, str, DataFrame]]) -> list[tuple]:
-    """A linear and a forest fit for every ``(setup, vector column, frame)``."""
+def _setup_rows(data: ModelData, setups: list[tuple[str, DataFrame]]) -> list[tuple]:
+    """A linear and a forest fit for every ``(setup, frame)``; rescaled frames are cached meanwhile."""
     rows = []
-    for setup, col, frame in setups:
-        frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    for setup, frame in setups:
+        own = frame is not data.frame
+        if own:
+            frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows.append(_linear_row(setup, frame, col))
+            rows.append(_linear_row(setup, data, frame))
             rows.append(_forest_row(setup, frame, data.vocab.width))
         finally:
-            frame.unpersist()
+            if own:
+                frame.unpersist()
     return rows
 
 
 def scaling_model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Linear and forest models on unscaled, min-max and robust-scaled vectors, plus a top-20 refit.
+    """Linear and forest models on unscaled, min-max and robust-scaled features, plus a top-20 refit.
 
     Rows are cleaned complete-first (incomplete rows go before the column
     drop), encoded on all cleaned rows and split once; scalers are fitted on
@@ -415,12 +376,13 @@ def scaling_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean_listings_complete_first(listings(spark, root))
     with persisted(encode_for_models(spark, cleaned)) as data:
         n_train, n_test = data.split_counts()
-        rows = _setup_rows(data, [
-            ("unscaled", "features", data.frame),
-            ("min_max", "features_min_max", with_min_max_features(data, "features_min_max")),
-            ("robust", "features_robust", with_robust_features(data, False, "features_robust")),
-        ])
         full = _fit_forest(data.train, data.vocab.width)
+        rmse = M.collect_metrics(full.transform(data.test), LABEL)["rmse"]
+        rows = [_linear_row("unscaled", data, data.frame), ("unscaled", "forest", None, None, rmse)]
+        rows += _setup_rows(data, [
+            ("min_max", FE.min_max_scale(data.frame, data.vocab.width)),
+            ("robust", with_robust_features(data, False)),
+        ])
         sub = _subset_refit(data.frame, full)
         rows.append(("subset_20", "forest", None, None, sub["rmse_subset"]))
     counts = {s: (n_train, n_test) for s in ("unscaled", "min_max", "robust", "subset_20")}
@@ -428,26 +390,26 @@ def scaling_model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_split_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Linear and forest on unscaled, min-max and numeric-only robust vectors, one shared split."""
+    """Linear and forest on unscaled, min-max and numeric-only robust features, one shared split."""
     with persisted(_prepared(spark, root)) as data:
         n_train, n_test = data.split_counts()
         rows = _setup_rows(data, [
-            ("unscaled", "features", data.frame),
-            ("min_max", "features_min_max", with_min_max_features(data, "features_min_max")),
-            ("robust_numeric", "features_robust", with_robust_features(data, True, "features_robust")),
+            ("unscaled", data.frame),
+            ("min_max", FE.min_max_scale(data.frame, data.vocab.width)),
+            ("robust_numeric", with_robust_features(data, True)),
         ])
     counts = {s: (n_train, n_test) for s in ("unscaled", "min_max", "robust_numeric")}
     return _metrics_frame(spark, _with_counts(rows, counts), COMPARISON_SCHEMA)
 
 
 def price_study(spark: SparkSession, root: str) -> DataFrame:
-    """Linear and forest on unscaled (split A) and min-max scaled (split B) vectors.
+    """Linear and forest on unscaled (split A) and min-max scaled (split B) features.
 
     Each row carries the mean rounded price over all rows, the yardstick for
     the RMSE values. The forests' importance rankings are written alongside.
     """
     with persisted(_prepared(spark, root, seed=SPLIT_SEED)) as data:
-        scaled = (with_min_max_features(data, "features_min_max")
+        scaled = (FE.min_max_scale(data.frame, data.vocab.width)
                   .withColumn("is_test", M.test_flag(ROW_KEY, SECOND_SPLIT_SEED))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
@@ -456,8 +418,8 @@ def price_study(spark: SparkSession, root: str) -> DataFrame:
             b = scaled.agg(F.count_if(~F.col("is_test")).alias("train"),
                            F.count_if(F.col("is_test")).alias("test")).first()
             out = new_output_dir(spark, "price_study")
-            rows = [_linear_row("unscaled", data.frame, "features") + ("a",),
-                    _linear_row("min_max", scaled, "features_min_max") + ("b",)]
+            rows = [_linear_row("unscaled", data, data.frame) + ("a",),
+                    _linear_row("min_max", data, scaled) + ("b",)]
             for setup, frame, split in (("unscaled", data.frame, "a"), ("min_max", scaled, "b")):
                 model = _fit_forest(frame.where(~F.col("is_test")), data.vocab.width)
                 m = M.collect_metrics(model.transform(frame.where(F.col("is_test"))), LABEL)
@@ -478,8 +440,7 @@ class PriceModel:
     """A fitted price model with the vocabulary and encoder it needs to score."""
 
     vocab: FE.Vocabulary
-    model: M.LinearRegressionModel
-    n_training_rows: int
+    model: LeastSquaresModel
 
     def unscorable_reason(self) -> F.Column:
         """The first column that keeps a request from being priced, or null."""
@@ -501,15 +462,13 @@ class PriceModel:
     def score(self, requests: DataFrame, key: str = "request_id") -> DataFrame:
         """``(key, prediction)`` in euros rounded to cents for the priceable requests."""
         ok = self.classify(requests).where(F.col("failing_column").isNull()).drop("failing_column")
-        vectors = self.vocab.vector_encoder(requests.sparkSession).transform(ok)
-        return self.model.transform(vectors).select(key, round_cents(F.col("prediction")).alias("prediction"))
+        return self.model.transform(FE.encode_arrays(ok, self.vocab)).select(key, round_cents(F.col("prediction")).alias("prediction"))
 
 
 def fit_price_model(spark: SparkSession, root: str) -> PriceModel:
     """Least squares on every cleaned, encoded listing row."""
     with persisted(_prepared(spark, root)) as data:
-        model = M.linear_regression(LABEL).fit(data.frame)
-    return PriceModel(data.vocab, model, int(model.summary.numInstances))
+        return PriceModel(data.vocab, data.fit_linear(data.frame))
 
 
 def price_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -522,10 +481,10 @@ def price_requests(spark: SparkSession, root: str) -> DataFrame:
     priced = fit_price_model(spark, root)
     requests = read_table(spark, root, "unpriced_wines")
     out = new_output_dir(spark, "unpriced_pricing")
-    priced.model.write().save(f"{out}/model")
+    write_table(priced.model.coefficient_table(priced.vocab.catalog(spark)), f"{out}/coefficients")
     _write_json(spark, f"{out}/run", {
         "model": "linear_regression", "training_rows": "all cleaned wine_listings rows",
-        "n_training_rows": priced.n_training_rows, "source": root, "width": priced.vocab.width})
+        "n_training_rows": priced.model.n_rows, "source": root, "width": priced.vocab.width})
     classified = priced.classify(requests)
     write_table(classified.where(F.col("failing_column").isNotNull()).select("request_id", "failing_column"),
                 f"{out}/unscorable")

@@ -30,13 +30,13 @@ _QUOTED = '"(?:[^"]|"")*+"[^,]*'
 _UNQUOTED = '[^",][^,]*'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED}|)"
 # Every quote that opens a field closes before the line ends.
-WELL_FORMED = f"\\A{_FIELD}(?:,{_FIELD})*\\z"
+WELL_FORMED = f"\\A{_FIELD}(?:,{_FIELD})*+\\z"
 # One match per field once the line is prefixed with a comma.
 FIELD_TOKEN = f',({_QUOTED}|[^,]*)'
 _QUOTED_PARTS = '\\A"((?:[^"]|"")*+)"(.*)\\z'
 
-INT_PATTERN = "^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = "\\A[+-]?[0-9]+\\z"
+DECIMAL_PATTERN = "\\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def strip_line(line: Column) -> Column:
@@ -53,9 +53,8 @@ def field_value(token: Column) -> Column:
     """A token's value: quotes removed and doubled quotes undone; empty is null."""
     quoted = F.concat(F.regexp_replace(F.regexp_extract(token, _QUOTED_PARTS, 1), '""', '"'),
                       F.regexp_extract(token, _QUOTED_PARTS, 2))
-    return (F.when(token.startswith('"'), quoted)
-            .when(token == F.lit(""), F.lit(None).cast("string"))
-            .otherwise(token))
+    value = F.when(token.startswith('"'), quoted).otherwise(token)
+    return F.nullif(value, F.lit(""))
 
 
 def is_int32(value: Column) -> Column:
