@@ -90,12 +90,12 @@ def _category_rows(spark):
 def test_vocabulary_orders_by_count_then_text(spark):
     spec = FE.FeatureSpec(categorical=("c", "y"), numeric=("x",), label="x", key=("c",))
     vocab = FE.fit_vocabulary(_category_rows(spark), spec)
-    assert vocab.labels["c"] == ["c", "a", "b"]
-    assert vocab.labels["y"] == ["10", "9", "7"]
+    order = lambda c: [r.category for r in vocab.index.where(F.col("column_name") == c).orderBy("idx").collect()]
+    assert order("c") == ["c", "a", "b"] and order("y") == ["10", "9", "7"]
     assert vocab.width == 2 + 2 + 1
 
 
-def test_encoded_arrays_match_the_vector_pipeline(spark):
+def test_encoded_arrays_and_their_dense_form(spark):
     spec = FE.FeatureSpec(categorical=("c", "y"), numeric=("x",), label="x", key=("c",))
     rows = _category_rows(spark)
     vocab = FE.fit_vocabulary(rows, spec)
@@ -103,8 +103,8 @@ def test_encoded_arrays_match_the_vector_pipeline(spark):
               for r in FE.encode_arrays(rows, vocab).collect()}
     assert arrays == {("b", "9"): ([3, 4], [1.0, 1.0]), ("a", "10"): ([1, 2, 4], [1.0, 1.0, 2.0]),
                       ("c", "10"): ([0, 2, 4], [1.0, 1.0, 4.0])}
-    vectors = {(r.c, r.y): r.features.toArray().tolist()
-               for r in vocab.vector_encoder(spark).transform(rows).collect()}
+    vectors = {(r.c, r.y): r.dense
+               for r in FE.encode_arrays(rows, vocab).withColumn("dense", FE.dense_array()).collect()}
     for k, (idx, val) in arrays.items():
         dense = [0.0] * vocab.width
         for i, v in zip(idx, val):
@@ -198,10 +198,11 @@ def test_linear_fit_of_collinear_and_empty_rows(spark):
     assert empty.n_rows == 0 and empty.transform(spark.createDataFrame(rows, schema)).count() == 10
 
 
-def test_vector_encoder_with_a_single_category(spark):
+def test_a_single_category_has_no_slot(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "k string, x double")
     vocab = FE.fit_vocabulary(df, FE.FeatureSpec(categorical=("k",), numeric=("x",), label="x", key=("x",)))
-    assert sorted(r.features.toArray().tolist() for r in vocab.vector_encoder(spark).transform(df).collect()) == [[1.0], [2.0]]
+    rows = FE.encode_arrays(df, vocab).select(FE.dense_array().alias("dense")).collect()
+    assert sorted(r.dense for r in rows) == [[1.0], [2.0]]
 
 
 def test_csv_tokenizer_rules(spark):
@@ -251,11 +252,13 @@ def test_densify_vectors_passes_nulls(spark):
     assert got[0].toArray().tolist() == [0.0, 2.0, 0.0] and got[1] is None
 
 
-def test_vocabulary_size_is_bounded(spark):
-    spec = FE.FeatureSpec(categorical=("c", "y"), numeric=("x",), label="x", key=("c",))
-    with pytest.raises(ValueError):
-        FE.fit_vocabulary(_category_rows(spark), spec, max_categories=4)
-    assert FE.fit_vocabulary(_category_rows(spark), spec, max_categories=6).width == 5
+def test_categories_are_numbered_across_ranges(spark):
+    counts = {f"k{k:03}": 1 + k % 4 for k in range(400)}
+    df = spark.createDataFrame([(c,) for c, n in counts.items() for _ in range(n)], "c string")
+    rows = FE.category_index(df, ["c"]).collect()
+    expected = sorted(counts, key=lambda c: (-counts[c], c))
+    assert [r.category for r in sorted(rows, key=lambda r: r.idx)] == expected
+    assert sorted(r.idx for r in rows) == list(range(400)) and [r.category for r in rows if not r.has_slot] == expected[-1:]
 
 
 @pytest.mark.parametrize("accuracy", [50, 10000])

@@ -1,20 +1,13 @@
-"""Feature encoding: category vocabularies, indicator vectors, scaling and slicing.
+"""Feature encoding: category vocabularies, sparse slot arrays, scaling and slicing.
 
 A vocabulary numbers each category column's values by falling row count
-(ties by ascending text in code-point order). It is counted with a
-distributed ``groupBy`` and only the distinct values reach the driver, where
-Spark ML keeps them inside a ``StringIndexerModel``. A block of K categories
-gets K - 1 indicator slots (the least frequent category has none); the
-numeric features follow the blocks.
+(ties by ascending text in code-point order). It is a distributed table; only
+the number of categories per column reaches the driver, so it may grow with
+the data. A block of K categories gets K - 1 indicator slots (the least
+frequent category has none); the numeric features follow the blocks.
 
-Rows are encoded two ways from the same vocabulary, with identical slots:
-
-* :func:`encode_arrays` gives sparse ``(width, feature_indices,
-  feature_values)`` columns built with SQL expressions; this is the stored
-  feature table.
-* :meth:`Vocabulary.vector_encoder` gives the standard Spark ML
-  ``StringIndexer -> OneHotEncoder -> VectorAssembler`` pipeline producing a
-  sparse ``features`` vector for the regressors.
+:func:`encode_arrays` joins rows to the vocabulary and gives each one sparse
+``(width, feature_indices, feature_values)`` columns.
 
 Scaling works on the sparse arrays: per-slot statistics come from exploding
 only the non-zero entries and adding the implicit zeros analytically, so no
@@ -27,13 +20,12 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinoscope.schemas import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES, ROW_KEY
+from vinoscope.session import new_output_dir, write_table
 
 
 @dataclass(frozen=True)
@@ -52,32 +44,40 @@ DEFAULT_SPEC = FeatureSpec()
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, category, idx, n_rows, has_slot)`` for every category value.
 
-    Counting is a map-side-combined ``groupBy``; numbering is a window per
-    column over its distinct values only. Null values are not categories.
+    Null values are not categories. The values are sorted into ranges and
+    numbered within each, starting where the range before it ended, so that a
+    column with very many values is not one task. The ranges are written to the
+    shared folder, because their bounds come from a sample.
     """
     long = df.select(*columns).unpivot([], list(columns), "column_name", "category")
     counts = (long.where(F.col("category").isNotNull())
               .groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("n_rows")))
-    by_column = Window.partitionBy("column_name")
-    ranked = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("category"))
-    return (counts
-            .withColumn("idx", (F.row_number().over(ranked) - 1).cast("int"))
-            .withColumn("k", F.count(F.lit(1)).over(by_column))
-            .select("column_name", "category", "idx", "n_rows",
-                    (F.col("idx") < F.col("k") - 1).alias("has_slot")))
+    ranged = write_table(
+        counts.repartitionByRange("column_name", F.desc("n_rows"), "category").withColumn("_part", F.spark_partition_id()),
+        new_output_dir(df.sparkSession, "category_ranges"))
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ranged.groupBy("column_name", "_part").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+             .withColumn("_k", F.sum("_n").over(Window.partitionBy("column_name"))))
+    ranked = Window.partitionBy("column_name", "_part").orderBy(F.desc("n_rows"), F.asc("category"))
+    return (ranged.withColumn("_rank", F.row_number().over(ranked))
+            .join(F.broadcast(parts), ["column_name", "_part"])  # a row for each range and column
+            .withColumn("idx", (F.col("_before") + F.col("_rank") - 1).cast("int"))
+            .select("column_name", "category", "idx", "n_rows", (F.col("idx") < F.col("_k") - 1).alias("has_slot")))
 
 
 @dataclass
 class Vocabulary:
     """Fitted category numbering for a :class:`FeatureSpec`.
 
-    ``labels[c]`` lists column c's categories in index order and ``counts[c]``
-    their row counts over the fitting rows; ``n_rows`` is the number of rows.
+    ``index`` is the stored :func:`category_index` of the fitting rows,
+    ``sizes[c]`` the number of column c's categories and ``n_rows`` the number
+    of rows.
     """
 
     spec: FeatureSpec
-    labels: dict[str, list[str]]
-    counts: dict[str, list[int]]
+    index: DataFrame
+    sizes: dict[str, int]
     n_rows: int
     offsets: dict[str, int] = field(init=False)
     width: int = field(init=False)
@@ -87,7 +87,7 @@ class Vocabulary:
         self.offsets = {}
         for c in self.spec.categorical:
             self.offsets[c] = offset
-            offset += max(len(self.labels[c]) - 1, 0)
+            offset += max(self.sizes[c] - 1, 0)
         for c in self.spec.numeric:
             self.offsets[c] = offset
             offset += 1
@@ -96,91 +96,59 @@ class Vocabulary:
     def index_column(self, c: str) -> str:
         return f"{c}__index"
 
-    def indexer(self, handle_invalid: str = "skip") -> PipelineModel:
-        """Spark ML indexers holding this vocabulary, one per category column.
+    def numbered(self, df: DataFrame, handle_invalid: str = "skip") -> DataFrame:
+        """``df`` with each category's number in its :meth:`index_column`.
 
         ``skip`` drops rows with a null or unseen category; ``keep`` gives them
-        index K (one past the last category).
-        """
-        return PipelineModel(stages=[
-            StringIndexerModel.from_labels(self.labels[c], inputCol=c, outputCol=self.index_column(c),
-                                           handleInvalid=handle_invalid)
-            for c in self.spec.categorical])
-
-    def vector_encoder(self, spark: SparkSession, output_col: str = "features",
-                       numeric_inputs: Sequence[str] | None = None) -> PipelineModel:
-        """``StringIndexer -> OneHotEncoder(dropLast) -> VectorAssembler(skip)`` as one model.
-
-        The encoder learns its sizes from the indexer's column metadata, so
-        fitting it reads no rows. ``numeric_inputs`` replaces the numeric
-        columns (for instance with rescaled versions) in the same slots.
+        the number K (one past the last category).
         """
-        indexer = self.indexer("skip")
-        cats = [c for c in self.spec.categorical if len(self.labels[c]) > 1]  # one category has no slot
-        ohe_cols = [f"{c}__onehot" for c in cats]
-        encoders = []
-        if cats:
-            empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in self.spec.categorical))
-            encoders = [OneHotEncoder(inputCols=[self.index_column(c) for c in cats],
-                                      outputCols=ohe_cols, dropLast=True).fit(indexer.transform(empty))]
-        numeric = list(numeric_inputs) if numeric_inputs is not None else list(self.spec.numeric)
-        assembler = VectorAssembler(inputCols=[*ohe_cols, *numeric], outputCol=output_col,
-                                    handleInvalid="skip")
-        return PipelineModel(stages=[indexer, *encoders, assembler])
+        for c in self.spec.categorical:
+            known = self.index.where(F.col("column_name") == c).select(
+                F.col("category").alias("_category"), F.col("idx").alias(self.index_column(c)))
+            df = df.join(known, df[c] == known["_category"], "left").drop("_category")
+            if handle_invalid == "skip":
+                df = df.where(F.col(self.index_column(c)).isNotNull())
+            else:
+                df = df.withColumn(self.index_column(c), F.coalesce(self.index_column(c), F.lit(self.sizes[c])))
+        return df
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """``(idx, block, category, n_rows)``: the meaning of every slot."""
-        rows = []
-        for c in self.spec.categorical:
-            for i, (label, n) in enumerate(zip(self.labels[c][:-1], self.counts[c][:-1])):
-                rows.append((self.offsets[c] + i, c, label, n))
-        for c in self.spec.numeric:
-            rows.append((self.offsets[c], c, None, self.n_rows))
-        return spark.createDataFrame(rows, "idx int, block string, category string, n_rows bigint")
+        blocks = [self.index.where((F.col("column_name") == c) & F.col("has_slot"))
+                  .select((F.col("idx") + F.lit(self.offsets[c])).alias("idx"), F.col("column_name").alias("block"), "category", "n_rows")
+                  for c in self.spec.categorical]
+        out = spark.createDataFrame([(self.offsets[c], c, None, self.n_rows) for c in self.spec.numeric],
+                                    "idx int, block string, category string, n_rows bigint")
+        for block in blocks:
+            out = out.unionByName(block)
+        return out
 
     def width_report(self, spark: SparkSession) -> DataFrame:
         """One row per block: categories, slots, first slot and total width."""
-        rows = [(c, len(self.labels[c]), max(len(self.labels[c]) - 1, 0), self.offsets[c], self.width)
+        rows = [(c, self.sizes[c], max(self.sizes[c] - 1, 0), self.offsets[c], self.width)
                 for c in self.spec.categorical]
         rows += [(c, 1, 1, self.offsets[c], self.width) for c in self.spec.numeric]
         return spark.createDataFrame(
             rows, "block string, n_categories bigint, n_slots int, first_idx int, total_width int")
 
 
-# Most categories a vocabulary may hold: it lives on the driver and sets the vector width.
-MAX_VOCABULARY = 2_000_000
-
-
-def fit_vocabulary(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
-                   max_categories: int = MAX_VOCABULARY) -> Vocabulary:
-    """Count categories on ``df`` and bring the vocabulary to the driver.
-
-    At most ``max_categories + 1`` rows are collected; a larger vocabulary is
-    refused, because the encoders and models hold one entry per category.
-    """
-    rows = (category_index(df, spec.categorical)
-            .select("column_name", "category", "idx", "n_rows")
-            .limit(max_categories + 1).collect())
-    if len(rows) > max_categories:
-        raise ValueError(f"more than {max_categories} categories in {list(spec.categorical)}; "
-                         "group rare values before encoding")
-    labels: dict[str, list[str]] = {c: [] for c in spec.categorical}
-    counts: dict[str, list[int]] = {c: [] for c in spec.categorical}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["idx"])):
-        labels[r["column_name"]].append(r["category"])
-        counts[r["column_name"]].append(int(r["n_rows"]))
-    first = spec.categorical[0] if spec.categorical else None
-    n_rows = sum(counts[first]) if first else df.count()
-    return Vocabulary(spec, labels, counts, n_rows)
+def fit_vocabulary(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Vocabulary:
+    """Number the categories of ``df`` and store them in the shared folder."""
+    index = write_table(category_index(df, spec.categorical), new_output_dir(df.sparkSession, "vocabulary"))
+    totals = {r["column_name"]: (int(r["k"]), int(r["n"])) for r in index.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("n_rows").alias("n")).collect()}
+    sizes = {c: totals.get(c, (0, 0))[0] for c in spec.categorical}
+    n_rows = totals.get(spec.categorical[0], (0, 0))[1] if spec.categorical else df.count()
+    return Vocabulary(spec, index, sizes, n_rows)
 
 
 def encode_arrays(df: DataFrame, vocab: Vocabulary, handle_invalid: str = "skip") -> DataFrame:
     """Add ``width``, ``feature_indices`` and ``feature_values`` from the vocabulary.
 
     With ``skip`` a row with an unseen or null category, or a null or NaN
-    numeric feature, is dropped, as the vector assembler does.
+    numeric feature, is dropped.
     """
-    indexed = vocab.indexer(handle_invalid).transform(df)
+    indexed = vocab.numbered(df, handle_invalid)
     if handle_invalid == "skip":
         for c in vocab.spec.numeric:
             indexed = indexed.where(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
@@ -188,7 +156,7 @@ def encode_arrays(df: DataFrame, vocab: Vocabulary, handle_invalid: str = "skip"
 
 
 def add_slot_arrays(indexed: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Sparse slot arrays from the indexer's category numbers, by offset arithmetic.
+    """Sparse slot arrays from the category numbers, by offset arithmetic.
 
     An indicator slot is listed when its category has a slot; a numeric slot
     when its value is non-zero.
@@ -197,7 +165,7 @@ def add_slot_arrays(indexed: DataFrame, vocab: Vocabulary) -> DataFrame:
     slots: list[Column] = []
     values: list[Column] = []
     for c in spec.categorical:
-        k = len(vocab.labels[c])
+        k = vocab.sizes[c]
         i = F.col(vocab.index_column(c)).cast("int")
         has = i < F.lit(k - 1)
         slots.append(F.when(has, i + F.lit(vocab.offsets[c])))
@@ -390,12 +358,14 @@ def densify_vectors(col: Column | str) -> Column:
 
 
 def dense_array() -> Column:
-    """The listed entries as a dense array of length ``width``; null stays null."""
-    m = F.map_from_arrays(F.col("feature_indices"), F.col("feature_values"))
-    dense = F.transform(F.sequence(F.lit(0), F.col("width") - 1),
-                        lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)))
-    return F.when(F.col("feature_indices").isNotNull() & (F.col("width") > 0), dense) \
-        .when(F.col("feature_indices").isNotNull(), F.array().cast("array<double>"))
+    """The listed entries, in slot order, as a dense array of length ``width``; null stays null."""
+    none = F.array().cast("array<int>")
+    before = F.concat(F.array(F.lit(-1)), F.coalesce("feature_indices", none))
+    entries = F.arrays_zip(F.col("feature_indices").alias("i"), F.col("feature_values").alias("v"),
+                           F.slice(before, 1, F.size(before) - 1).alias("last"))
+    filled = F.transform(entries, lambda e: F.concat(F.array_repeat(F.lit(0.0), e["i"] - e["last"] - 1), F.array(e["v"])))
+    rest = F.array_repeat(F.lit(0.0), F.col("width") - F.element_at(before, -1) - 1)
+    return F.when(F.col("feature_indices").isNotNull(), F.flatten(F.concat(filled, F.array(rest))))
 
 
 def slice_slots(slots: Sequence[int]) -> Column:

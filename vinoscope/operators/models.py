@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinoscope.operators.forest import SparseForestModel, SparseRandomForest
@@ -71,16 +71,16 @@ def importance_table(spark: SparkSession, importances: Sequence[float], catalog:
 
     Each tree's importances are scaled to sum 1, averaged over trees and
     scaled again to sum 1. Ranks run by falling importance, ties by smaller
-    index. The table has one row per slot, so it is model-sized.
+    index. Only slots that a tree splits on have an importance; the rank of any
+    other slot follows from its index.
     """
-    nonzero = [(i, float(v)) for i, v in enumerate(importances) if v != 0]
-    table = spark.createDataFrame(nonzero, "idx int, importance double")
-    ranked = Window.orderBy(F.desc("importance"), F.asc("idx"))
+    used = sorted(((i, float(v)) for i, v in enumerate(importances) if v != 0), key=lambda e: (-e[1], e[0]))
+    table = spark.createDataFrame([(i, v, k) for k, (i, v) in enumerate(used, 1)], "idx int, importance double, rank int")
+    smaller = F.size(F.filter(F.lit([i for i, _ in used] or [-1]), lambda i: (i >= 0) & (i < F.col("idx"))))
     return (catalog.select("idx", "block", "category")
-            .join(table, "idx", "left")
-            .withColumn("importance", F.coalesce("importance", F.lit(0.0)))
-            .withColumn("rank", F.row_number().over(ranked).cast("int"))
-            .select("idx", "block", "category", "importance", "rank"))
+            .join(F.broadcast(table), "idx", "left")
+            .select("idx", "block", "category", F.coalesce("importance", F.lit(0.0)).alias("importance"),
+                    F.coalesce("rank", F.lit(len(used)) + F.col("idx") + 1 - smaller).cast("int").alias("rank")))
 
 
 def tree_summary(spark: SparkSession, model: SparseForestModel) -> DataFrame:

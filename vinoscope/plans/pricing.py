@@ -61,7 +61,7 @@ class ModelData:
     def fit_linear(self, train: DataFrame) -> LeastSquaresModel:
         """Least squares of price on all slots of ``train``, a part of the frame or a rescaled one."""
         first = self.vocab.offsets[LARGE_CATEGORY]
-        block = first, first + max(len(self.vocab.labels[LARGE_CATEGORY]) - 1, 0)
+        block = first, first + max(self.vocab.sizes[LARGE_CATEGORY] - 1, 0)
         return fit_least_squares(train, LABEL, self.vocab.width, block)
 
     def split_counts(self) -> tuple[int, int]:
@@ -446,7 +446,7 @@ class PriceModel:
         """The first column that keeps a request from being priced, or null."""
         spec = self.vocab.spec
         reason = F.lit(None).cast("string")
-        checks = [(F.col(self.vocab.index_column(c)) >= F.lit(len(self.vocab.labels[c])), c)
+        checks = [(F.col(self.vocab.index_column(c)) >= F.lit(self.vocab.sizes[c]), c)
                   for c in spec.categorical]
         checks += [(~is_valid_number(F.col(c).cast("double")), c) for c in spec.numeric]
         for failed, name in reversed(checks):
@@ -455,7 +455,7 @@ class PriceModel:
 
     def classify(self, requests: DataFrame) -> DataFrame:
         """Add ``failing_column``: null for a request the model can price."""
-        indexed = self.vocab.indexer("keep").transform(requests)
+        indexed = self.vocab.numbered(requests, "keep")
         return (indexed.withColumn("failing_column", self.unscorable_reason())
                 .drop(*[self.vocab.index_column(c) for c in self.vocab.spec.categorical]))
 
