@@ -96,8 +96,8 @@ def test_single_tree_matches_exhaustive_search(spark):
 def test_forest_importances_and_bagging(spark):
     df, dense, _ = _table(spark, n=400)
     model = SparseRandomForest("y", ["id"], num_trees=5, max_depth=4, seed=11).fit(df, dense.shape[1])
-    assert sum(model.importances) == pytest.approx(1.0)
-    assert all(v >= 0 for v in model.importances)
+    assert sum(model.importances.values()) == pytest.approx(1.0)
+    assert all(v >= 0 for v in model.importances.values())
     assert {tree.depth for tree in model.trees} <= set(range(5))
     again = SparseRandomForest("y", ["id"], num_trees=5, max_depth=4, seed=11).fit(df.repartition(3), dense.shape[1])
     assert [t.slot for t in again.trees] == [t.slot for t in model.trees]

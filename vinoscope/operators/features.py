@@ -193,24 +193,6 @@ def sliced_arrays(table: DataFrame, slots: Sequence[int]) -> DataFrame:
             .drop("_d"))
 
 
-def scale_slots(table: DataFrame, factors: Sequence[float]) -> DataFrame:
-    """Multiply every slot by its factor (a pure rescaling keeps zeros at zero)."""
-    f_arr = array_literal(factors)
-    return _rescale(table, lambda i, v: v * F.element_at(f_arr, i + 1))
-
-
-def iqr_factors(table: DataFrame, width: int, slots: Sequence[int] | None = None) -> list[float]:
-    """``1 / (q3 - q1)`` per slot (0 where q3 = q1), 1 for slots outside ``slots``.
-
-    Quartiles are actual values at ranks ceil(0.25 n) and ceil(0.75 n) over
-    all rows with their zeros.
-    """
-    quart = slot_rank_quartiles(table, width).select("idx", (F.col("q3") - F.col("q1")).alias("iqr"))
-    iqr = _slot_parameter(quart, "iqr", width, 0.0)
-    chosen = set(range(width)) if slots is None else set(slots)
-    return [(1.0 / iqr[j] if iqr[j] != 0 else 0.0) if j in chosen else 1.0 for j in range(width)]
-
-
 # -- slot statistics and scaling on sparse arrays ---------------------------
 
 def _entries(table: DataFrame) -> DataFrame:
@@ -271,16 +253,11 @@ def slot_rank_quartiles(table: DataFrame, width: int) -> DataFrame:
         F.min_by("value", F.when(F.col("cum") >= rank(0.75), F.col("cum"))).alias("q3")))
 
 
-def _slot_parameter(params: DataFrame, column: str, width: int, default: float) -> list[float]:
-    """A width-long list of one per-slot parameter, for use as an array literal.
-
-    The list is as long as the vector, which already lives on the driver in
-    the vocabulary and the fitted models.
-    """
-    out = [default] * width
-    for r in params.select("idx", column).collect():
-        if r[1] is not None:
-            out[int(r[0])] = float(r[1])
+def _by_slot(slot: Column, values: dict[int, Column], default: Column) -> Column:
+    """``values`` for the few slots that have their own, ``default`` for all others."""
+    out = default
+    for j, value in values.items():
+        out = F.when(slot == F.lit(j), value).otherwise(out)
     return out
 
 
@@ -323,29 +300,38 @@ def min_max_scale(table: DataFrame, width: int) -> DataFrame:
     n_rows = table.count()
     stats = _entries(table).groupBy("idx").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"), F.count(F.lit(1)).alias("listed"))
-    lo, hi = [0.0] * width, [0.0] * width
-    # One row per slot: model-sized.
-    for r in stats.collect():
-        j = int(r["idx"])
-        has_zero = int(r["listed"]) < n_rows
-        lo[j] = min(float(r["lo"]), 0.0) if has_zero else float(r["lo"])
-        hi[j] = max(float(r["hi"]), 0.0) if has_zero else float(r["hi"])
-    lo_arr, hi_arr = array_literal(lo), array_literal(hi)
+    # Indicators range from 0 to 1 and keep their values; only the other slots reach the driver.
+    indicator = (F.col("lo") == 1) & (F.col("hi") == 1) & (F.col("listed") < n_rows)
+    found = stats.agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.when(~indicator, F.struct("idx", "lo", "hi", "listed"))).alias("rest")).first()
+    bounds: dict[int, tuple[float, float]] = {}
+    for r in found["rest"]:
+        zero = [0.0] if int(r["listed"]) < n_rows else []
+        bounds[int(r["idx"])] = min(float(r["lo"]), *zero, float(r["hi"])), max(float(r["hi"]), *zero, float(r["lo"]))
+    if n_rows and found["n"] < width:  # slots that are 0 in every row
+        slots = table.sparkSession.range(width).select(F.col("id").cast("int").alias("idx"))
+        bounds |= {r["idx"]: (0.0, 0.0) for r in slots.join(stats, "idx", "left_anti").collect()}
 
     def scale(i: Column, v: Column) -> Column:
-        a, b = F.element_at(lo_arr, i + 1), F.element_at(hi_arr, i + 1)
-        return F.when(b == a, F.lit(0.5)).otherwise(F.try_divide(v - a, b - a))
+        return _by_slot(i, {j: F.lit(0.5) if a == b else (v - F.lit(a)) / F.lit(b - a) for j, (a, b) in bounds.items()}, v)
 
-    zero_scaled = [(j, 0.5 if hi[j] == lo[j] else (0.0 - lo[j]) / (hi[j] - lo[j])) for j in range(width)]
+    zero_scaled = [(j, 0.5 if b == a else -a / (b - a)) for j, (a, b) in sorted(bounds.items())]
     return _rescale(table, scale, [(j, z) for j, z in zero_scaled if z != 0.0])
 
 
 def robust_scale(table: DataFrame, width: int, slots: Sequence[int] | None = None) -> DataFrame:
     """``x / (q3 - q1)`` per slot, not centred; 0 where q3 = q1.
 
-    With ``slots`` only those slots are scaled and the rest keep their values.
+    Quartiles are actual values at ranks ceil(0.25 n) and ceil(0.75 n) over all
+    rows with their zeros, so they differ only for numeric slots and for
+    indicators of a quarter of the rows or more. With ``slots`` only those are
+    scaled and the rest keep their values.
     """
-    return scale_slots(table, iqr_factors(table, width, slots))
+    spread = slot_rank_quartiles(table, width).select("idx", (F.col("q3") - F.col("q1")).alias("iqr")).where("iqr <> 0")
+    if slots is not None:
+        spread = spread.where(F.col("idx").isin(list(slots)))
+    factors = {j: 0.0 for j in slots or ()} | {int(r["idx"]): 1.0 / float(r["iqr"]) for r in spread.collect()}
+    rest = F.lit(0.0 if slots is None else 1.0)
+    return _rescale(table, lambda i, v: v * _by_slot(i, {j: F.lit(f) for j, f in factors.items()}, rest))
 
 
 def densify_vectors(col: Column | str) -> Column:

@@ -31,6 +31,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -112,12 +113,12 @@ class Tree:
 
 @dataclass
 class SparseForestModel:
-    """Fitted trees, their depth limit, vector width and slot importances."""
+    """Fitted trees, their depth limit, vector width and the importances of the slots they split on."""
 
     trees: list[Tree]
     max_depth: int
     width: int
-    importances: list[float] = field(default_factory=list)
+    importances: dict[int, float] = field(default_factory=dict)
     tree_weights: list[float] = field(default_factory=list)
 
     def prediction(self) -> Column:
@@ -130,9 +131,11 @@ class SparseForestModel:
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         return df.withColumn(output, self.prediction())
 
-    def ranked_slots(self) -> list[int]:
-        """All slots by falling importance, ties by smaller index."""
-        return sorted(range(self.width), key=lambda i: (-self.importances[i], i))
+    def top_slots(self, k: int) -> list[int]:
+        """The ``k`` slots of highest importance, ties (unused slots among them) by smaller index."""
+        used = sorted(self.importances, key=lambda i: (-self.importances[i], i))
+        unused = (i for i in range(self.width) if i not in self.importances)
+        return [*used, *islice(unused, max(0, k - len(used)))][:k]
 
 
 class SparseRandomForest:
@@ -151,8 +154,8 @@ class SparseRandomForest:
         self.bootstrap = bootstrap
 
     # -- thresholds ------------------------------------------------------------
-    def _thresholds(self, table: DataFrame, width: int) -> tuple[list[int], list[int], list[float], list[int]]:
-        """Per slot: offset and count into one flat threshold list, and the bin of 0.0."""
+    def _thresholds(self, table: DataFrame) -> dict[int, list[float]]:
+        """Split thresholds of the slots that have others than the single 0.0 of an indicator."""
         n_rows = table.count()
         entries = table.select(F.inline(F.arrays_zip(F.col("feature_indices").alias("idx"),
                                                      F.col("feature_values").alias("value"))))
@@ -172,31 +175,22 @@ class SparseRandomForest:
                    < F.floor(F.try_divide(F.col("cum") * b, F.col("total"))))
         chosen = ranked.where((F.col("value") < F.col("top"))
                               & ((F.col("distinct") <= F.lit(self.max_bins)) | crosses))
-        # One threshold per indicator slot and a few dozen per numeric slot: model-sized.
-        rows = chosen.select("idx", "value").collect()
-        per: dict[int, list[float]] = {}
-        for r in rows:
-            per.setdefault(int(r[0]), []).append(float(r[1]))
-        offsets, counts_, flat, zero_bin = [], [], [], []
-        for j in range(width):
-            ts = sorted(per.get(j, []))
-            offsets.append(len(flat))
-            counts_.append(len(ts))
-            flat.extend(ts)
-            zero_bin.append(sum(1 for t in ts if t < 0.0))
-        return offsets, counts_, flat, zero_bin
+        # Only numeric slots are left: a few dozen thresholds each.
+        rows = (chosen.groupBy("idx").agg(F.sort_array(F.collect_list("value")).alias("values"))
+                .where(F.col("values") != F.array(F.lit(0.0))).collect())
+        return {int(r["idx"]): [float(v) for v in r["values"]] for r in rows}
 
     # -- growth ------------------------------------------------------------------
     def fit(self, table: DataFrame, width: int) -> SparseForestModel:
         spark: SparkSession = table.sparkSession
-        offsets, n_thr, flat, zero_bin = self._thresholds(table, width)
-        off_arr, cnt_arr = _literal(offsets, "int"), _literal(n_thr, "int")
-        flat_arr = _literal(flat or [0.0], "double")
+        thresholds = self._thresholds(table)
 
         def bin_of(i: Column, v: Column) -> Column:
-            ts = F.slice(flat_arr, F.element_at(off_arr, i + 1) + 1, F.greatest(F.element_at(cnt_arr, i + 1), F.lit(1)))
-            return F.when(F.element_at(cnt_arr, i + 1) == 0, F.lit(0)) \
-                .otherwise(F.size(F.filter(ts, lambda t: t < v)))
+            found = F.when(v > 0, 1).otherwise(0)
+            for slot, values in thresholds.items():
+                below = F.size(F.filter(_literal(values, "double"), lambda t: t < v))
+                found = F.when(i == slot, below).otherwise(found)
+            return found
 
         key_cols = [F.col(k) for k in self.key]
         weights = F.array(*[_poisson_one(_uniform(F.lit(self.seed), F.lit(t), *key_cols)) if self.bootstrap
@@ -210,7 +204,7 @@ class SparseRandomForest:
         heap = 2 ** (self.max_depth + 1) - 1
         trees = [Tree([-1] * heap, [0.0] * heap, [0.0] * heap, [n == 0 for n in range(heap)])
                  for _ in range(self.num_trees)]
-        gain_weight = [[0.0] * width for _ in range(self.num_trees)]
+        gain_weight: list[dict[int, float]] = [{} for _ in range(self.num_trees)]
         levels: list[DataFrame] = []
         try:
             tree_ids = F.sequence(F.lit(0), F.lit(self.num_trees - 1))
@@ -247,13 +241,13 @@ class SparseRandomForest:
                     [(t, n, *v) for (t, n), v in totals.items()],
                     "tree int, node int, node_w double, node_wy double, node_wyy double")
                 children: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for r in self._best_splits(spark, active, small_totals, zero_bin, n_thr):
+                for r in self._best_splits(spark, active, small_totals, thresholds):
                     t, n = int(r.tree), int(r.node)
                     s, k = int(r.slot), int(r.bin)
                     trees[t].slot[n] = s
-                    trees[t].threshold[n] = flat[offsets[s] + k]
+                    trees[t].threshold[n] = thresholds.get(s, [0.0])[k]
                     w, wy, wyy = totals[(t, n)]
-                    gain_weight[t][s] += float(r.gain) * w
+                    gain_weight[t][s] = gain_weight[t].get(s, 0.0) + float(r.gain) * w
                     # A split's two sides are its children's totals at the next level.
                     children[(t, 2 * n + 1)] = (r.lw, r.lwy, r.lwyy)
                     children[(t, 2 * n + 2)] = (w - r.lw, wy - r.lwy, wyy - r.lwyy)
@@ -263,19 +257,17 @@ class SparseRandomForest:
             for level in levels:
                 level.unpersist()
             base.unpersist()
-        importances = [0.0] * width
+        importances: dict[int, float] = {}
         for per in gain_weight:
-            total = sum(per)
-            if total > 0:
-                for j, g in enumerate(per):
-                    importances[j] += g / total
-        norm = sum(importances)
-        if norm > 0:
-            importances = [v / norm for v in importances]
+            total = sum(per.values())
+            for j, g in per.items():
+                importances[j] = importances.get(j, 0.0) + g / total
+        norm = sum(importances.values())
+        importances = {j: v / norm for j, v in sorted(importances.items())}
         return SparseForestModel(trees, self.max_depth, width, importances, [1.0] * self.num_trees)
 
     def _best_splits(self, spark: SparkSession, active: DataFrame, totals: DataFrame,
-                     zero_bin: list[int], n_thr: list[int]) -> list:
+                     thresholds: dict[int, list[float]]) -> list:
         """Best variance-gain split of every frontier node (only nodes with gain > 0).
 
         A slot with one threshold (every 0/1 indicator) needs only its sums on
@@ -283,13 +275,21 @@ class SparseRandomForest:
         thresholds are aggregated per bin and scanned with cumulative sums.
         """
         cut = F.lit(int(round(min(self.subset_fraction, 1.0) * 1_000_000)) + 1)
-        n_thr_arr, zero_arr = _literal(n_thr, "int"), _literal(zero_bin, "int")
+
+        def per_slot(default: int, values: dict[int, int]) -> Column:
+            found = F.lit(default)
+            for slot, value in values.items():
+                found = F.when(F.col("slot") == slot, value).otherwise(found)
+            return found
+
+        n_thr = per_slot(1, {slot: len(values) for slot, values in thresholds.items()})
+        zero_bin = per_slot(0, {slot: sum(t < 0.0 for t in values) for slot, values in thresholds.items()})
         entries = (active.select("tree", "node", "w", "y",
                                  F.inline(F.arrays_zip(F.col("feature_indices").alias("slot"),
                                                        F.col("feature_bins").alias("bin"))))
                    .where(F.pmod(F.xxhash64(F.lit(self.seed), F.col("tree"), F.col("node"), F.col("slot")),
                                  F.lit(1_000_000)) < cut)
-                   .withColumn("n_thr", F.element_at(n_thr_arr, F.col("slot") + 1)))
+                   .withColumn("n_thr", n_thr))
 
         # Node totals have one row per frontier node: at most trees x 2^depth rows.
         def node_totals() -> DataFrame:
@@ -307,7 +307,7 @@ class SparseRandomForest:
                        F.sum(F.when(low, wy).otherwise(0.0)).alias("p0wy"),
                        F.sum(F.when(low, wyy).otherwise(0.0)).alias("p0wyy"))
                   .join(node_totals(), ["tree", "node"]))
-        zeros_left = F.element_at(zero_arr, F.col("slot") + 1) == 0
+        zeros_left = zero_bin == 0
         single = single.select(
             "tree", "node", "slot", F.lit(0).alias("bin"), "node_w", "node_wy", "node_wyy",
             (F.col("p0w") + F.when(zeros_left, F.col("node_w") - F.col("pw")).otherwise(0.0)).alias("lw"),
@@ -320,7 +320,7 @@ class SparseRandomForest:
         absent = (present.groupBy("tree", "node", "slot")
                   .agg(F.sum("w").alias("pw"), F.sum("wy").alias("pwy"), F.sum("wyy").alias("pwyy"))
                   .join(node_totals(), ["tree", "node"])
-                  .select("tree", "node", "slot", F.element_at(zero_arr, F.col("slot") + 1).alias("bin"),
+                  .select("tree", "node", "slot", zero_bin.alias("bin"),
                           (F.col("node_w") - F.col("pw")).alias("w"), (F.col("node_wy") - F.col("pwy")).alias("wy"),
                           (F.col("node_wyy") - F.col("pwyy")).alias("wyy"))
                   .where(F.col("w") > 1e-9))
@@ -332,7 +332,7 @@ class SparseRandomForest:
                  .withColumn("lwy", F.sum("wy").over(order))
                  .withColumn("lwyy", F.sum("wyy").over(order))
                  .join(node_totals(), ["tree", "node"])
-                 .where(F.col("bin") < F.element_at(n_thr_arr, F.col("slot") + 1))
+                 .where(F.col("bin") < n_thr)
                  .select("tree", "node", "slot", "bin", "node_w", "node_wy", "node_wyy", "lw", "lwy", "lwyy"))
 
         def impurity(w: Column, sy: Column, syy: Column) -> Column:

@@ -66,7 +66,7 @@ def collect_metrics(scored: DataFrame, label: str, prediction: str = "prediction
     return row.asDict() if row is not None else {"n": 0, "r2": None, "mae": None, "rmse": None}
 
 
-def importance_table(spark: SparkSession, importances: Sequence[float], catalog: DataFrame) -> DataFrame:
+def importance_table(spark: SparkSession, importances: dict[int, float], catalog: DataFrame) -> DataFrame:
     """Every slot with its share of the forest's variance reduction and its rank.
 
     Each tree's importances are scaled to sum 1, averaged over trees and
@@ -74,7 +74,7 @@ def importance_table(spark: SparkSession, importances: Sequence[float], catalog:
     index. Only slots that a tree splits on have an importance; the rank of any
     other slot follows from its index.
     """
-    used = sorted(((i, float(v)) for i, v in enumerate(importances) if v != 0), key=lambda e: (-e[1], e[0]))
+    used = sorted(((i, float(v)) for i, v in importances.items() if v != 0), key=lambda e: (-e[1], e[0]))
     table = spark.createDataFrame([(i, v, k) for k, (i, v) in enumerate(used, 1)], "idx int, importance double, rank int")
     smaller = F.size(F.filter(F.lit([i for i, _ in used] or [-1]), lambda i: (i >= 0) & (i < F.col("idx"))))
     return (catalog.select("idx", "block", "category")

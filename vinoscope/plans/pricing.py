@@ -275,7 +275,7 @@ def top_forest_importances(spark: SparkSession, root: str, k: int = 10) -> DataF
 def _subset_refit(frame: DataFrame, full: SparseForestModel, k: int = SUBSET_SIZE,
                   is_test: str = "is_test") -> dict:
     """Refit the forest on the ``k`` most important slots and score the test rows."""
-    kept = full.ranked_slots()[:min(k, full.width)]
+    kept = full.top_slots(k)
     sliced = FE.sliced_arrays(frame, kept)
     subset = _fit_forest(sliced.where(~F.col(is_test)), len(kept))
     rmse_subset = M.collect_metrics(subset.transform(sliced.where(F.col(is_test))), LABEL)["rmse"]
