@@ -20,9 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES = 104
+LINES = 96
 COLLISION_SHARE = 0.58  # of the lines, from which a vector is verified
-VERIFIED_SHARE = 0.14  # of the vectors, after which the windows stop widening
+VERIFIED_SHARE = 0.12  # of the vectors, after which the windows stop widening
 LEAST_VERIFIED = 20  # times the neighbours asked for, whatever the share
 FIRST_WINDOW, WIDEN = 0.8, 1.2  # half widths, for queries of length 1
 VECTORS_IN_BLOCK, QUERIES_IN_BLOCK = 16_384, 4_096
