@@ -423,22 +423,38 @@ def non_numeric_years(df: DataFrame, column: str = "wine_year") -> DataFrame:
             .select(column, "n_rows", (F.col("n_rows") / F.lit(float(total))).alias("share")))
 
 
-def spelling_variants(df: DataFrame, column: str = "winery") -> DataFrame:
-    """Normal forms shared by several exact spellings of ``column``.
+def counted_spellings(df: DataFrame, column: str) -> DataFrame:
+    """``(column, n, normal_form)`` for every exact spelling of ``column``.
 
     Rows are first counted per exact spelling (map-side combined), so the
     Python normal form only sees distinct spellings.
     """
-    per_spelling = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col(column).isNotNull())
-    keyed = per_spelling.withColumn("normal_form", normal_form(column))
-    return (keyed.groupBy("normal_form").agg(
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col(column).isNotNull())
+    return counts.withColumn("normal_form", normal_form(column))
+
+
+def most_frequent_spelling(column: str) -> Column:
+    """Aggregate over :func:`counted_spellings`: most rows first, then smallest text."""
+    return F.min_by(column, F.struct(-F.col("n"), F.col(column)))
+
+
+def spelling_variants(df: DataFrame, column: str = "winery") -> DataFrame:
+    """Normal forms shared by several exact spellings of ``column``."""
+    return (counted_spellings(df, column).groupBy("normal_form").agg(
                 F.count(F.lit(1)).cast("int").alias("n_spellings"),
                 F.sort_array(F.collect_list(column)).alias("spellings"),
                 F.sum("n").alias("n_rows"),
-                F.min_by(column, F.struct(-F.col("n"), F.col(column))).alias("top_spelling"))
+                most_frequent_spelling(column).alias("top_spelling"))
             .where(F.col("n_spellings") >= 2))
 
 
+def preferred_spellings(df: DataFrame, column: str) -> DataFrame:
+    """``(column, chosen)``: the most frequent spelling with the same normal form, for every spelling."""
+    spellings = counted_spellings(df, column)
+    chosen = spellings.groupBy("normal_form").agg(most_frequent_spelling(column).alias("chosen"))
+    return spellings.join(chosen, "normal_form").select(column, "chosen")
+
+
 def repeated_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows delivered more than once, with their number of copies.
 
