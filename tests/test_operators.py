@@ -14,7 +14,7 @@ from vinoscope.operators import cleaning as C
 from vinoscope.operators import features as FE
 from vinoscope.operators import models as M
 from vinoscope.operators import profiling as P
-from vinoscope.operators.least_squares import fit_least_squares
+from vinoscope.operators.least_squares import fit_least_squares, fit_shrunken
 from vinoscope.sources import csv_lines
 
 NAN = float("nan")
@@ -189,6 +189,20 @@ def test_linear_fit_matches_numpy_least_squares(spark):
         assert np.allclose(named, coef, atol=1e-8)
 
 
+def test_shrunken_fits_match_the_penalized_normal_equations(spark):
+    rng = np.random.default_rng(4)
+    n, penalties = 150, [0.0, 0.5, 20.0]
+    slot, x = rng.integers(0, 5, n), rng.normal(size=(n, 2)) + 3  # slots 1 to 4 are the block, 0 stands for none of them
+    y = 5 + x @ [2, -1] + np.array([0, 1, 4, -3, 2])[slot] + rng.normal(size=n)
+    design = np.column_stack([np.ones(n), x[:, 0], *[slot == k for k in (1, 2, 3, 4)], x[:, 1]])
+    rows = [(float(t), [0, *([int(s)] if s else []), 5], [float(a), *([1.0] if s else []), float(b)]) for t, s, (a, b) in zip(y, slot, x)]
+    table = spark.createDataFrame(rows, "y double, feature_indices array<int>, feature_values array<double>").coalesce(1)
+    for penalty, model in zip(penalties, fit_shrunken(table, "y", 6, (1, 5), penalties)):
+        exact = np.linalg.solve(design.T @ design + penalty * np.diag([0, *[1] * 6]), design.T @ y)
+        found = {tuple(r.feature_values): r.prediction for r in model.transform(table).collect()}
+        assert np.allclose([found[tuple(v)] for _, _, v in rows], design @ exact, atol=1e-8)
+
+
 def test_linear_fit_of_collinear_and_empty_rows(spark):
     schema = "y double, feature_indices array<int>, feature_values array<double>"
     rows = [(float(k), [k % 2, 2, 3], [1.0, float(k + 1), 2.0 * (k + 1)]) for k in range(10)]  # slot 3 doubles slot 2

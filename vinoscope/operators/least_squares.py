@@ -9,6 +9,7 @@ is what its rows have left on average. The effects stay a distributed table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,32 +108,65 @@ def fit_least_squares(train: DataFrame, label: str, width: int, block: tuple[int
     of other slots is what the driver's matrix is bounded by; it depends on the
     number of regions, varieties and years and not on rows or wineries.
     """
-    spark, size = train.sparkSession, width - (block[1] - block[0])
+    return fit_shrunken(train, label, width, block, [0.0])[0]
+
+
+def fit_shrunken(train: DataFrame, label: str, width: int, block: tuple[int, int],
+                 penalties: Sequence[float]) -> list[LeastSquaresModel]:
+    """A :func:`fit_least_squares` model for each of ``penalties``, from the same sums over ``train``.
+
+    Each minimizes the squared errors plus its penalty times the sum of squared
+    coefficients; the intercept is free. With a penalty, a group's effect is
+    what its rows have left, divided by their number plus the penalty.
+    """
+    spark, constant = train.sparkSession, width - (block[1] - block[0])  # the intercept follows the other slots
     rows = train.select(F.col(label).cast("double").alias("y"), group_slot(block).alias("slot"), other_entries(block).alias("x"))
-    means = rows.agg(F.avg("y")).first()[0] or 0.0  # centred labels lose no digits in the sums
-    rows = rows.withColumn("y", F.col("y") - F.lit(means))
-    totals = rows.groupBy("slot").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"))
+    totals = rows.agg(F.avg("y").alias("mean"), F.count(F.lit(1)).alias("n")).first()
+    mean, n_rows = totals["mean"] or 0.0, int(totals["n"])  # centred labels lose no digits in the sums
+    rows = rows.withColumn("y", F.col("y") - F.lit(mean))
     sums = (rows.select("slot", F.inline("x").alias("other", "value")).groupBy("slot", "other").agg(F.sum("value").alias("value"))
             .groupBy("slot").agg(F.collect_list(F.struct(F.col("other").alias("slot"), "value")).alias("x")))
-    groups = write_table(totals.join(sums, "slot", "left").withColumn("x", F.coalesce("x", F.array().cast(rows.schema["x"].dataType))),
-                         new_output_dir(spark, "group-sums"))
-
-    matrix, right = np.zeros((size, size)), np.zeros(size)
-    within = rows.select(F.inline(_products(F.col("x")))).union(
-        groups.select(F.inline(_products(F.col("x"))), F.col("n")).select("i", "j", -F.col("v") / F.col("n")))
-    for i, j, v in within.groupBy("i", "j").agg(F.sum("v")).collect():
-        matrix[i, j] = v
-    labels = rows.select("y", F.inline("x").alias("i", "v")).select("i", (F.col("v") * F.col("y")).alias("v")).union(
-        groups.select("y", "n", F.inline("x").alias("i", "v")).select("i", -F.col("v") * F.col("y") / F.col("n")))
-    for i, v in labels.groupBy("i").agg(F.sum("v")).collect():
-        right[i] = v
-    coefficients = solve_normal_equations(matrix, right)
-
-    weights = array_literal(coefficients)
-    explained = F.aggregate("x", F.lit(0.0), lambda total, e: total + e["value"] * F.element_at(weights, e["slot"] + 1))
-    effects = write_table(groups.select("slot", "n", (F.lit(means) + (F.col("y") - explained) / F.col("n")).alias("effect")),
-                          new_output_dir(spark, "group-effects"))
-    level = effects.agg(F.max(F.when(F.col("slot") == NO_SLOT, F.col("effect"))).alias("own"),
-                        F.try_divide(F.sum(F.col("effect") * F.col("n")), F.sum("n")).alias("mean"), F.sum("n").alias("n")).first()
-    intercept = level["own"] if level["own"] is not None else level["mean"]
-    return LeastSquaresModel(block, coefficients, effects.select("slot", "effect"), float(intercept or 0.0), int(level["n"] or 0))
+    groups = (rows.groupBy("slot").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")).join(sums, "slot", "left")
+              .withColumn("x", F.coalesce("x", F.array().cast(rows.schema["x"].dataType))))
+    groups = write_table(groups, new_output_dir(spark, "group-sums"))
+
+    # A group's own effect takes up all of its sums but for the share that a penalty leaves to the other slots.
+    inside, numbered = F.col("slot") != NO_SLOT, list(enumerate(map(float, penalties)))
+    taken = [F.when(inside, 1 / (F.col("n") + p)).otherwise(0.0).alias(f"w{k}") for k, p in numbered]
+    shares = [F.when(inside, p / (F.col("n") + p)).otherwise(1.0).alias(f"w{k}") for k, p in numbered]
+    weighted = [F.sum(F.col("v") * F.col(f"w{k}")) for k, _ in numbered]
+    matrices, rights = np.zeros((len(penalties), constant + 1, constant + 1)), np.zeros((len(penalties), constant + 1))
+    within = rows.select(F.inline(_products(F.col("x"))), *[F.lit(1.0).alias(f"w{k}") for k, _ in numbered]).union(
+        groups.select(F.inline(_products(F.col("x"))), *[(-w).alias(f"w{k}") for k, w in enumerate(taken)]))
+    for i, j, *v in within.groupBy("i", "j").agg(*weighted).collect():
+        matrices[:, i, j] = v
+    labels = rows.select("y", F.inline("x").alias("i", "v"), *[F.lit(1.0).alias(f"w{k}") for k, _ in numbered]).union(
+        groups.select("y", F.inline("x").alias("i", "v"), *[(-w).alias(f"w{k}") for k, w in enumerate(taken)]))
+    for i, *v in labels.withColumn("v", F.col("v") * F.col("y")).groupBy("i").agg(*weighted).collect():
+        rights[:, i] = v
+    own = F.array(*[F.struct(F.lit(place).alias("slot"), F.col(c).cast("double").alias("value")) for place, c in ((constant, "n"), (constant + 1, "y"))])
+    for i, *v in groups.select(*shares, F.inline(F.concat("x", own)).alias("i", "v")).groupBy("i").agg(*weighted).collect():
+        if i > constant:
+            rights[:, constant] = v
+        else:
+            matrices[:, i, constant] = matrices[:, constant, i] = v
+
+    solutions, levels = [], {}
+    for k, penalty in enumerate(penalties):
+        matrices[k][np.arange(constant), np.arange(constant)] += penalty
+        solutions.append(solve_normal_equations(matrices[k], rights[k]))
+        weights, free = array_literal(solutions[k]), float(solutions[k][constant])
+        explained = F.aggregate("x", F.lit(0.0), lambda total, e: total + e["value"] * F.element_at(weights, e["slot"] + 1))
+        own = (F.col("y") - F.lit(free) * F.col("n") - explained) / (F.col("n") + F.lit(float(penalty)))
+        levels[f"effect{k}"] = F.lit(mean + free) + F.when(inside, own).otherwise(0.0)
+    effects = write_table(groups.select("slot", "n", *[c.alias(name) for name, c in levels.items()]), new_output_dir(spark, "group-effects"))
+    means = effects.agg(F.count_if(F.col("slot") == NO_SLOT).alias("free"),
+                        *[F.try_divide(F.sum(F.col(name) * F.col("n")), F.sum("n")).alias(name) for name in levels]).first()
+    models = []
+    for k, penalty in enumerate(penalties):
+        # If every row sets an indicator, nothing but a penalty tells the intercept from the effects.
+        determined = means["free"] or penalty > 0
+        intercept = mean + float(solutions[k][constant]) if determined else means[f"effect{k}"] or 0.0
+        models.append(LeastSquaresModel(block, solutions[k][:constant], effects.select("slot", F.col(f"effect{k}").alias("effect")),
+                                        float(intercept), n_rows))
+    return models
