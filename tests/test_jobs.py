@@ -100,6 +100,15 @@ def test_stream_and_batch_ingest_agree(spark, small):
     assert batch.count() + rejected == content - headers
 
 
+def test_ingest_can_be_rerun_into_the_same_folder(spark, small, scratch):
+    out = f"{scratch}/ingest"
+    spark.range(3).write.parquet(f"{out}/listings/000000000000-stopped")  # left behind by a run that stopped half way
+    first = IP.ingest_listing_csv(spark, small, out).count()
+    again = IP.ingest_listing_csv(spark, small, out)
+    lines = again.select("file_name", "line_no").distinct().count()
+    assert first == again.count() == lines == IP.ingest_listing_csv(spark, small).count()
+
+
 def test_price_training_laws(spark, small):
     row = PP.linear_price_quality(spark, small).first()
     assert row.n_train + row.n_test == LP.cleaned_listings_frame(spark, small).count()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vinoscope.session import new_output_dir, read_table, write_table
+from vinoscope.operators.commits import BatchOutputs
+from vinoscope.session import new_output_dir, read_table
 from vinoscope.sources import csv_lines
 
 CSV_LINES = "listing_csv_lines"
@@ -18,14 +19,15 @@ def ingest_listing_csv(spark: SparkSession, root: str, out: str | None = None) -
     """Parse every export line with the declared 14-column schema.
 
     Valid lines become the typed listing table and the others go to a
-    quarantine table with their reason; both are written under ``out`` (a
-    fresh shared folder by default). Each write replaces its folder as a
-    whole, so rerunning after a stop leaves no duplicate or missing rows.
+    quarantine table with their reason. Both are written under ``out`` (a
+    fresh shared folder by default) and become visible together, so a rerun
+    into the same folder after a stop leaves no duplicate or missing rows. A
+    finished folder is read as it is.
     """
-    out = out or new_output_dir(spark, "csv_ingest")
+    outputs = BatchOutputs(spark, out or new_output_dir(spark, "csv_ingest"))
     classified = csv_lines.classify(_lines(spark, root))
-    write_table(csv_lines.rejected_rows(classified), f"{out}/rejected")
-    return write_table(csv_lines.typed_rows(classified), f"{out}/listings")
+    outputs.write(0, {"rejected": csv_lines.rejected_rows(classified), "listings": csv_lines.typed_rows(classified)})
+    return spark.read.parquet(*outputs.paths("listings"))
 
 
 def rejected_csv_lines(spark: SparkSession, root: str) -> DataFrame:

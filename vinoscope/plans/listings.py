@@ -184,9 +184,13 @@ def latest_listing_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return write_table(latest, new_output_dir(spark, "listing_snapshot"))
 
 
-def listing_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the listings into a stored snapshot one weekly source file at a time."""
-    store = new_output_dir(spark, "listing_snapshot_store")
+def listing_snapshot_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the listings into a stored snapshot one weekly source file at a time.
+
+    The snapshot is kept under ``out`` (a fresh shared folder by default); a
+    rerun into the same folder resumes at the first file not yet merged.
+    """
+    store = out or new_output_dir(spark, "listing_snapshot_store")
     raw = listings(spark, root).select(*LISTING_COLUMNS)
     return S.upsert_by_batches(spark, raw, "source_file", store)
 
