@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vinoscope.llm.leaked_passages import without_leaks
-from vinoscope.llm.packing import packed_documents
+from vinoscope.llm.packing import packed_sequences
 from vinoscope.llm.perplexity_filter import judged_documents
 from vinoscope.llm.shingle_links import one_of_each_group
 from vinoscope.session import new_output_dir, read_table, write_table
@@ -34,8 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize what is left and place it in sequences of 2,048 tokens."""
-    return packed_documents(docs)
+    """Tokenize what is left and fill sequences of 2,048 tokens with it."""
+    return packed_sequences(docs)
 
 
 STAGES = [

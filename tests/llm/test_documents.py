@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from vinoscope.llm import shingle_links
 from vinoscope.llm.feistel_shards import FeistelPermutation, shuffled_shards
 from vinoscope.llm.leaked_passages import edit_match, leaked_passages, without_leaks
-from vinoscope.llm.packing import WordIds, cutting_plan, packed_documents
+from vinoscope.llm.packing import WordIds, cutting_plan, packed_sequences, sequence_pieces
 from vinoscope.llm.perplexity_filter import gram_counts, judged_documents, trained_shards
 from vinoscope.llm.unigram_counts import WORD_START, UnigramCounter, token_counts
 
@@ -59,22 +59,27 @@ def test_word_ids_equal_the_tokenizer():
         assert own.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-def test_packed_pieces_restore_every_document(odd_docs, no_docs):
-    rows = packed_documents(odd_docs, keep_ids=True).collect()
-    for r in rows:
-        assert r.ids_crc32 == zlib.crc32(bytes(r.ids)) and r.length == len(r.ids) // 4
-    for _, pieces in itertools.groupby(sorted(rows, key=lambda r: (r.sequence_id, r.offset)), key=lambda r: r.sequence_id):
+def test_packed_sequences_restore_every_document(odd_docs, no_docs):
+    sequences = packed_sequences(odd_docs).cache()
+    ids = {r.sequence_id: np.frombuffer(bytes(r.ids), "<u4") for r in sequences.collect()}
+    rows = sequence_pieces(sequences).collect()
+    for key, pieces in itertools.groupby(sorted(rows, key=lambda r: (r.sequence_id, r.offset)), key=lambda r: r.sequence_id):
         end = 0
         for r in pieces:
             assert r.offset == end
             end += r.length
-        assert end <= 2048
+            assert r.ids_crc32 == zlib.crc32(ids[key][r.offset:end].tobytes())
+        assert end == len(ids[key]) <= 2048
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    long = odd_docs.where("doc_id = 8").first().text
-    ids = b"".join(bytes(r.ids) for r in sorted((r for r in rows if r.doc_id == 8), key=lambda r: r.start))
-    assert np.frombuffer(ids, "<u4").tolist() == whole.encode(long, add_special_tokens=False).ids + [1]
+    restored, expected = Counter(), Counter()
+    for r in rows:
+        restored[r.doc_id, r.start, tuple(ids[r.sequence_id][r.offset:r.offset + r.length].tolist())] += 1
+    for d in odd_docs.collect():
+        tokens = whole.encode(d.text or "", add_special_tokens=False).ids + [1]
+        expected.update((d.doc_id, at, tuple(tokens[at:at + 2048])) for at in range(0, len(tokens), 2048))
+    assert restored == expected
     assert [r.doc_tokens for r in rows if r.doc_id in (4, 5, 10)] == [1, 1, 1]
-    assert packed_documents(no_docs).count() == 0
+    assert packed_sequences(no_docs).count() == 0
 
 
 def test_near_copies_equal_brute_force(spark, odd_docs, no_docs, monkeypatch):

@@ -10,7 +10,7 @@ from .collision_search import nearest_vectors
 from .feistel_shards import shuffled_shards
 from .leaked_passages import leaked_passages
 from .main_text import main_texts
-from .packing import packed_documents
+from .packing import packed_sequences, sequence_pieces
 from .perplexity_filter import judged_documents
 from .shingle_links import similar_documents
 from .unigram_counts import token_counts
@@ -20,8 +20,9 @@ SHARDS = 16
 
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Where every token of every document lies in sequences of 2,048 tokens."""
-    return packed_documents(read_table(spark, root, "documents"))
+    """Pack all documents into sequences of 2,048 tokens, then list the pieces read back from them."""
+    sequences = packed_sequences(read_table(spark, root, "documents"))
+    return sequence_pieces(write_table(sequences, new_output_dir(spark, "sequences"), compression="zstd"))
 
 
 def corpus_shards(spark: SparkSession, root: str) -> DataFrame:

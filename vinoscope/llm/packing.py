@@ -5,19 +5,21 @@ lengths of all pieces form a small histogram; a linear program over filling
 patterns, whose columns a knapsack recursion prices, says how often to use each
 pattern. Every piece is ranked within its length class, and its rank alone
 decides which pattern and sequence takes it, so placing pieces is a join with a
-small table.
+small table. Tasks number their pieces as they cut them, so ranking moves no
+token ids: these are shuffled once, into their sequences.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import zlib
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,8 +30,11 @@ SEQUENCE_TOKENS = 2048
 CLASSES = 256  # length classes of the histogram: 8 tokens wide for sequences of 2,048
 END_ID = 1
 STORED_WORDS = 800_000
-RANKED_ROWS = 200_000  # pieces that one task ranks
-PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+BROADCAST_COUNTS = 2_000_000  # piece counts are sent to all tasks up to here, beyond it the join shuffles
+SEQUENCES_AT_ONCE = 1000
+PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, size int, part int, number long, planes binary"
+PLACES = ["doc_id", "start", "length", "doc_tokens", "offset"]
+SEQUENCE_SCHEMA = f"sequence_id long, ids binary, pieces array<struct<{', '.join(f'{c}: long' for c in PLACES)}>>"
 
 
 class WordIds(dict):
@@ -75,32 +80,45 @@ class WordIds(dict):
 _WORDS: dict[str, WordIds] = {}  # one per worker process
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS,
-                     keep_ids: bool = False) -> DataFrame:
-    """Token pieces of at most ``sequence_tokens`` ids, each with its CRC-32.
+def byte_planes(ids: bytes) -> bytes:
+    """32-bit numbers with all their first bytes first, then all second ones: mostly zeros at the end."""
+    return np.frombuffer(ids, dtype=np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_byte_planes(planes) -> bytes:
+    """The inverse of ``byte_planes``."""
+    return np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T.tobytes()
+
+
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Token pieces of at most ``sequence_tokens`` ids.
 
     A document is its ids followed by id 1. A null text counts as empty and
-    gives that one id. ``ids`` holds the ids as little-endian 32-bit numbers if
-    ``keep_ids``, else null.
+    gives that one id. ``size`` is the length class, ``number`` counts the
+    pieces of one class in one task (``part``), and ``planes`` holds the ids in
+    byte planes, which compress well.
     """
-    width = 4 * sequence_tokens
+    width, unit = 4 * sequence_tokens, max(1, sequence_tokens // CLASSES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _WORDS:
             _WORDS[tokenizer_path] = WordIds(tokenizer_path)
         words, end = _WORDS[tokenizer_path], np.array([END_ID], dtype="<u4").tobytes()
+        part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = words.encode(text.as_py() or "") + end
-                rows += [(doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(data) // 4,
-                          piece if keep_ids else None)
-                         for at in range(0, len(data), width) for piece in [data[at:at + width]]]
+                for at in range(0, len(data), width):
+                    piece = data[at:at + width]
+                    size = math.ceil(len(piece) / 4 / unit)
+                    rows.append((doc_id, at // 4, len(piece) // 4, len(data) // 4, size, part, seen[size], byte_planes(piece)))
+                    seen[size] += 1
             if rows:
-                types = [pa.int64()] * 5 + [pa.binary()]
+                types = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                    names=["doc_id", "start", "length", "doc_tokens", "size", "part", "number", "planes"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
@@ -175,18 +193,18 @@ def cutting_plan(demand: dict[int, int], capacity: int, gap: float = 1e-4) -> li
     return plan + [(pattern, 1) for _, pattern in bins]
 
 
-def packed_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, filling sequences with little padding.
+def placed_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and their ``place`` in it, filling sequences with little padding.
 
-    Needs the columns doc_id, start and length (1 to ``sequence_tokens``); all
-    others are carried along. Repeated and null document ids are placed like
-    any other. The input is read several times and should be a written table.
+    Needs the columns size, part and number of ``tokenized_pieces``; all others
+    are carried along. Repeated and null document ids are placed like any other.
+    The input is read several times and must be a written table.
     """
     spark = pieces.sparkSession
-    unit = max(1, sequence_tokens // CLASSES)
-    capacity = sequence_tokens // unit
-    sized = pieces.withColumn("_size", F.ceil(F.col("length") / unit).cast("int"))
-    demand = {r["_size"]: r["n"] for r in sized.groupBy("_size").agg(F.count(F.lit(1)).alias("n")).collect()}
+    capacity = sequence_tokens // max(1, sequence_tokens // CLASSES)
+    counts = pieces.groupBy("size", "part").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("size").agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("parts")).collect()
+    demand = {r["size"]: r["n"] for r in totals}
     spans, sequence, taken = [], 0, dict.fromkeys(demand, 0)
     for pattern, times in cutting_plan(demand, capacity):
         place = 0
@@ -196,36 +214,68 @@ def packed_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) ->
             place += each
         sequence += times
     # At most one row for each length class in each of about 2 * CLASSES patterns.
-    spans = spark.createDataFrame(spans, "_size int, _from long, _to long, _each long, _sequence long, _place long")
-
-    salts = math.ceil(max(demand.values(), default=1) / RANKED_ROWS)
-    salted = sized.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)))
-    sums = Window.partitionBy("_size").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (salted.groupBy("_size", "_salt").agg(F.count(F.lit(1)).alias("_n"))
-               .select("_size", "_salt", F.coalesce(F.sum("_n").over(sums), F.lit(0)).alias("_before")))
-    ranks = Window.partitionBy("_size", "_salt").orderBy("doc_id", "start")
-    ranked = (salted.withColumn("_rank", F.row_number().over(ranks))
-              .join(offsets, ["_size", "_salt"])
-              .withColumn("_rank", F.col("_rank") - 1 + F.col("_before")))
-    placed = (ranked.join(F.broadcast(spans), "_size")
-              .where((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
-              .withColumn("_rank", F.col("_rank") - F.col("_from"))
-              .withColumn("sequence_id", F.expr("_sequence + _rank div _each"))
-              .withColumn("_place", F.expr("_place + _rank % _each")))
-    earlier = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    return (placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-            .select(*pieces.columns, "sequence_id", "offset"))
-
-
-def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, keep_ids: bool = False) -> DataFrame:
-    """Tokenize and pack all ``docs`` (doc_id, text); one row for each piece.
-
-    Returns doc_id, start, length, ids_crc32, doc_tokens, sequence_id and
-    offset, and with ``keep_ids`` the ids themselves. The tokenizer file
-    defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    spans = spark.createDataFrame(spans, "size int, _from long, _to long, _each long, _sequence long, _place long")
+
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("size", "part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    if sum(r["parts"] for r in totals) <= BROADCAST_COUNTS:
+        offsets = F.broadcast(offsets)
+    rank = F.col("number") + F.col("_before")
+    return (pieces.join(offsets, ["size", "part"]).withColumn("_rank", rank)
+            .join(F.broadcast(spans), "size")
+            .where((F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
+            .withColumn("_rank", F.col("_rank") - F.col("_from"))
+            .select(*pieces.columns, F.expr("_sequence + _rank div _each").alias("sequence_id"),
+                    F.expr("_place + _rank % _each").alias("place")))
+
+
+def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sequences from their pieces, which come in order: sequence_id, doc_id, start, length, doc_tokens, planes."""
+    keys, ids, places = [], [], []  # the last sequence may go on in the next batch
+
+    def table() -> pa.RecordBatch:
+        ends = np.cumsum([0] + [len(p) for p in places])
+        columns = [pa.array(c, pa.int64()) for c in zip(*(row for rows in places for row in rows))]
+        pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names=PLACES))
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([b"".join(i) for i in ids], pa.binary()), pieces],
+                                          names=["sequence_id", "ids", "pieces"])
+
+    for batch in batches:
+        for key, *piece, planes in zip(*(c.to_pylist() for c in batch.columns[:-1]), batch.column(batch.num_columns - 1)):
+            if not keys or keys[-1] != key:
+                if len(keys) == SEQUENCES_AT_ONCE:
+                    yield table()
+                    keys, ids, places = [], [], []
+                keys.append(key)
+                ids.append([])
+                places.append([])
+                offset = 0
+            ids[-1].append(from_byte_planes(planes.as_buffer()))
+            places[-1].append((*piece, offset))
+            offset += piece[2]
+    if keys:
+        yield table()
+
+
+def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Tokenize and pack all ``docs`` (doc_id, text); one row for each sequence.
+
+    ``ids`` holds the sequence's token ids as little-endian 32-bit numbers,
+    without padding. ``pieces`` says what they are, in order: doc_id, start (in
+    the document), length, doc_tokens and offset (in the sequence). The
+    tokenizer file defaults to ``word_bpe_49k.json`` in the folder that
+    TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenized_pieces(docs, path, keep_ids=keep_ids)
-    if not keep_ids:
-        pieces = pieces.drop("ids")
-    return packed_pieces(write_table(pieces, new_output_dir(docs.sparkSession, "token-pieces")))
+    pieces = write_table(tokenized_pieces(docs, path), new_output_dir(docs.sparkSession, "token-pieces"), compression="zstd")
+    return (placed_pieces(pieces).repartition("sequence_id").sortWithinPartitions("sequence_id", "place")
+            .select("sequence_id", "doc_id", "start", "length", "doc_tokens", "planes")
+            .mapInArrow(_filled, SEQUENCE_SCHEMA))
+
+
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """Every piece in ``sequences`` with the CRC-32 of the ids that stand in its place."""
+    own_ids = "substring(ids, cast(4 * p.offset + 1 as int), cast(4 * p.length as int))"
+    return sequences.select("sequence_id", F.expr(
+        f"inline(transform(pieces, p -> struct(p.doc_id, p.start, p.length, crc32({own_ids}) as ids_crc32, p.doc_tokens, p.offset)))")
+    ).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -40,12 +40,12 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/vinoscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> DataFrame:
     """Write ``df`` as parquet at a new ``path`` and return the written table.
 
     Reading the result back cuts the lineage, so later stages start from the
     stored rows and a lost executor costs a re-read, not a recomputation. An
-    existing folder is never replaced.
+    existing folder is never replaced. ``options`` go to the writer.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
