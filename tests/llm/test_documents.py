@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vinoscope.llm import shingle_links
-from vinoscope.llm.feistel_shards import FeistelPermutation, shuffled_shards
+from vinoscope.llm.feistel_shards import FeistelPermutation, shuffled_shards, written_shards
 from vinoscope.llm.leaked_passages import edit_match, leaked_passages, without_leaks
 from vinoscope.llm.packing import WordIds, cutting_plan, packed_sequences, sequence_pieces
 from vinoscope.llm.perplexity_filter import gram_counts, judged_documents, trained_shards
@@ -40,6 +40,16 @@ def test_shards_are_even_gapless_and_repeatable(odd_docs, no_docs):
     assert shuffled_shards(no_docs, 5).count() == 0
 
 
+def test_written_shards_hold_whole_documents_in_order(odd_docs, no_docs):
+    docs = odd_docs.drop("shard")
+    shards = written_shards(docs, 3, seed=3)
+    assert Counter(tuple(r) for r in shards.select(docs.columns).collect()) == Counter(tuple(r) for r in docs.collect())
+    for path in {r.path for r in shards.select(F.input_file_name().alias("path")).collect()}:
+        slots = [r.slot for r in shards.where(F.input_file_name() == path).collect()]
+        assert "/shard=" in path and slots == sorted(slots)
+    assert written_shards(no_docs, 3).count() == 0
+
+
 def test_cutting_plan_covers_demand_with_little_waste():
     rng = random.Random(0)
     demand = dict(Counter(rng.randint(1, 256) for _ in range(20_000)))

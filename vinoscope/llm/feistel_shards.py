@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from ..session import new_output_dir, write_table
+from ..session import new_output_dir
 
 ROUNDS = 6
-BUCKET_BITS = 12  # row numbers are counted in 4,096 hash ranges, so offsets are a small table
-COPIES_PER_STEP = 10_000
+BUCKET_BITS = 16  # row numbers are counted in 65,536 hash ranges, so offsets are a small table
+ROWS_AT_ONCE = 10_000  # consecutive rows of a shard that are written together
 
 
 class FeistelPermutation:
@@ -70,30 +71,22 @@ def numbered_rows(rows: DataFrame, number: str = "row_number") -> tuple[DataFram
     """Number all rows from 0 without gaps, and count them.
 
     The order is that of a 64-bit hash of all columns, so it depends neither
-    on files nor on partitions. Equal rows are counted before the shuffle and
-    spread out again after it, so many copies of a row are never one group.
-    ``rows`` should be cheap to read twice. Map columns are not supported.
+    on files nor on partitions. Whole rows are shuffled once, by hash range.
+    ``rows`` is read twice and must be the same each time. Map columns are not
+    supported.
     """
-    columns = rows.columns
-    quoted = [F.col(f"`{c}`") for c in columns]
-    groups = (rows.groupBy(*quoted).agg(F.count(F.lit(1)).alias("_copies"))
-              .withColumn("_hash", F.xxhash64(*quoted))
-              .withColumn("_bucket", F.shiftright("_hash", 64 - BUCKET_BITS)))
-    counts = sorted(groups.groupBy("_bucket").agg(F.sum("_copies").alias("n")).collect())
+    quoted = [F.col(f"`{c}`") for c in rows.columns]
+    hashed = rows.withColumn("_hash", F.xxhash64(*quoted)).withColumn("_bucket", F.shiftright("_hash", 64 - BUCKET_BITS))
+    counts = sorted(hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
     starts, total = [], 0
     for bucket, n in counts:
         starts.append((bucket, total))
         total += n
     offsets = rows.sparkSession.createDataFrame(starts, "_bucket long, _start long")
-    before = Window.partitionBy("_bucket").orderBy("_hash", *quoted).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    step = F.lit(COPIES_PER_STEP)
-    placed = (groups.withColumn("_first", F.sum("_copies").over(before) - F.col("_copies"))
-              .join(F.broadcast(offsets), "_bucket")  # at most 2**BUCKET_BITS rows
-              .withColumn("_step", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / step))))
-              .withColumn("_copy", F.explode(F.sequence(
-                  F.col("_step") * step, F.least(F.col("_copies"), (F.col("_step") + 1) * step) - 1))))
-    return placed.select(*quoted, (F.col("_start") + F.col("_first") + F.col("_copy")).alias(number)), total
+    order = Window.partitionBy("_bucket").orderBy("_hash", *quoted)
+    placed = (hashed.withColumn("_rank", F.row_number().over(order) - 1)
+              .join(F.broadcast(offsets), "_bucket"))  # at most 2**BUCKET_BITS rows
+    return placed.select(*quoted, (F.col("_start") + F.col("_rank")).alias(number)), total
 
 
 def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -103,9 +96,7 @@ def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     and repeated rows are numbered like any other rows; an empty table stays
     empty. Existing columns named shard or slot are replaced.
     """
-    kept = rows.drop("shard", "slot")
-    kept = write_table(kept, new_output_dir(rows.sparkSession, "shard-rows"))
-    numbered, total = numbered_rows(kept, "_number")
+    numbered, total = numbered_rows(rows.drop("shard", "slot"), "_number")
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
@@ -115,3 +106,16 @@ def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
             .withColumn("shard", (F.col("_place") % shards).cast("int"))
             .withColumn("slot", F.expr(f"_place div {shards}"))
             .drop("_number", "_place"))
+
+
+def written_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """Write ``rows`` into one folder for each shard, and return them as read from there.
+
+    Files hold runs of ``ROWS_AT_ONCE`` rows in the order of their slots.
+    """
+    path = new_output_dir(rows.sparkSession, "shards")
+    (shuffled_shards(rows, shards, seed).repartition("shard", F.expr(f"slot div {ROWS_AT_ONCE}"))
+     .sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
+    schema = StructType([*rows.drop("shard", "slot").schema, StructField("slot", LongType()), StructField("shard", IntegerType())])
+    return rows.sparkSession.read.schema(schema).parquet(path)  # an empty table leaves no file to take it from

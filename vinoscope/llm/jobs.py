@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir, read_table, write_table
 from .collision_search import nearest_vectors
-from .feistel_shards import shuffled_shards
+from .feistel_shards import written_shards
 from .leaked_passages import leaked_passages
 from .main_text import main_texts
 from .packing import packed_sequences, sequence_pieces
@@ -26,18 +26,16 @@ def packed_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shuffled shard and slot of every document, shards equal in rows.
+    """Write all documents into shuffled shards equal in rows, then list what the shards hold.
 
-    ``size`` is the text's UTF-8 bytes plus one and ``text_crc32`` its
-    checksum, so that shards can be checked against the corpus. The shard
-    count is part of the shuffle, hence no ``grown_shard``.
+    ``size`` is the UTF-8 bytes plus one of the text read back and
+    ``text_crc32`` its checksum, so that shards can be checked against the
+    corpus. The shard count is part of the shuffle, hence no ``grown_shard``.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
-    return shuffled_shards(rows, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"),
-        F.lit(None).cast("int").alias("grown_shard"))
+    return written_shards(read_table(spark, root, "documents"), SHARDS).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
