@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..session import new_output_dir, read_table, write_table
 from .collision_search import nearest_vectors
 from .feistel_shards import written_shards
+from .filter_audit import audited_filters
 from .leaked_passages import leaked_passages
+from .lexical_ranking import ranked_documents
 from .main_text import main_texts
 from .packing import packed_sequences, sequence_pieces
 from .perplexity_filter import judged_documents
@@ -74,3 +76,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document and whether its language's threshold accepts it."""
     judged = judged_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return judged.select("doc_id", "lang", "perplexity", "threshold", "accepted")
+
+
+def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes from every language, in every order of applying them."""
+    return audited_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest in wording to every benchmark item."""
+    return ranked_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
