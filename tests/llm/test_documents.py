@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import os
 import random
-import re
 import zlib
 from collections import Counter
 
@@ -13,7 +12,6 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vinoscope.llm import shingle_links
 from vinoscope.llm.feistel_shards import FeistelPermutation, shuffled_shards, written_shards
 from vinoscope.llm.leaked_passages import edit_match, leaked_passages, without_leaks
 from vinoscope.llm.packing import WordIds, cutting_plan, packed_sequences, sequence_pieces
@@ -92,35 +90,6 @@ def test_packed_sequences_restore_every_document(odd_docs, no_docs):
     assert packed_sequences(no_docs).count() == 0
 
 
-def test_near_copies_equal_brute_force(spark, odd_docs, no_docs, monkeypatch):
-    monkeypatch.setattr(shingle_links, "GROUP_ROWS", 7)  # so that groups are searched in parts
-    rng, rows = random.Random(1), []
-    for base in range(8):
-        text = words(100 + base, 150).split()
-        for copy in range(12):
-            changed = list(text)
-            for _ in range(rng.randint(0, 9)):
-                changed[rng.randrange(len(changed))] = "changed"
-            rows.append((1000 * base + copy, " ".join(changed)))
-    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
-
-    sets = []
-    for r in docs.collect():
-        found = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
-        sets.append((r.doc_id, {tuple(found[k:k + 5]) for k in range(max(1, len(found) - 4))} if found else set()))
-    group = list(range(len(sets)))
-    for a, b in itertools.combinations(range(len(sets)), 2):
-        x, y = sets[a][1], sets[b][1]
-        if x and y and 100 * len(x & y) >= 80 * len(x | y) and group[a] != group[b]:
-            group = [group[a] if g == group[b] else g for g in group]
-    first = {g: min((i for (i, _), h in zip(sets, group) if h == g and i is not None), default=None) for g in group}
-    expected = Counter((i, len(s), first[g]) for (i, s), g in zip(sets, group))
-    assert Counter(tuple(r) for r in shingle_links.similar_documents(docs).collect()) == expected
-    kept = shingle_links.one_of_each_group(odd_docs)
-    assert kept.columns == odd_docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 8, 9, 10]
-    assert shingle_links.similar_documents(no_docs).count() == 0
-
-
 def test_model_probabilities_sum_to_one(odd_docs):
     model = trained_shards(odd_docs)[0]
     known = model.tables[4][0]

@@ -15,6 +15,7 @@ from .main_text import main_texts
 from .packing import packed_sequences, sequence_pieces
 from .perplexity_filter import judged_documents
 from .shingle_links import similar_documents
+from .signature_copies import near_copy_groups
 from .unigram_counts import token_counts
 from .warc_archives import read_records, written_archives
 
@@ -86,3 +87,8 @@ def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents closest in wording to every benchmark item."""
     return ranked_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies by word pairs that every document belongs to, and which document of it to keep."""
+    return near_copy_groups(read_table(spark, root, "documents"))

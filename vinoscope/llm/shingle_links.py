@@ -2,9 +2,8 @@
 
 Documents with equal shingle sets are one set from the start. Sets that agree
 on several min-hash keys meet in a group; within it an inverted index maps
-shingles to sets. A set similar to the group's first is settled at once. For
-every other set, DivideSkip finds its partners: the short inverted lists are
-merged by a heap, sets that occur often enough there are looked up in the long
+shingles to sets. DivideSkip finds the partners of a set: its short inverted
+lists are merged, sets that occur often enough there are looked up in the long
 lists by binary search, and those that reach the required overlap are linked.
 
 Two sets with a similarity of 0.8 miss each other in all groups with a
@@ -13,24 +12,20 @@ probability of about one in ten million; links that are found are exact.
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir, write_table
+from .group_links import group_components
 
 WORDS = 5  # in a shingle
 PERCENT = 80  # least intersection in percent of the union
 KEYS, AGREED = 24, 8  # min-hash keys of a set, and how many of them some other set must share
-GROUP_ROWS = 1_000  # sets that a task compares with each other
-BROADCAST_IDS = 5_000_000  # ids are sent to all tasks up to here, beyond it the join shuffles
+PART_SIZE = 12_000_000  # bytes of shingle sets that one search compares
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 FACTORS = np.random.default_rng(5).integers(0, 2**63, KEYS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -41,18 +36,18 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: Iterator[str | None]) -> Iterator[np.ndarray]:
-    """Sorted 64-bit hashes of each text's distinct shingles.
+def shingle_sets(texts: Iterator[str | None], words: int = WORDS) -> Iterator[np.ndarray]:
+    """Sorted 64-bit hashes of each text's distinct shingles of so many ``words``.
 
     Letters A to Z count as lower case and ASCII white space separates words. A
-    text with fewer than five words has them all as its only shingle; one
-    without words has none.
+    text with fewer words has them all as its only shingle; one without words
+    has none.
     """
     up = down = np.zeros(0, dtype=np.uint64)
     for text in texts:
@@ -68,211 +63,129 @@ def shingle_sets(texts: Iterator[str | None]) -> Iterator[np.ndarray]:
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((chars + np.uint64(1)) * up[:len(data)], out=sums[1:])
         begins, ends = np.append(0, blanks + 1), np.append(blanks, len(data))
-        if len(begins) > WORDS:
-            begins, ends = begins[:1 - WORDS], ends[WORDS - 1:]
+        if len(begins) > words:
+            begins, ends = begins[:1 - words], ends[words - 1:]
         else:
             begins, ends = begins[:1], ends[-1:]
-        yield np.unique(_mixed((sums[ends] - sums[begins]) * down[begins]))
+        yield np.unique(mixed((sums[ends] - sums[begins]) * down[begins]))
+
+
+def set_name(shingles: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int(mixed(shingles * FACTORS[0]).sum(dtype=np.uint64).view(np.int64))
 
 
 def set_digests(docs: DataFrame) -> DataFrame:
-    """For every document the size, identity and min-hash keys of its shingle set."""
+    """For every document the size, identity and min-hash keys of its shingle set, and a hash of its text."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, names, keys = [], [], []
-            for shingles in shingle_sets(t.as_py() for t in batch.column(1)):
+            for shingles in shingle_sets(t.as_py() for t in batch.column(2)):
                 sizes.append(len(shingles))
-                names.append(_mixed(shingles * FACTORS[0]).sum(dtype=np.uint64))
-                keys.append((shingles[:, None] * FACTORS).min(axis=0) if len(shingles) else None)
+                names.append(set_name(shingles))
+                keys.append((shingles[:, None] * FACTORS).min(axis=0).view(np.int64) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(names, dtype=np.uint64).view(np.int64)),
-                 pa.array([None if k is None else k.view(np.int64) for k in keys], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "keys"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(
+        digest, "doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>")
 
 
-def linked(shared, size, other):
-    """Whether an intersection of ``shared`` makes sets of two sizes similar."""
-    return 100 * shared >= PERCENT * (size + other - shared)
+def stored_sets(docs: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFrame:
+    """Shingle sets of the documents that ``wanted`` (first_id) names: set_id, data."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(shingle_sets((t.as_py() for t in batch.column(0)), words))
+            yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
+                                             names=["set_id", "data"])
+
+    texts = docs.join(wanted.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    return write_table(texts.mapInArrow(shingles, "set_id long, data binary").dropDuplicates(["set_id"]), new_output_dir(docs.sparkSession, "shingles"))
 
 
 class ShingleIndex:
-    """Inverted lists of the sets in a group, one after another in two flat arrays."""
+    """Inverted lists of the sets in a group, one after another in flat arrays."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, items: list[bytes]):
+        sets = [np.frombuffer(data, dtype=np.uint64) for data in items]
         self.sizes = np.array([len(s) for s in sets])
-        flat, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
-        order = np.argsort(flat, kind="stable")
-        self.owners = owners[order]
-        self.shingles, self.starts, self.lengths = np.unique(flat[order], return_index=True, return_counts=True)
-        self.entries = np.repeat(np.arange(len(self.shingles)), self.lengths) * len(sets) + self.owners
-
-    def partners(self, query: np.ndarray, known: Callable[[int], bool]) -> Iterator[int]:
-        """Sets linked to ``query`` (one of the group), by DivideSkip; ``known`` ones are passed over."""
-        lists = np.searchsorted(self.shingles, query)
+        self.begins = np.append(0, np.cumsum(self.sizes))
+        self.lists, self.lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+        self.starts = np.append(0, np.cumsum(self.lengths))
+        self.entries = np.sort(self.lists * len(sets) + np.repeat(np.arange(len(sets)), self.sizes))
+
+    def linked_to(self, item: int) -> np.ndarray:
+        """Other sets that are similar to that of ``item``, by DivideSkip."""
+        size, lists = self.sizes[item], self.lists[self.begins[item]:self.begins[item + 1]]
         lists = lists[np.argsort(self.lengths[lists], kind="stable")]
-        least = -(-PERCENT * len(query) // 100)  # a partner shares so many shingles at least
-        short, long = lists[:len(lists) - least + 1], lists[len(lists) - least + 1:]
-        merged = heapq.merge(*(self.owners[k:k + n].tolist() for k, n in zip(self.starts[short], self.lengths[short])))
-        for other, hits in groupby(merged):
-            if not known(other):
-                probes = long * len(self.sizes) + other
-                at = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
-                shared = sum(1 for _ in hits) + int((self.entries[at] == probes).sum())
-                if linked(shared, len(query), int(self.sizes[other])):
-                    yield other
-
-
-def group_links(sets: list[np.ndarray], components: list, asked: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links (positions in ``sets``) that connect what is similar in a group.
-
-    The first set is compared with all others at once. The sets that stay apart
-    from it, or those that ``asked`` marks, are then searched for in the group.
-    Sets that already have a component in common need no link.
-    """
-    sizes, links = np.array([len(s) for s in sets]), []
-    parent = {c: c for c in components}
-
-    def root(k: int):
-        c = components[k]
-        while parent[c] != c:
-            parent[c] = c = parent[parent[c]]
-        return c
-
-    def join(a: int, b: int) -> None:
-        if root(a) != root(b):
-            parent[root(b)] = root(a)
-            links.append((a, b))
-
-    shared = np.add.reduceat(np.isin(np.concatenate(sets), sets[0]), np.append(0, np.cumsum(sizes)[:-1]))
-    for k in np.flatnonzero(linked(shared, sizes, sizes[0])).tolist():
-        join(0, k)
-    rest = [k for k in range(1, len(sets)) if root(k) != root(0)] if asked is None else np.flatnonzero(asked).tolist()
-    if rest and len(sets) > 2:
-        index = ShingleIndex(sets)
-        for k in rest:
-            for other in index.partners(sets[k], lambda other: root(other) == root(k)):
-                join(k, other)
-    return links
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """Component of every set in ``links`` (a, b): set_id, component.
-
-    Every set joins its smallest neighbour and links are redrawn between the
-    joined sets, which at least halves the sets that still have links.
-    """
-    spark = links.sparkSession
-    keep = lambda table: write_table(table, new_output_dir(spark, "components"))
-    edges = keep(links.union(links.select("b", "a")).distinct())
-    found = keep(edges.select(F.col("a").alias("set_id"), F.col("a").alias("component")).distinct())
-    while not edges.isEmpty():
-        parents = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to"))
-        parents = keep(parents)
-        found = keep(found.join(parents, found["component"] == parents["a"], "left")
-                     .select("set_id", F.coalesce("to", "component").alias("component")))
-        ends = parents.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
-        edges = keep(edges.join(parents, "a").join(ends, "b").where("to <> to_b")
-                     .select(F.col("to").alias("a"), F.col("to_b").alias("b")).distinct())
-    return found
-
-
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Component of every document in ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
-
-    ``component_id`` is the smallest doc_id that links lead to, the document's
-    own included. Documents without words are linked with nothing, not even
-    with each other; repeated rows are returned as often as they occur.
-    """
-    spark = docs.sparkSession
-    keep = lambda table, name: write_table(table, new_output_dir(spark, name))
+        least = -(-PERCENT * size // 100)  # a partner shares so many shingles at least
+        short, long = lists[:size - least + 1], lists[size - least + 1:]
+        short = short[self.lengths[short] > 1]
+        if not len(short):
+            return short
+        merged = np.concatenate([self.entries[k:k + n] for k, n in zip(self.starts[short].tolist(), self.lengths[short].tolist())]) % len(self.sizes)
+        others, hits = np.unique(merged, return_counts=True)
+        both = size + self.sizes[others]
+        needed = -(-PERCENT * both // (100 + PERCENT))  # shared shingles that make two sets similar
+        possible = (hits + len(long) >= needed) & (np.minimum(size, self.sizes[others]) >= needed) & (others != item)
+        others, hits, needed = others[possible], hits[possible], needed[possible]
+        probes = others[:, None] + long * len(self.sizes)
+        at = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
+        return others[hits + np.count_nonzero(self.entries[at] == probes, axis=1) >= needed]
+
+
+def document_groups(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text) with text_hash, n_shingles, component (null without words) and component_id."""
+    keep = lambda table, name: write_table(table, new_output_dir(docs.sparkSession, name))
     digests = keep(set_digests(docs), "set-digests")
-    sets = keep(digests.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")), "sets")
+    sets = keep(digests.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")), "sets")
 
     # Each key value is led by its smallest set; a set meets others where it shares enough keys.
     keyed = sets.select("set_id", F.posexplode("keys").alias("place", "key"))
     leaders = keyed.groupBy("place", "key").agg(F.min("set_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     met = (keyed.join(leaders, ["place", "key"]).groupBy("set_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set("leader").alias("leaders"))
            .where(F.col("n") >= AGREED).select("set_id", F.explode("leaders").alias("leader")))
-    met = keep(met.union(met.select("leader", "leader")).distinct(), "groups")
-    sizes = met.groupBy("leader").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    parts = keep(sizes.select("leader", F.ceil(F.col("members") / GROUP_ROWS).cast("int").alias("parts"), "members"), "group-sizes")
-    members = met.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    members = keep(met.union(met.select("leader", "leader")).distinct().join(sets.drop("keys"), "set_id")
+                   .withColumn("size", 8 * F.col("n_shingles")), "groups")
+    component = group_components(members.select("set_id", "leader", "size"), stored_sets(docs, members), ShingleIndex, PART_SIZE)
+    return named_groups(digests, sets, component)
 
-    wanted = members.select("set_id").distinct().join(sets.select("set_id", "first_id"), "set_id").select(F.col("first_id").alias("doc_id"))
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(t.as_py() for t in batch.column(0)))
-            names = np.array([_mixed(s * FACTORS[0]).sum(dtype=np.uint64) for s in found], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array([s.tobytes() for s in found], pa.binary())],
-                                             names=["set_id", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
-    stored = keep(texts.mapInArrow(shingles, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingles")
-
-    total = parts.agg(F.sum("members")).first()[0] or 0
-    buckets = math.ceil(total / GROUP_ROWS) or 1
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        for _, group in rows.groupby(["leader", "part"], sort=False):
-            group = group.sort_values(["first", "set_id"], ascending=[False, True])
-            arrays = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
-            names = group["set_id"].to_list()
-            asked = group["asked"].to_numpy() if group["asked"].any() else None
-            links += [(names[a], names[b]) for a, b in group_links(arrays, group["component"].to_list(), asked)]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    def searched(rows: DataFrame) -> DataFrame:
-        rows = rows.join(stored, "set_id").withColumn("bucket", F.pmod(F.xxhash64("leader", "part"), F.lit(buckets)))
-        return rows.groupBy("bucket").applyInPandas(search, "a long, b long")
-
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    columns = ["set_id", "leader", "part", "component", "first", "asked"]
-    first = F.col("set_id") == F.col("leader")
-    leading = members.where(first).withColumn("part", everywhere)
-    links = keep(searched(members.where(~first).union(leading.select(members.columns))
-                          .withColumns({"component": F.col("set_id"), "first": first, "asked": F.lit(False)}).select(columns)), "links")
-    component = connected(links)
-
-    # Large groups are searched in parts: what is not connected with the leader there has yet to meet the other parts.
-    large = members.where("parts > 1")
-    if not large.isEmpty():
-        named = component.select(F.col("set_id").alias("leader"), F.col("component").alias("leading"))
-        apart = (large.where(~first).join(component, "set_id", "left").join(named, "leader", "left")
-                 .where(~F.coalesce(F.col("component") == F.col("leading"), F.lit(False)))
-                 .select(*large.columns).withColumn("home", F.col("part")).withColumn("part", everywhere))
-        apart = keep(apart.where("part <> home").select("set_id", "leader", "part"), "apart")
-        if not apart.isEmpty():
-            visited = apart.select("leader", "part").distinct()
-            hosts = large.where(~first).join(visited, ["leader", "part"], "left_semi")
-            again = (hosts.select("set_id", "leader", "part").withColumn("asked", F.lit(False))
-                     .union(apart.withColumn("asked", F.lit(True))).withColumn("first", F.lit(False))
-                     .join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-            component = connected(links.union(keep(searched(again.select(columns)), "links")))
-
-    lowest = (sets.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-    ids = lowest.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lowest.join(ids, "component").select("set_id", "component_id")
-    worded = digests.where("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
-    return worded.union(digests.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+def named_groups(digests: DataFrame, sets: DataFrame, component: DataFrame) -> DataFrame:
+    """``digests`` with the component of their set and the smallest doc_id in it."""
+    named = sets.join(component, "set_id", "left").select("set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
+    lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = named.join(lowest, "component").select("set_id", "component", "component_id")
+    wordless = digests.where("n_shingles = 0").withColumns({"component": F.lit(None).cast("long"), "component_id": F.col("doc_id")})
+    return digests.where("n_shingles > 0").join(named, "set_id").unionByName(wordless)
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Component of every document in ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+
+    ``component_id`` is the smallest doc_id that links lead to, the document's
+    own included. Documents without words are linked with nothing, not even
+    with each other; repeated rows are returned as often as they occur.
+    """
+    return document_groups(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with a single document of every group of near copies, the one with the smallest doc_id.
+    """``docs`` with a single row of every group of near copies, the one with the smallest doc_id.
 
-    All columns are kept. Of rows that share a doc_id, one stays for each
-    different text; documents without words all stay.
+    All columns are kept. Rows are judged by their text, so a doc_id that occurs
+    with texts of two groups can stay for one and go for the other. A row
+    without an id stays only where its group has none with an id; documents
+    without words all stay.
     """
-    groups = write_table(similar_documents(docs), new_output_dir(docs.sparkSession, "near-copies"))
-    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    ids = write_table(ids.where("first_id <> doc_id or n > 1"), new_output_dir(docs.sparkSession, "copied-ids"))
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    single = docs.join(ids, "doc_id", "left_anti")
-    repeated = docs.join(ids.where("first_id = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.select(docs.columns).unionByName(repeated.select(docs.columns))
+    keep = lambda table, name: write_table(table, new_output_dir(docs.sparkSession, name))
+    row = [F.coalesce("doc_id", F.lit(2**63 - 1)).alias("row_id"), F.col("text_hash").alias("row_hash")]
+    groups = keep(document_groups(docs).where("component IS NOT NULL").groupBy("component", *row).agg(F.count(F.lit(1)).alias("n")), "near-copies")
+    first = groups.groupBy("component").agg(F.min(F.struct("row_id", "row_hash")).alias("first"), F.sum("n").alias("total")).where("total > 1")
+    copies = groups.join(first, "component").withColumn("stays", (F.col("first.row_id") == F.col("row_id")) & (F.col("first.row_hash") == F.col("row_hash")))
+    copies = keep(copies.where("NOT stays OR n > 1").select("row_id", "row_hash", "stays"), "copied-rows")
+    same = (F.coalesce(docs["doc_id"], F.lit(2**63 - 1)) == copies["row_id"]) & (F.xxhash64(docs["text"]) == copies["row_hash"])
+    repeated = docs.join(copies.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(copies, same, "left_anti").unionByName(repeated)
