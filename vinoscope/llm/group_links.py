@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir, write_table
 
-BUCKET_PARTS = 4  # so many full parts, or any number of small groups of that size together, are handed to Python at once
+BUCKETS = 12  # small groups are handed to Python together, up to a part's size divided by this
 
 
 class GroupIndex(Protocol):
@@ -80,7 +80,7 @@ def group_components(members: DataFrame, items: DataFrame, index: Callable[[list
     groups = members.groupBy("leader").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("n")).where("n > 1")
     groups = keep(groups.select("leader", "total", F.ceil(F.col("total") / part_size).cast("int").alias("parts")), "group-parts")
     placed = members.join(groups, "leader").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-    buckets = math.ceil((groups.agg(F.sum("total")).first()[0] or 0) / part_size / BUCKET_PARTS) or 1
+    buckets = math.ceil((groups.agg(F.sum("total")).first()[0] or 0) * BUCKETS / part_size) or 1
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         links = []

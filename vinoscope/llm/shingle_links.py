@@ -25,6 +25,8 @@ from .group_links import group_components
 WORDS = 5  # in a shingle
 PERCENT = 80  # least intersection in percent of the union
 KEYS, AGREED = 24, 8  # min-hash keys of a set, and how many of them some other set must share
+PROBE_COST = 32  # looking a set up in a list costs as much as reading so many of its entries
+SET_BYTES = 800  # what a set costs besides its shingles
 PART_SIZE = 12_000_000  # bytes of shingle sets that one search compares
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 FACTORS = np.random.default_rng(5).integers(0, 2**63, KEYS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,6 +116,12 @@ class ShingleIndex:
         self.lists, self.lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
         self.starts = np.append(0, np.cumsum(self.lengths))
         self.entries = np.sort(self.lists * len(sets) + np.repeat(np.arange(len(sets)), self.sizes))
+        self.owners = self.entries % len(sets)
+
+    def occurrences(self, lists: np.ndarray) -> np.ndarray:
+        """How often every set occurs in ``lists``."""
+        spans = zip(self.starts[lists].tolist(), self.lengths[lists].tolist())
+        return np.bincount(np.concatenate([self.owners[k:k + n] for k, n in spans]), minlength=len(self.sizes))
 
     def linked_to(self, item: int) -> np.ndarray:
         """Other sets that are similar to that of ``item``, by DivideSkip."""
@@ -124,15 +132,17 @@ class ShingleIndex:
         short = short[self.lengths[short] > 1]
         if not len(short):
             return short
-        merged = np.concatenate([self.entries[k:k + n] for k, n in zip(self.starts[short].tolist(), self.lengths[short].tolist())]) % len(self.sizes)
-        others, hits = np.unique(merged, return_counts=True)
-        both = size + self.sizes[others]
-        needed = -(-PERCENT * both // (100 + PERCENT))  # shared shingles that make two sets similar
-        possible = (hits + len(long) >= needed) & (np.minimum(size, self.sizes[others]) >= needed) & (others != item)
-        others, hits, needed = others[possible], hits[possible], needed[possible]
-        probes = others[:, None] + long * len(self.sizes)
-        at = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
-        return others[hits + np.count_nonzero(self.entries[at] == probes, axis=1) >= needed]
+        hits = self.occurrences(short)
+        needed = -(-PERCENT * (size + self.sizes) // (100 + PERCENT))  # shared shingles that make two sets similar
+        others = np.flatnonzero((hits > 0) & (hits + len(long) >= needed) & (needed <= np.minimum(size, self.sizes)))
+        others = others[others != item]
+        if PROBE_COST * len(others) * len(long) < self.lengths[long].sum():
+            probes = others[:, None] + long * len(self.sizes)
+            at = np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)
+            more = np.count_nonzero(self.entries[at] == probes, axis=1)
+        else:  # so many sets are left that reading the long lists is cheaper than looking each set up
+            more = self.occurrences(long)[others] if len(long) else 0
+        return others[hits[others] + more >= needed[others]]
 
 
 def document_groups(docs: DataFrame) -> DataFrame:
@@ -148,7 +158,7 @@ def document_groups(docs: DataFrame) -> DataFrame:
     met = (keyed.join(leaders, ["place", "key"]).groupBy("set_id").agg(F.count(F.lit(1)).alias("n"), F.collect_set("leader").alias("leaders"))
            .where(F.col("n") >= AGREED).select("set_id", F.explode("leaders").alias("leader")))
     members = keep(met.union(met.select("leader", "leader")).distinct().join(sets.drop("keys"), "set_id")
-                   .withColumn("size", 8 * F.col("n_shingles")), "groups")
+                   .withColumn("size", 8 * F.col("n_shingles") + SET_BYTES), "groups")
     component = group_components(members.select("set_id", "leader", "size"), stored_sets(docs, members), ShingleIndex, PART_SIZE)
     return named_groups(digests, sets, component)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir, write_table
 from .group_links import group_components
-from .shingle_links import PART_SIZE, ShingleIndex, mixed, named_groups, set_name, shingle_sets, stored_sets
+from .shingle_links import PART_SIZE, SET_BYTES, ShingleIndex, mixed, named_groups, set_name, shingle_sets, stored_sets
 
 WORDS = 2  # in a shingle
 CHUNKS, WIDTH = 16, 5
@@ -105,7 +105,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("data").alias("data")), "sets")
     near = near_signature_groups(sets)
 
-    members = near.join(sets, "set_id").select("set_id", F.col("component").alias("leader"), (8 * F.col("n_shingles")).alias("size"), "first_id")
+    members = near.join(sets, "set_id").select("set_id", F.col("component").alias("leader"), (8 * F.col("n_shingles") + SET_BYTES).alias("size"), "first_id")
     component = group_components(members.drop("first_id"), stored_sets(ids, members, WORDS), ShingleIndex, PART_SIZE)
     return named_groups(digests, sets, component).select(
         "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
