@@ -38,6 +38,14 @@ def test_shards_are_even_gapless_and_repeatable(odd_docs, no_docs):
     assert shuffled_shards(no_docs, 5).count() == 0
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["row", "_hash", "_bucket", "_start", "_rank", "number", "_place", "a.b"]
+    rows = spark.createDataFrame([tuple(range(k, k + 8)) for k in range(20)], names)
+    shards = shuffled_shards(rows, 3)
+    assert shards.columns == [*names, "shard", "slot"]
+    assert sorted(tuple(r)[:8] for r in shards.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
 def test_written_shards_hold_whole_documents_in_order(odd_docs, no_docs):
     docs = odd_docs.drop("shard")
     shards = written_shards(docs, 3, seed=3)
@@ -64,7 +72,7 @@ def test_word_ids_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own, whole = WordIds(path), Tokenizer.from_file(path)
     for text in ("It's Don'T we'LL", "ΟΔΥΣΣΕΥΣ ΣΑΣ. Σ.", "İstanbul é ẞ", "tab\tsep\r\nx", "", " a..b. ,. ., ", "12.5, 3. x́. café́,"):
-        assert own.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert np.frombuffer(own.encode(text), np.uint16).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_packed_sequences_restore_every_document(odd_docs, no_docs):
@@ -129,8 +137,11 @@ def test_leaks_with_edits_are_found_and_clean_text_is_left_alone(spark, odd_docs
     edited = item[:30] + "X" + item[31:60] + item[62:]
     docs = spark.createDataFrame([(1, words(1, 90) + " " + item.upper().replace(" ", "\n ") + " end"), (2, edited), (3, words(5, 400)), (4, item[:70])],
                                  "doc_id long, text string")
-    benchmark = spark.createDataFrame([(7, item), (7, item), (8, "short"), (9, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (7, item), (8, "What is art?"), (9, None), (10, " ")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id, r.distance) for r in leaked_passages(docs, benchmark).collect()) == [(1, 7, 0), (2, 7, 3)]
+    short = spark.createDataFrame([(1, "So what IS\nart? He"), (2, "what is art?"), (3, "somewhat is art?"), (4, "what is art?s"), (5, "what is arts?"),
+                                   (6, "somewhat is art? what is art?")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in leaked_passages(short, benchmark).collect()) == [1, 2, 6]
     assert sorted(r.doc_id for r in without_leaks(docs, benchmark).collect()) == [3, 4]
     assert without_leaks(odd_docs, benchmark).count() == odd_docs.count()
     assert leaked_passages(no_docs, benchmark).count() == 0

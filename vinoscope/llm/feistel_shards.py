@@ -67,8 +67,8 @@ class FeistelPermutation:
         return self._walk(places, back=True)
 
 
-def numbered_rows(rows: DataFrame, number: str = "row_number") -> tuple[DataFrame, int]:
-    """Number all rows from 0 without gaps, and count them.
+def numbered_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """All rows as ``row``, with ``number`` from 0 without gaps, and how many there are.
 
     The order is that of a 64-bit hash of all columns, so it depends neither
     on files nor on partitions. Whole rows are shuffled once, by hash range.
@@ -76,17 +76,18 @@ def numbered_rows(rows: DataFrame, number: str = "row_number") -> tuple[DataFram
     supported.
     """
     quoted = [F.col(f"`{c}`") for c in rows.columns]
-    hashed = rows.withColumn("_hash", F.xxhash64(*quoted)).withColumn("_bucket", F.shiftright("_hash", 64 - BUCKET_BITS))
-    counts = sorted(hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
+    hashed = (rows.select(F.struct(*quoted).alias("row"), F.xxhash64(*quoted).alias("hash"))
+              .withColumn("bucket", F.shiftright("hash", 64 - BUCKET_BITS)))
+    counts = sorted(hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect())
     starts, total = [], 0
     for bucket, n in counts:
         starts.append((bucket, total))
         total += n
-    offsets = rows.sparkSession.createDataFrame(starts, "_bucket long, _start long")
-    order = Window.partitionBy("_bucket").orderBy("_hash", *quoted)
-    placed = (hashed.withColumn("_rank", F.row_number().over(order) - 1)
-              .join(F.broadcast(offsets), "_bucket"))  # at most 2**BUCKET_BITS rows
-    return placed.select(*quoted, (F.col("_start") + F.col("_rank")).alias(number)), total
+    offsets = rows.sparkSession.createDataFrame(starts, "bucket long, start long")
+    order = Window.partitionBy("bucket").orderBy("hash", "row")
+    placed = (hashed.withColumn("rank", F.row_number().over(order) - 1)
+              .join(F.broadcast(offsets), "bucket"))  # at most 2**BUCKET_BITS rows
+    return placed.select("row", (F.col("start") + F.col("rank")).alias("number")), total
 
 
 def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -96,16 +97,14 @@ def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     and repeated rows are numbered like any other rows; an empty table stays
     empty. Existing columns named shard or slot are replaced.
     """
-    numbered, total = numbered_rows(rows.drop("shard", "slot"), "_number")
+    numbered, total = numbered_rows(rows.drop("shard", "slot"))
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(FeistelPermutation(total, seed).place(numbers.to_numpy()))
 
-    return (numbered.withColumn("_place", place("_number"))
-            .withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.expr(f"_place div {shards}"))
-            .drop("_number", "_place"))
+    return (numbered.select("row", place("number").alias("place"))
+            .select("row.*", (F.col("place") % shards).cast("int").alias("shard"), F.expr(f"place div {shards}").alias("slot")))
 
 
 def written_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:

@@ -3,7 +3,8 @@
 A passage with at most ``k`` edits, cut into ``k + 1`` pieces, keeps at least
 one piece unchanged. One automaton finds all pieces of all benchmark items in a
 single pass over a text; around each hit, Myers' bit-parallel algorithm gives
-the edit distance of the whole item.
+the edit distance of the whole item. Short items are phrases that
+clean text may nearly hold too, so they count only word for word.
 
 Both sides are compared in lower case with single blanks.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 EDITS_PER_HUNDRED = 5  # allowed edits for each hundred characters of an item
-LEAST_CHARS = 40  # shorter items are phrases that clean text may hold too
+LEAST_CHARS = 40  # shorter items must occur unchanged, as whole words
 BLOCK_CHARS = 4_000_000  # benchmark text that tasks search for at once
 LEAK_SCHEMA = "doc_id long, item_id long, distance int, at long"
 
@@ -46,13 +47,18 @@ def edit_match(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether a part of ``text`` neither begins nor ends inside a word."""
+    return not (begin and text[begin - 1].isalnum()) and not text[end:end + 1].isalnum()
+
+
 class PassageIndex:
     """Pieces of benchmark items in one Aho-Corasick automaton."""
 
     def __init__(self, items: list[tuple[int, str]], edits_per_hundred: int = EDITS_PER_HUNDRED):
         self.items, self.pieces = [], ahocorasick.Automaton()
         for item_id, text in items:
-            edits = len(text) * edits_per_hundred // 100
+            edits = len(text) * edits_per_hundred // 100 if len(text) >= LEAST_CHARS else 0
             number, cuts = len(self.items), [len(text) * k // (edits + 1) for k in range(edits + 2)]
             self.items.append((item_id, text, edits))
             for begin, end in zip(cuts, cuts[1:]):
@@ -73,6 +79,8 @@ class PassageIndex:
                 if (number, begin) in tried or best.get(number, (edits + 1,))[0] == 0:
                     continue
                 tried.add((number, begin))
+                if len(item) < LEAST_CHARS and not whole_words(text, begin, at + 1):
+                    continue
                 left = max(0, begin - edits)
                 distance, stop = edit_match(item, text[left:begin + len(item) + edits])
                 if distance < best.get(number, (edits + 1,))[0]:
@@ -86,7 +94,7 @@ def passage_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").distinct().toLocalIterator():
         text = normalized(text)
-        if len(text) >= LEAST_CHARS:
+        if text:
             if block and size + len(text) > BLOCK_CHARS:
                 yield block
                 block, size = [], 0
@@ -100,7 +108,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``at`` is where the closest match begins in the normalized text. Null and
     empty texts hold nothing, repeated documents are each reported, and items
-    under ``LEAST_CHARS`` characters are not searched for.
+    without text are not searched for. Those under ``LEAST_CHARS`` characters
+    are found only unchanged and between other words.
     """
     def search(items: list[tuple[int, str]]) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,7 @@ SEQUENCE_SCHEMA = f"sequence_id long, ids binary, pieces array<struct<{', '.join
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian bytes, encoded when first asked for.
+    """Token ids of words as bytes, two for each id, encoded when first asked for.
 
     The tokenizer lower-cases and never joins text across blanks or a closing
     full stop, so the ids of a text are those of its parts, one after another.
@@ -48,15 +48,17 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError(f"{path} has more than 65,536 tokens")
         self.model = self.tokenizer.model
         # Plain letters can go straight to the model if the steps before it leave them alone.
         self.direct = self._ids("reading") == self._model_ids("reading")
 
     def _ids(self, word: str) -> bytes:
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _model_ids(self, word: str) -> bytes:
-        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        return array("H", [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         lower = word.lower()
@@ -81,13 +83,14 @@ _WORDS: dict[str, WordIds] = {}  # one per worker process
 
 
 def byte_planes(ids: bytes) -> bytes:
-    """32-bit numbers with all their first bytes first, then all second ones: mostly zeros at the end."""
-    return np.frombuffer(ids, dtype=np.uint8).reshape(-1, 4).T.tobytes()
+    """16-bit numbers with all their first bytes first, then all second ones, which compress well."""
+    return ids[::2] + ids[1::2]
 
 
-def from_byte_planes(planes) -> bytes:
-    """The inverse of ``byte_planes``."""
-    return np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T.tobytes()
+def from_byte_planes(planes) -> np.ndarray:
+    """The numbers in ``byte_planes``."""
+    first, second = np.frombuffer(planes, dtype=np.uint8).reshape(2, -1).astype("<u4")
+    return first + (second << 8)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -98,12 +101,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int
     pieces of one class in one task (``part``), and ``planes`` holds the ids in
     byte planes, which compress well.
     """
-    width, unit = 4 * sequence_tokens, max(1, sequence_tokens // CLASSES)
+    width, unit = 2 * sequence_tokens, max(1, sequence_tokens // CLASSES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _WORDS:
             _WORDS[tokenizer_path] = WordIds(tokenizer_path)
-        words, end = _WORDS[tokenizer_path], np.array([END_ID], dtype="<u4").tobytes()
+        words, end = _WORDS[tokenizer_path], array("H", [END_ID]).tobytes()
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
@@ -111,8 +114,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int
                 data = words.encode(text.as_py() or "") + end
                 for at in range(0, len(data), width):
                     piece = data[at:at + width]
-                    size = math.ceil(len(piece) / 4 / unit)
-                    rows.append((doc_id, at // 4, len(piece) // 4, len(data) // 4, size, part, seen[size], byte_planes(piece)))
+                    size = math.ceil(len(piece) / 2 / unit)
+                    rows.append((doc_id, at // 2, len(piece) // 2, len(data) // 2, size, part, seen[size], byte_planes(piece)))
                     seen[size] += 1
             if rows:
                 types = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.int64(), pa.binary()]
@@ -237,7 +240,7 @@ def _filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum([0] + [len(p) for p in places])
         columns = [pa.array(c, pa.int64()) for c in zip(*(row for rows in places for row in rows))]
         pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names=PLACES))
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([b"".join(i) for i in ids], pa.binary()), pieces],
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([np.concatenate(i).tobytes() for i in ids], pa.binary()), pieces],
                                           names=["sequence_id", "ids", "pieces"])
 
     for batch in batches:
