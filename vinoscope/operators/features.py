@@ -24,9 +24,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vinoscope.operators.joins import spread_lookup
 from vinoscope.schemas import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES, ROW_KEY
 from vinoscope.session import new_output_dir, write_table
 
+SMALL_CATEGORY = 10_000  # values of a column that every task may hold
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -104,8 +107,12 @@ class Vocabulary:
         """
         for c in self.spec.categorical:
             known = self.index.where(F.col("column_name") == c).select(
-                F.col("category").alias("_category"), F.col("idx").alias(self.index_column(c)))
-            df = df.join(known, df[c] == known["_category"], "left").drop("_category")
+                F.col("category").alias("_category"), F.col("idx").alias(self.index_column(c)), F.col("n_rows").alias("n"))
+            if self.sizes[c] <= SMALL_CATEGORY:
+                df = df.join(F.broadcast(known.drop("n")), F.col(c) == F.col("_category"), "left").drop("_category")
+            else:
+                features = [*self.spec.categorical, *self.spec.numeric]
+                df = spread_lookup(df.withColumn("_category", F.col(c)), known, "_category", self.n_rows, features).drop("_category")
             if handle_invalid == "skip":
                 df = df.where(F.col(self.index_column(c)).isNotNull())
             else:

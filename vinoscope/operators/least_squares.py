@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinoscope.operators.features import array_literal
+from vinoscope.operators.joins import spread_lookup
 from vinoscope.session import new_output_dir, write_table
 
 NO_SLOT = -1  # group of the rows that set no indicator of the block
@@ -48,15 +49,15 @@ class LeastSquaresModel:
 
     block: tuple[int, int]      # first slot of the indicator block and the slot after its last
     coefficients: np.ndarray    # of the other slots, in slot order
-    effects: DataFrame          # slot, effect: level of the rows that set this indicator
+    effects: DataFrame          # slot, n, effect: rows that set this indicator, and their level
     intercept: float            # level of rows without an indicator, or with one never seen
     n_rows: int
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``prediction``; every row is kept."""
-        effects = self.effects.select(F.col("slot").alias("_slot"), "effect")
-        return (frame.withColumn("_slot", group_slot(self.block))
-                .join(effects, "_slot", "left")
+        effects = self.effects.select(F.col("slot").alias("_slot"), "n", "effect")
+        return (spread_lookup(frame.withColumn("_slot", group_slot(self.block)), effects, "_slot", self.n_rows,
+                              ["feature_indices", "feature_values"])
                 .withColumn("prediction", F.coalesce("effect", F.lit(self.intercept)) + self._others())
                 .drop("_slot", "effect"))
 
@@ -167,6 +168,6 @@ def fit_shrunken(train: DataFrame, label: str, width: int, block: tuple[int, int
         # If every row sets an indicator, nothing but a penalty tells the intercept from the effects.
         determined = means["free"] or penalty > 0
         intercept = mean + float(solutions[k][constant]) if determined else means[f"effect{k}"] or 0.0
-        models.append(LeastSquaresModel(block, solutions[k][:constant], effects.select("slot", F.col(f"effect{k}").alias("effect")),
+        models.append(LeastSquaresModel(block, solutions[k][:constant], effects.select("slot", "n", F.col(f"effect{k}").alias("effect")),
                                         float(intercept), n_rows))
     return models
