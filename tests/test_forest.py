@@ -101,3 +101,18 @@ def test_forest_importances_and_bagging(spark):
     assert {tree.depth for tree in model.trees} <= set(range(5))
     again = SparseRandomForest("y", ["id"], num_trees=5, max_depth=4, seed=11).fit(df.repartition(3), dense.shape[1])
     assert [t.slot for t in again.trees] == [t.slot for t in model.trees]
+
+
+def test_every_node_considers_a_slot(spark):
+    """With three slots and a draw of almost none, only the slot that is always considered can split a node."""
+    rows = [(i, [j for j in range(3) if i >> j & 1], [1.0] * bin(i % 8).count("1"), float(i % 8)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, feature_indices array<int>, feature_values array<double>, y double")
+    model = SparseRandomForest("y", ["id"], num_trees=12, max_depth=2, subset_fraction=1e-9).fit(df, 3)
+    assert all(tree.slot[0] >= 0 for tree in model.trees)
+    assert {tree.slot[0] for tree in model.trees} == {0, 1, 2}
+
+
+def test_a_forest_without_rows_has_no_splits(spark):
+    empty = spark.createDataFrame([], "id long, feature_indices array<int>, feature_values array<double>, y double")
+    model = SparseRandomForest("y", ["id"], num_trees=2).fit(empty, 3)
+    assert model.importances == {} and [tree.n_nodes for tree in model.trees] == [1, 1]

@@ -6,20 +6,19 @@ width is tens of thousands. This forest reads only each row's non-zero
 entries (``feature_indices`` / ``feature_values``), so the work per level
 grows with rows x non-zeros x trees, whatever the width.
 
-All trees grow together, one level per round of DataFrame aggregations:
+All trees grow together, one pass over the cached rows for each level:
 
-1. Each row is routed through the partial trees to its frontier node.
-2. Node totals (weight, sum y, sum y^2) are aggregated once for the roots;
-   a split's two sides give its children's totals.
-3. Non-zero entries of the slots sampled for that node are aggregated per
-   (tree, node, slot, bin); a slot's zeros are the node total minus its
-   non-zero entries, so zeros are never materialized.
-4. Cumulative sums over bins give every threshold split's variance gain; the
-   best split per node (at most trees x 2^depth rows) reaches the driver.
+1. Batches of rows are routed through the partial trees to their frontier
+   nodes, and the non-zero entries of the slots that a node considers are summed
+   per (tree, node, slot, bin). Only these sums are shuffled.
+2. A slot's zeros are the node total minus its non-zero entries, so zeros are
+   never materialized. Cumulative sums over bins give every threshold split's
+   variance gain; the best split per node (at most trees x 2^depth rows)
+   reaches the driver, and its two sides are the totals of the node's children.
 
 Bagging draws a Poisson(1) count per (row, tree) from a seeded hash of the
 row key; each node considers about a third of the slots, drawn by a seeded
-hash of (tree, node, slot). Continuous slots are split at up to ``max_bins``
+hash of (tree, node, slot), and one at least. Continuous slots are split at up to ``max_bins``
 quantile thresholds; a 0/1 indicator has the single threshold 0. Importances
 follow Spark ML: each split adds gain x node weight to its slot, each tree's
 totals are scaled to sum 1, then averaged and scaled to sum 1.
@@ -29,12 +28,14 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinoscope.schemas import FOREST_DEPTH, FOREST_SEED, FOREST_TREES
@@ -72,6 +73,112 @@ def _uniform(*parts: Column) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
 
 
+def _draw(seed: int, tree, node, slot) -> np.ndarray:
+    """Uniform draws in [0, 1) for combinations of tree, node and slot."""
+    mixed = np.asarray(slot, dtype=np.uint64)
+    for part in (node, tree, seed):
+        mixed = (mixed + np.asarray(part, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(27)
+    return (mixed >> np.uint64(11)) / float(1 << 53)
+
+
+@dataclass
+class Level:
+    """What a pass over the rows needs to know about the trees grown so far."""
+
+    depth: int
+    slots: np.ndarray        # (tree, node): split slot, -1 for a leaf
+    cuts: np.ndarray         # (tree, node): threshold
+    totals: np.ndarray       # (tree, node, 3): weight, sum y, sum y^2 of the frontier nodes
+    width: int
+    thresholds: dict[int, list[float]]
+    fraction: float
+    seed: int
+
+    def __post_init__(self) -> None:
+        # With few slots a node could draw none; it always considers the one of the first slots with the smallest draw.
+        trees, nodes = np.indices(self.slots.shape)
+        draws = _draw(self.seed, trees[..., None], nodes[..., None], np.arange(min(self.width, 64)))
+        self.surest = draws.argmin(axis=2) if self.width else np.zeros(self.slots.shape, dtype=int)
+        self.bins = max(map(len, self.thresholds.values()), default=1) + 1
+
+    def bin_of(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """How many thresholds of its slot each value exceeds."""
+        found = (values > 0).astype(np.int64)
+        for slot, cuts in self.thresholds.items():
+            own = slots == slot
+            found[own] = np.searchsorted(cuts, values[own])
+        return found
+
+    def nodes(self, tree: int, owner: np.ndarray, slots: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+        """The node of ``tree`` that each row reaches."""
+        node = np.zeros(n_rows, dtype=np.int64)
+        for _ in range(self.depth):
+            split = self.slots[tree, node]
+            hit, value = slots == split[owner], np.zeros(n_rows)
+            value[owner[hit]] = values[hit]
+            below = np.where(value <= self.cuts[tree, node], 2 * node + 1, 2 * node + 2)
+            node = np.where(split < 0, node, below)
+        return node
+
+    def sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Weight, sum y and sum y^2 of the listed entries, per tree, frontier node, considered slot and bin."""
+        n_trees, heap = self.slots.shape
+        for batch in batches:
+            lengths = batch.column(0).value_lengths().to_numpy(zero_copy_only=False)
+            slots, values = (batch.column(k).flatten().to_numpy() for k in (0, 1))
+            y, weights = batch.column(2).to_numpy(), batch.column(3).flatten().to_numpy().reshape(-1, n_trees)
+            owner, bins, found, entries = np.repeat(np.arange(len(batch)), lengths), self.bin_of(slots, values), [], []
+            for tree in range(n_trees):
+                node = self.nodes(tree, owner, slots, values, len(batch))
+                entry = np.flatnonzero(((node >= 2 ** self.depth - 1) & (weights[:, tree] > 0))[owner])
+                at, slot = node[owner[entry]], slots[entry]
+                used = (_draw(self.seed, tree, at, slot) < self.fraction) | (slot == self.surest[tree, at])
+                entry, at = entry[used], at[used]
+                found.append((((tree * heap + at) * self.width + slots[entry]) * self.bins + bins[entry]))
+                entries.append((weights[owner[entry], tree].astype(float), y[owner[entry]]))
+            keys, place = np.unique(np.concatenate(found), return_inverse=True)
+            w, label = (np.concatenate(part) for part in zip(*entries))
+            totals = [np.bincount(place, v, len(keys)) for v in (w, w * label, w * label * label)]
+            rest, bin_no = np.divmod(keys, self.bins)
+            rest, slot = np.divmod(rest, self.width)
+            tree, node = np.divmod(rest, heap)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in (tree, node, slot, bin_no)), *map(pa.array, totals)],
+                                             names=["tree", "node", "slot", "bin", "w", "wy", "wyy"])
+
+    def splits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The threshold of highest variance gain for every slot (tree, node, slot, entries by bin)."""
+        def impurity(w: np.ndarray, wy: np.ndarray, wyy: np.ndarray) -> np.ndarray:
+            return wyy / w - (wy / w) ** 2
+
+        for batch in batches:
+            tree, node, slot = (batch.column(k).to_numpy() for k in range(3))
+            listed = batch.column(3).flatten()
+            owner = np.repeat(np.arange(len(batch)), batch.column(3).value_lengths().to_numpy(zero_copy_only=False))
+            sides = np.zeros((len(batch), self.bins, 3))
+            sides[owner, listed.field("bin").to_numpy()] = np.stack([listed.field(c).to_numpy() for c in ("w", "wy", "wyy")], axis=1)
+            total = self.totals[tree, node]
+            rest = total - sides.sum(axis=1)
+            rest[rest[:, 0] < 1e-9] = 0  # every row lists the slot
+            sides[np.arange(len(batch)), self.bin_of(slot, np.zeros(len(batch)))] += rest
+            left = sides.cumsum(axis=1)[:, :-1]
+            right, whole = total[:, None] - left, total[:, None, 0]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = (impurity(*total.T)[:, None] - left[..., 0] / whole * impurity(*np.moveaxis(left, 2, 0))
+                        - right[..., 0] / whole * impurity(*np.moveaxis(right, 2, 0)))
+            gain = np.where((left[..., 0] > 1e-9) & (right[..., 0] > 1e-9), gain, 0)
+            best = gain.argmax(axis=1)
+            row = np.flatnonzero(gain[np.arange(len(batch)), best] > 1e-12)
+            best = best[row]
+            # Slots that part a node's rows alike tie, whatever order their sums were added in.
+            share = np.round(gain[row, best] / impurity(*total[row].T), 9)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c[row], pa.int32()) for c in (tree, node, slot)), pa.array(best, pa.int32()), pa.array(gain[row, best]),
+                 *(pa.array(left[row, best, k]) for k in range(3)), pa.array(share)],
+                names=["tree", "node", "slot", "bin", "gain", "lw", "lwy", "lwyy", "share"])
+
+
 @dataclass
 class Tree:
     """One tree as heap arrays: node n has children 2n+1 and 2n+2."""
@@ -182,80 +289,38 @@ class SparseRandomForest:
 
     # -- growth ------------------------------------------------------------------
     def fit(self, table: DataFrame, width: int) -> SparseForestModel:
-        spark: SparkSession = table.sparkSession
         thresholds = self._thresholds(table)
-
-        def bin_of(i: Column, v: Column) -> Column:
-            found = F.when(v > 0, 1).otherwise(0)
-            for slot, values in thresholds.items():
-                below = F.size(F.filter(_literal(values, "double"), lambda t: t < v))
-                found = F.when(i == slot, below).otherwise(found)
-            return found
-
         key_cols = [F.col(k) for k in self.key]
         weights = F.array(*[_poisson_one(_uniform(F.lit(self.seed), F.lit(t), *key_cols)) if self.bootstrap
                             else F.lit(1) for t in range(self.num_trees)])
-        base = (table.select("feature_indices", "feature_values", F.col(self.label).cast("double").alias("y"),
-                             weights.alias("w"))
-                .withColumn("feature_bins", F.transform(F.arrays_zip(F.col("feature_indices").alias("i"),
-                                                                     F.col("feature_values").alias("v")),
-                                                        lambda p: bin_of(p["i"], p["v"])))
+        base = (table.select("feature_indices", "feature_values", F.col(self.label).cast("double").alias("y"), weights.alias("w"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
         heap = 2 ** (self.max_depth + 1) - 1
         trees = [Tree([-1] * heap, [0.0] * heap, [0.0] * heap, [n == 0 for n in range(heap)])
                  for _ in range(self.num_trees)]
         gain_weight: list[dict[int, float]] = [{} for _ in range(self.num_trees)]
-        levels: list[DataFrame] = []
         try:
-            tree_ids = F.sequence(F.lit(0), F.lit(self.num_trees - 1))
-            totals: dict[tuple[int, int], tuple[float, float, float]] = {}
+            w = [F.col("w")[t].cast("double") for t in range(self.num_trees)]
+            root = base.agg(*[F.coalesce(F.sum(v), F.lit(0.0)) for c in w for v in (c, c * F.col("y"), c * F.col("y") * F.col("y"))]).first()
+            totals = {(t, 0): tuple(root[3 * t:3 * t + 3]) for t in range(self.num_trees) if root[3 * t] > 0}
             for depth in range(self.max_depth + 1):
-                if depth > 0 and not totals:
-                    break
-                if depth < self.max_depth or depth == 0:
-                    # One cached row per data row: its node in every tree (bagging weights alongside).
-                    if levels:
-                        levels.pop().unpersist()
-                    routed = (base.withColumn("nodes", F.array(*[t.route(depth) for t in trees]))
-                              .persist(StorageLevel.MEMORY_AND_DISK))
-                    levels.append(routed)
-                    first = 2 ** depth - 1
-                    per_tree = F.inline(F.arrays_zip(tree_ids.alias("tree"), F.col("nodes").alias("node"),
-                                                     F.col("w").alias("w")))
-                    active = (routed.select("feature_indices", "feature_bins", "y", per_tree)
-                              .withColumn("w", F.col("w").cast("double"))
-                              .where((F.col("w") > 0) & (F.col("node") >= F.lit(first))))
-                if depth == 0:
-                    root = active.groupBy("tree", "node").agg(
-                        F.sum("w").alias("node_w"), F.sum(F.col("w") * F.col("y")).alias("node_wy"),
-                        F.sum(F.col("w") * F.col("y") * F.col("y")).alias("node_wyy"))
-                    totals = {(int(r.tree), int(r.node)): (r.node_w, r.node_wy, r.node_wyy)
-                              for r in root.collect()}
-                for (t, n), (w, wy, _) in totals.items():
-                    trees[t].value[n] = wy / w
+                for (t, n), (weight, wy, _) in totals.items():
+                    trees[t].value[n] = wy / weight
                     trees[t].exists[n] = True
                 if depth == self.max_depth or not totals:
                     break
-                # The collected totals go back as a small local table for the split search.
-                small_totals = spark.createDataFrame(
-                    [(t, n, *v) for (t, n), v in totals.items()],
-                    "tree int, node int, node_w double, node_wy double, node_wyy double")
                 children: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for r in self._best_splits(spark, active, small_totals, thresholds):
-                    t, n = int(r.tree), int(r.node)
-                    s, k = int(r.slot), int(r.bin)
+                for r in self._best_splits(base, trees, totals, depth, width, thresholds):
+                    t, n, s = int(r.tree), int(r.node), int(r.slot)
                     trees[t].slot[n] = s
-                    trees[t].threshold[n] = thresholds.get(s, [0.0])[k]
-                    w, wy, wyy = totals[(t, n)]
-                    gain_weight[t][s] = gain_weight[t].get(s, 0.0) + float(r.gain) * w
+                    trees[t].threshold[n] = thresholds.get(s, [0.0])[int(r.bin)]
+                    weight, wy, wyy = totals[(t, n)]
+                    gain_weight[t][s] = gain_weight[t].get(s, 0.0) + float(r.gain) * weight
                     # A split's two sides are its children's totals at the next level.
                     children[(t, 2 * n + 1)] = (r.lw, r.lwy, r.lwyy)
-                    children[(t, 2 * n + 2)] = (w - r.lw, wy - r.lwy, wyy - r.lwyy)
-                    trees[t].exists[2 * n + 1] = trees[t].exists[2 * n + 2] = True
+                    children[(t, 2 * n + 2)] = (weight - r.lw, wy - r.lwy, wyy - r.lwyy)
                 totals = children
         finally:
-            for level in levels:
-                level.unpersist()
             base.unpersist()
         importances: dict[int, float] = {}
         for per in gain_weight:
@@ -266,89 +331,19 @@ class SparseRandomForest:
         importances = {j: v / norm for j, v in sorted(importances.items())}
         return SparseForestModel(trees, self.max_depth, width, importances, [1.0] * self.num_trees)
 
-    def _best_splits(self, spark: SparkSession, active: DataFrame, totals: DataFrame,
-                     thresholds: dict[int, list[float]]) -> list:
-        """Best variance-gain split of every frontier node (only nodes with gain > 0).
-
-        A slot with one threshold (every 0/1 indicator) needs only its sums on
-        each side, aggregated per (tree, node, slot). Slots with several
-        thresholds are aggregated per bin and scanned with cumulative sums.
-        """
-        cut = F.lit(int(round(min(self.subset_fraction, 1.0) * 1_000_000)) + 1)
-
-        def per_slot(default: int, values: dict[int, int]) -> Column:
-            found = F.lit(default)
-            for slot, value in values.items():
-                found = F.when(F.col("slot") == slot, value).otherwise(found)
-            return found
-
-        n_thr = per_slot(1, {slot: len(values) for slot, values in thresholds.items()})
-        zero_bin = per_slot(0, {slot: sum(t < 0.0 for t in values) for slot, values in thresholds.items()})
-        entries = (active.select("tree", "node", "w", "y",
-                                 F.inline(F.arrays_zip(F.col("feature_indices").alias("slot"),
-                                                       F.col("feature_bins").alias("bin"))))
-                   .where(F.pmod(F.xxhash64(F.lit(self.seed), F.col("tree"), F.col("node"), F.col("slot")),
-                                 F.lit(1_000_000)) < cut)
-                   .withColumn("n_thr", n_thr))
-
-        # Node totals have one row per frontier node: at most trees x 2^depth rows.
-        def node_totals() -> DataFrame:
-            return F.broadcast(totals.select(F.col("tree").alias("tree"), F.col("node").alias("node"),
-                                             F.col("node_w").alias("node_w"), F.col("node_wy").alias("node_wy"),
-                                             F.col("node_wyy").alias("node_wyy")))
-
-        wy, wyy = F.col("w") * F.col("y"), F.col("w") * F.col("y") * F.col("y")
-        # One threshold: left is bin 0, plus the slot's zeros when they fall in bin 0.
-        low = F.col("bin") == 0
-        single = (entries.where(F.col("n_thr") == 1)
-                  .groupBy("tree", "node", "slot")
-                  .agg(F.sum("w").alias("pw"), F.sum(wy).alias("pwy"), F.sum(wyy).alias("pwyy"),
-                       F.sum(F.when(low, F.col("w")).otherwise(0.0)).alias("p0w"),
-                       F.sum(F.when(low, wy).otherwise(0.0)).alias("p0wy"),
-                       F.sum(F.when(low, wyy).otherwise(0.0)).alias("p0wyy"))
-                  .join(node_totals(), ["tree", "node"]))
-        zeros_left = zero_bin == 0
-        single = single.select(
-            "tree", "node", "slot", F.lit(0).alias("bin"), "node_w", "node_wy", "node_wyy",
-            (F.col("p0w") + F.when(zeros_left, F.col("node_w") - F.col("pw")).otherwise(0.0)).alias("lw"),
-            (F.col("p0wy") + F.when(zeros_left, F.col("node_wy") - F.col("pwy")).otherwise(0.0)).alias("lwy"),
-            (F.col("p0wyy") + F.when(zeros_left, F.col("node_wyy") - F.col("pwyy")).otherwise(0.0)).alias("lwyy"))
-
-        present = (entries.where(F.col("n_thr") > 1)
-                   .groupBy("tree", "node", "slot", "bin")
-                   .agg(F.sum("w").alias("w"), F.sum(wy).alias("wy"), F.sum(wyy).alias("wyy")))
-        absent = (present.groupBy("tree", "node", "slot")
-                  .agg(F.sum("w").alias("pw"), F.sum("wy").alias("pwy"), F.sum("wyy").alias("pwyy"))
-                  .join(node_totals(), ["tree", "node"])
-                  .select("tree", "node", "slot", zero_bin.alias("bin"),
-                          (F.col("node_w") - F.col("pw")).alias("w"), (F.col("node_wy") - F.col("pwy")).alias("wy"),
-                          (F.col("node_wyy") - F.col("pwyy")).alias("wyy"))
-                  .where(F.col("w") > 1e-9))
-        # A range frame gives rows of the same bin the same cumulative sums.
-        order = Window.partitionBy("tree", "node", "slot").orderBy("bin") \
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        multi = (present.unionByName(absent)
-                 .withColumn("lw", F.sum("w").over(order))
-                 .withColumn("lwy", F.sum("wy").over(order))
-                 .withColumn("lwyy", F.sum("wyy").over(order))
-                 .join(node_totals(), ["tree", "node"])
-                 .where(F.col("bin") < n_thr)
-                 .select("tree", "node", "slot", "bin", "node_w", "node_wy", "node_wyy", "lw", "lwy", "lwyy"))
-
-        def impurity(w: Column, sy: Column, syy: Column) -> Column:
-            mean = F.try_divide(sy, w)
-            return F.try_divide(syy, w) - mean * mean
-
-        tw, twy, twyy = F.col("node_w"), F.col("node_wy"), F.col("node_wyy")
-        rw, rwy, rwyy = tw - F.col("lw"), twy - F.col("lwy"), twyy - F.col("lwyy")
-        gain = (impurity(tw, twy, twyy)
-                - F.try_divide(F.col("lw"), tw) * impurity(F.col("lw"), F.col("lwy"), F.col("lwyy"))
-                - F.try_divide(rw, tw) * impurity(rw, rwy, rwyy))
-        scored = (single.unionByName(multi)
-                  .where((F.col("lw") > 1e-9) & (rw > 1e-9))
-                  .withColumn("gain", gain)
-                  .where(F.col("gain") > 1e-12))
+    def _best_splits(self, base: DataFrame, trees: list[Tree], totals: dict[tuple[int, int], tuple[float, float, float]],
+                     depth: int, width: int, thresholds: dict[int, list[float]]) -> list:
+        """Best variance-gain split of every frontier node (only nodes with gain > 0)."""
+        known = np.zeros((len(trees), len(trees[0].slot), 3))
+        for place, values in totals.items():
+            known[place] = values
+        level = Level(depth, np.array([t.slot for t in trees]), np.array([t.threshold for t in trees]), known, width, thresholds,
+                      self.subset_fraction, self.seed)
+        sums = (base.mapInArrow(level.sums, "tree int, node int, slot int, bin int, w double, wy double, wyy double")
+                .groupBy("tree", "node", "slot", "bin").agg(*[F.sum(c).alias(c) for c in ("w", "wy", "wyy")]))
+        slots = sums.groupBy("tree", "node", "slot").agg(F.collect_list(F.struct("bin", "w", "wy", "wyy")).alias("entries"))
+        scored = slots.mapInArrow(level.splits, "tree int, node int, slot int, bin int, gain double, lw double, lwy double, lwyy double, share double")
         best = scored.groupBy("tree", "node").agg(
             F.max_by(F.struct("slot", "bin", "gain", "lw", "lwy", "lwyy"),
-                     F.struct(F.col("gain"), -F.col("slot"), -F.col("bin"))).alias("b"))
+                     F.struct(F.col("share"), -F.col("slot"), -F.col("bin"))).alias("b"))
         return best.select("tree", "node", "b.slot", "b.bin", "b.gain", "b.lw", "b.lwy", "b.lwyy").collect()
