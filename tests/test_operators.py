@@ -275,8 +275,9 @@ def test_categories_are_numbered_across_ranges(spark):
     assert sorted(r.idx for r in rows) == list(range(400)) and [r.category for r in rows if not r.has_slot] == expected[-1:]
 
 
-@pytest.mark.parametrize("accuracy", [50, 10000])
-def test_exact_quantiles_match_numpy_with_ties_and_tails(spark, accuracy):
+@pytest.mark.parametrize("accuracy, most_ranked", [(50, 100_000), (10000, 100_000), (10000, 1), (50, 20)])
+def test_exact_quantiles_match_numpy_with_ties_and_tails(spark, monkeypatch, accuracy, most_ranked):
+    monkeypatch.setattr(P, "MOST_RANKED", most_ranked)
     rng = np.random.default_rng(9)
     heavy = rng.integers(0, 5, 4000).astype(float)        # few values, many ties
     smooth = rng.normal(0, 1, 4000)                        # all distinct

@@ -1,16 +1,18 @@
 """Profiling operators: shapes, ranges, quantiles, histograms, box plots and
 data-quality reports, all as distributed aggregations.
 
-Exact quantiles are found in two passes: sketch quantiles bracket the ranks
-each quantile needs, then only the values inside the brackets (collapsed to
-distinct values with counts) are ranked, so no column's values are gathered
-in one task. The ``approx_*`` operators use the mergeable sketches alone.
+Exact quantiles start from sketch quantiles that bracket the ranks each
+quantile needs. Brackets are narrowed until few values lie inside, and only
+these are ranked, so no task gathers more than a fixed number of values. The ``approx_*`` operators use the mergeable sketches alone.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from vinoscope.functions.text import normal_form
 QUARTILES = (0.25, 0.5, 0.75)
 # Rank accuracy of the sketch-based quantiles: relative error 1 / 10000.
 APPROX_ACCURACY = 10000
+MOST_RANKED = 100_000  # values that one task puts in order to find a quantile
 
 
 def _long_numeric(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -53,91 +56,133 @@ def sketch_aggregates(value: Column, probabilities: Sequence[float],
             F.percentile_approx(value, probes, accuracy).alias("_q")]
 
 
+@dataclass(frozen=True)
+class RankBracket:
+    """Ends between which the value at ``rank`` (from 0) of a column's sorted values is supposed, and where it is for certain."""
+
+    column: str
+    rank: int
+    lo: float
+    hi: float
+    least: float
+    most: float
+
+
 def exact_quantiles(long: DataFrame, probabilities: Sequence[float],
                     accuracy: int = APPROX_ACCURACY, sketches: Sequence | None = None) -> DataFrame:
     """Exact quantiles of ``(column_name, value)`` rows, interpolated at ``p * (n - 1)``.
 
-    Two passes, with no column's values gathered in one place:
-
-    1. One aggregation gives each column's count and sketch quantiles just
-       below and above every ``p`` (:func:`sketch_aggregates`), which bracket
-       the ranks that ``p`` needs. ``sketches`` passes in rows of a pass that
-       already computed them.
-    2. A broadcast join with the brackets counts the values below each
-       bracket and ranks only the distinct values inside it (about
-       ``6 n / accuracy`` ranks per quantile); neighbouring ranks are
-       interpolated.
-
-    A bracket that misses its ranks (possible only for tiny columns) is
-    widened to the column's whole range, so the result is always exact.
-    Null and NaN values must be filtered out beforehand.
+    One aggregation gives each column's count and sketch quantiles just below
+    and above every ``p`` (:func:`sketch_aggregates`), which bracket the ranks
+    that ``p`` needs; ``sketches`` passes in rows of a pass that already computed
+    them. :func:`values_at_ranks` finds the values at these ranks. Null and NaN
+    values must be filtered out beforehand.
     """
     spark = long.sparkSession
     probes, margin = _probes(probabilities, accuracy)
     if sketches is None:
         sketches = (long.groupBy("column_name")
                     .agg(*sketch_aggregates(F.col("value"), probabilities, accuracy)).collect())
-    rows, fallback = [], []
+    wanted, brackets = [], {}
     for r in sketches:
-        n = int(r["_n"])
+        name, n = r["column_name"], int(r["_n"])
         if n == 0:
             continue
         sketch = dict(zip(probes, r["_q"]))
         for p in probabilities:
-            pos = p * (n - 1)
-            r0 = int(math.floor(pos))
-            r1 = min(r0 + 1, n - 1)
+            position = p * (n - 1)
+            ranks = int(math.floor(position)), min(int(math.floor(position)) + 1, n - 1)
+            wanted.append((name, float(p), *ranks, position - ranks[0]))
             lo = r["_lo"] if p - margin <= 0 else sketch[min(max(p - margin, 0.0), 1.0)]
             hi = r["_hi"] if p + margin >= 1 else sketch[min(max(p + margin, 0.0), 1.0)]
-            rows.append((r["column_name"], float(p), float(lo), float(hi), r0, r1, pos - r0))
-            fallback.append((r["column_name"], float(p), float(r["_lo"]), float(r["_hi"]), r0, r1, pos - r0))
-    schema = "column_name string, p double, lo double, hi double, r0 bigint, r1 bigint, frac double"
-    result = "column_name string, p double, value double"
-    if not rows:
-        return spark.createDataFrame([], result)
-    # One value per (column, p): the answer itself is model-sized.
-    picked = {(x["column_name"], x["p"]): x["value"]
-              for x in _pick_ranks(long, spark.createDataFrame(rows, schema)).collect()}
-    missing = [f for f in fallback if picked.get((f[0], f[1])) is None]
-    if missing:
-        for x in _pick_ranks(long, spark.createDataFrame(missing, schema)).collect():
-            picked[(x["column_name"], x["p"])] = x["value"]
-    return spark.createDataFrame([(c, p, v) for (c, p), v in picked.items()], result)
-
-
-def _pick_ranks(long: DataFrame, brackets: DataFrame) -> DataFrame:
-    """Interpolated value at ranks ``r0``/``r1`` from the values inside each bracket (null if missed).
-
-    Values inside a bracket are first counted per distinct value, so a value
-    repeated millions of times is one row; a running count over the distinct
-    values then gives each value's block of ranks.
+            for rank in ranks:
+                brackets.setdefault((name, rank), RankBracket(name, rank, float(lo), float(hi), float(r["_lo"]), float(r["_hi"])))
+    found = values_at_ranks(long, list(brackets.values()), accuracy)
+    return spark.createDataFrame(
+        [(name, p, found[name, r0] + part * (found[name, r1] - found[name, r0])) for name, p, r0, r1, part in wanted],
+        "column_name string, p double, value double")
+
+
+def values_at_ranks(long: DataFrame, brackets: list[RankBracket], accuracy: int) -> dict[tuple[str, int], float]:
+    """The value at every bracket's rank: ``{(column, rank): value}``.
+
+    Counting the values below, at and between a bracket's ends shows whether an
+    end is the value sought. If not, and more than ``MOST_RANKED`` values lie
+    between them, a sketch of these narrows the bracket and they are counted
+    again; what is left is ranked. A bracket that misses its rank gives way to the
+    values on the side where the rank is, so the result is always exact.
     """
-    # One row per (column, p): a bounded table.
-    joined = long.join(F.broadcast(brackets), "column_name").where(F.col("value") <= F.col("hi"))
-    # Values below the bracket collapse into one null group per (column, p).
-    counts = (joined.select("column_name", "p", F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("value"))
-              .groupBy("column_name", "p", "value").agg(F.count(F.lit(1)).alias("c")))
-    below = (counts.where(F.col("value").isNull())
-             .select("column_name", "p", F.col("c").alias("below")))
-    inside = counts.where(F.col("value").isNotNull())
-    running = Window.partitionBy("column_name", "p").orderBy("value") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = (inside.join(below, ["column_name", "p"], "left")
-              .withColumn("below", F.coalesce("below", F.lit(0).cast("bigint")))
-              .withColumn("last", F.col("below") + F.sum("c").over(running) - 1)
-              .withColumn("first", F.col("last") - F.col("c") + 1)
-              .join(F.broadcast(brackets.select("column_name", "p", "r0", "r1", "frac")), ["column_name", "p"]))
-    def holds(rank: str) -> Column:
-        return (F.col("first") <= F.col(rank)) & (F.col(rank) <= F.col("last"))
-
-    values = blocks.groupBy("column_name", "p").agg(
-        F.max(F.when(holds("r0"), F.col("value"))).alias("v0"),
-        F.max(F.when(holds("r1"), F.col("value"))).alias("v1"),
-        F.first("frac").alias("frac"))
-    return (brackets.select("column_name", "p").join(values, ["column_name", "p"], "left")
-            .select("column_name", "p",
-                    F.when(F.col("v0").isNotNull() & F.col("v1").isNotNull(),
-                           F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("value")))
+    found: dict[tuple[str, int], float] = {}
+    ranked: list[tuple[RankBracket, int]] = []  # with the number of values up to the lower end
+    while brackets:
+        missed, large = [], []
+        for bracket, (below, at_lo, between, at_hi) in zip(brackets, _bracket_counts(long, brackets)):
+            upto, key = below + at_lo, (bracket.column, bracket.rank)
+            if bracket.rank < below:
+                missed.append(replace(bracket, lo=bracket.least, hi=bracket.lo, most=bracket.lo))
+            elif bracket.rank >= upto + between + at_hi:
+                missed.append(replace(bracket, lo=bracket.hi, hi=bracket.most, least=bracket.hi))
+            elif bracket.rank < upto:
+                found[key] = bracket.lo
+            elif bracket.rank >= upto + between:
+                found[key] = bracket.hi
+            elif between <= MOST_RANKED:
+                ranked.append((bracket, upto))
+            else:
+                large.append((replace(bracket, least=bracket.lo, most=bracket.hi), (bracket.rank - upto) / between))
+        brackets = missed + _narrowed(long, large, accuracy)
+    return found | _ranked_values(long, ranked)
+
+
+def _between(bracket: RankBracket) -> Column:
+    return (F.col("column_name") == bracket.column) & (F.col("value") > bracket.lo) & (F.col("value") < bracket.hi)
+
+
+def _bracket_counts(long: DataFrame, brackets: list[RankBracket]) -> list[tuple[int, int, int, int]]:
+    """Values of each bracket's column below it, at its lower end, between its ends and at a distinct upper end."""
+    columns: dict[str, list[int]] = {}
+    for k, bracket in enumerate(brackets):
+        columns.setdefault(bracket.column, []).append(k)
+    most = max(map(len, columns.values()))
+    ends = [(name, *[v for k in (own + own[:1] * most)[:most] for v in (brackets[k].lo, brackets[k].hi)]) for name, own in columns.items()]
+    schema = "column_name string, " + ", ".join(f"lo{j} double, hi{j} double" for j in range(most))
+    value, counts = F.col("value"), []
+    for j in range(most):
+        lo, hi = F.col(f"lo{j}"), F.col(f"hi{j}")
+        counts.append(F.array(F.count_if(value < lo), F.count_if(value == lo), F.count_if((value > lo) & (value < hi)),
+                              F.count_if((value == hi) & (hi > lo))).alias(f"c{j}"))
+    rows = (long.join(F.broadcast(long.sparkSession.createDataFrame(ends, schema)), "column_name")  # one row for each column
+            .groupBy("column_name").agg(*counts).collect())
+    out = [(0, 0, 0, 0)] * len(brackets)
+    for row in rows:
+        for j, k in enumerate(columns[row["column_name"]]):
+            out[k] = tuple(row[f"c{j}"])
+    return out
+
+
+def _narrowed(long: DataFrame, brackets: list[tuple[RankBracket, float]], accuracy: int) -> list[RankBracket]:
+    """Brackets drawn closer, by a sketch of the values between their ends, around the given share of these."""
+    if not brackets:
+        return []
+    margin = 3.0 / accuracy
+    sketches = [F.percentile_approx(F.when(_between(b), F.col("value")), [max(part - margin, 0.0), min(part + margin, 1.0)], accuracy)
+                for b, part in brackets]
+    row = long.where(reduce(or_, (_between(b) for b, _ in brackets))).agg(*sketches).first()
+    return [replace(b, lo=lo, hi=hi) for (b, _), (lo, hi) in zip(brackets, row)]
+
+
+def _ranked_values(long: DataFrame, brackets: list[tuple[RankBracket, int]]) -> dict[tuple[str, int], float]:
+    """Values at the ranks of brackets with few values between their ends."""
+    if not brackets:
+        return {}
+    inside = F.array(*[F.when(_between(b), F.lit(k)) for k, (b, _) in enumerate(brackets)])
+    counts = (long.where(reduce(or_, (_between(b) for b, _ in brackets)))
+              .select("value", F.explode(inside).alias("k")).where(F.col("k").isNotNull())
+              .groupBy("k", "value").agg(F.count(F.lit(1)).alias("n")))
+    wanted = F.array(*[F.lit(b.rank - upto) for b, upto in brackets])[F.col("k")]
+    upto = F.sum("n").over(Window.partitionBy("k").orderBy("value"))  # MOST_RANKED values at most
+    rows = (counts.withColumn("upto", upto).where((F.col("upto") > wanted) & (F.col("upto") - F.col("n") <= wanted)).collect())
+    return {(brackets[r["k"]][0].column, brackets[r["k"]][0].rank): r["value"] for r in rows}
 
 
 def quartile_columns(long: DataFrame, sketches: Sequence | None = None) -> DataFrame:
