@@ -1,0 +1,30 @@
+"""Tell rows that may be in a list of keys from those that are not, without moving them."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SLOTS = 1 << 23  # bits of the table of marks, one MB whatever the number of keys
+
+
+def may_match(keys: DataFrame, *columns: Column) -> Column:
+    """True for rows whose ``columns`` may equal a row of ``keys``; false only for those that do not.
+
+    Every task gets one bit for each hash value that a key has. The more keys,
+    the more other rows pass, so a join has to follow; but it only moves what passed.
+    """
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in keys.columns]), F.lit(SLOTS))
+    marked = (keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas())  # SLOTS / 64 rows at most
+    words = np.zeros(SLOTS // 64, dtype=np.uint64)
+    words[marked["word"].to_numpy(dtype=np.int64)] = marked["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+
+    @F.pandas_udf("boolean")
+    def known(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy(dtype=np.uint64)
+        return pd.Series((words[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1)
+
+    return known(F.pmod(F.xxhash64(*columns), F.lit(SLOTS)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir, write_table
 from .group_links import group_components
+from .marked_rows import may_match
 
 WORDS = 5  # in a shingle
 PERCENT = 80  # least intersection in percent of the union
@@ -102,7 +103,9 @@ def stored_sets(docs: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
                                              names=["set_id", "data"])
 
-    texts = docs.join(wanted.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    wanted = wanted.select(F.col("first_id").cast("long").alias("first_id")).distinct()
+    likely = docs.where(may_match(wanted, F.col("doc_id").cast("long")))
+    texts = likely.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
     return write_table(texts.mapInArrow(shingles, "set_id long, data binary").dropDuplicates(["set_id"]), new_output_dir(docs.sparkSession, "shingles"))
 
 
@@ -196,6 +199,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     first = groups.groupBy("component").agg(F.min(F.struct("row_id", "row_hash")).alias("first"), F.sum("n").alias("total")).where("total > 1")
     copies = groups.join(first, "component").withColumn("stays", (F.col("first.row_id") == F.col("row_id")) & (F.col("first.row_hash") == F.col("row_hash")))
     copies = keep(copies.where("NOT stays OR n > 1").select("row_id", "row_hash", "stays"), "copied-rows")
-    same = (F.coalesce(docs["doc_id"], F.lit(2**63 - 1)) == copies["row_id"]) & (F.xxhash64(docs["text"]) == copies["row_hash"])
-    repeated = docs.join(copies.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(copies, same, "left_anti").unionByName(repeated)
+    own = [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), F.xxhash64("text")]
+    listed = may_match(copies.select("row_id", "row_hash"), *own)
+    likely, same = docs.where(listed), (own[0] == F.col("row_id")) & (own[1] == F.col("row_hash"))
+    repeated = likely.join(copies.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.where(~listed).unionByName(likely.join(copies, same, "left_anti")).unionByName(repeated)
