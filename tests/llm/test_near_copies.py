@@ -9,11 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from vinoscope.llm import shingle_links, signature_copies
 from vinoscope.llm.group_links import spanning_links
-from vinoscope.llm.marked_rows import may_match
 
 from .conftest import words
 
@@ -84,7 +82,9 @@ def test_links_span_components_and_cross_each_once():
     assert spanning_links(Chain(), np.zeros(20)) == []
 
 
-def test_one_row_of_each_group_stays(spark, odd_docs):
+@pytest.mark.parametrize("sent", [3_000_000, 0])  # keys sent to all tasks, and joins that shuffle
+def test_one_row_of_each_group_stays(spark, odd_docs, monkeypatch, sent):
+    monkeypatch.setattr(shingle_links, "BROADCAST_KEYS", sent)
     kept = shingle_links.one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 8, 9, 10]
     one, two = words(1, 60), words(2, 60)
@@ -92,11 +92,3 @@ def test_one_row_of_each_group_stays(spark, odd_docs):
     kept = shingle_links.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
     found = Counter((r.doc_id, (r.text or "").lower()) for r in kept.collect())
     assert found == Counter([(3, one), (5, two), (None, "x y"), (2, ""), (2, "")])
-
-
-def test_marks_pass_every_listed_row_and_few_others(spark):
-    rows = spark.range(50_000).select(F.when(F.col("id") > 0, F.col("id")).alias("a"), (F.col("id") % 7).alias("b"))
-    listed = rows.where("a IS NULL OR a % 10 = 0")
-    passed = rows.where(may_match(listed, F.col("a"), F.col("b")))
-    assert passed.where("a IS NULL OR a % 10 = 0").count() == 5_000 and passed.count() < 5_200
-    assert rows.where(may_match(listed.limit(0), F.col("a"), F.col("b"))).isEmpty()

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_dir, write_table
 from .group_links import group_components
-from .marked_rows import may_match
 
 WORDS = 5  # in a shingle
 PERCENT = 80  # least intersection in percent of the union
 KEYS, AGREED = 24, 8  # min-hash keys of a set, and how many of them some other set must share
+BROADCAST_KEYS = 3_000_000  # ids or hashes, about 100 MB
 PROBE_COST = 32  # looking a set up in a list costs as much as reading so many of its entries
 SET_BYTES = 800  # what a set costs besides its shingles
 PART_SIZE = 12_000_000  # bytes of shingle sets that one search compares
@@ -95,6 +95,11 @@ def set_digests(docs: DataFrame) -> DataFrame:
         digest, "doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>")
 
 
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """``keys`` for every task if there are few enough, so that a join leaves the texts where they are; else a join shuffles."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def stored_sets(docs: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataFrame:
     """Shingle sets of the documents that ``wanted`` (first_id) names: set_id, data."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +109,7 @@ def stored_sets(docs: DataFrame, wanted: DataFrame, words: int = WORDS) -> DataF
                                              names=["set_id", "data"])
 
     wanted = wanted.select(F.col("first_id").cast("long").alias("first_id")).distinct()
-    likely = docs.where(may_match(wanted, F.col("doc_id").cast("long")))
-    texts = likely.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    texts = docs.join(sent_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
     return write_table(texts.mapInArrow(shingles, "set_id long, data binary").dropDuplicates(["set_id"]), new_output_dir(docs.sparkSession, "shingles"))
 
 
@@ -200,7 +204,6 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     copies = groups.join(first, "component").withColumn("stays", (F.col("first.row_id") == F.col("row_id")) & (F.col("first.row_hash") == F.col("row_hash")))
     copies = keep(copies.where("NOT stays OR n > 1").select("row_id", "row_hash", "stays"), "copied-rows")
     own = [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), F.xxhash64("text")]
-    listed = may_match(copies.select("row_id", "row_hash"), *own)
-    likely, same = docs.where(listed), (own[0] == F.col("row_id")) & (own[1] == F.col("row_hash"))
-    repeated = likely.join(copies.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.where(~listed).unionByName(likely.join(copies, same, "left_anti")).unionByName(repeated)
+    same = (own[0] == F.col("row_id")) & (own[1] == F.col("row_hash"))
+    repeated = docs.join(sent_if_small(copies.where("stays")), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(sent_if_small(copies), same, "left_anti").unionByName(repeated)
