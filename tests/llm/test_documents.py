@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vinoscope.llm import perplexity_filter
 from vinoscope.llm.feistel_shards import FeistelPermutation, shuffled_shards, written_shards
 from vinoscope.llm.leaked_passages import edit_match, leaked_passages, without_leaks
 from vinoscope.llm.packing import WordIds, cutting_plan, packed_sequences, sequence_pieces
-from vinoscope.llm.perplexity_filter import gram_counts, judged_documents, trained_shards
+from vinoscope.llm.perplexity_filter import ORDER, judged_documents, trained_shards, with_perplexity
 from vinoscope.llm.unigram_counts import WORD_START, UnigramCounter, token_counts
 
 from .conftest import words
@@ -98,12 +101,44 @@ def test_packed_sequences_restore_every_document(odd_docs, no_docs):
     assert packed_sequences(no_docs).count() == 0
 
 
-def test_model_probabilities_sum_to_one(odd_docs):
-    model = trained_shards(odd_docs)[0]
-    known = model.tables[4][0]
-    for context in [g.gram >> 21 for g in gram_counts(odd_docs).limit(20).collect()]:
-        total = np.exp(model.log_probabilities((context << 21) | known)).sum()
-        assert 0.9 < total <= 1 + 1e-4  # the rest is left for characters never seen
+def kneser_ney(texts: list[str]):
+    """Probability of a character after others, straight from the definition, with the counts in dictionaries."""
+    padded = ["\n" * (ORDER - 1) + t + "\n" for t in texts]
+    counts = {ORDER: Counter(t[k:k + ORDER] for t in padded for k in range(len(t) - ORDER + 1))}
+    for length in range(ORDER - 1, 0, -1):
+        counts[length] = Counter(gram[1:] for gram in counts[length + 1])
+    cuts = {}
+    for length, grams in counts.items():
+        having = [max(1, sum(n == k for n in grams.values())) for k in range(1, 5)]
+        y = having[0] / (having[0] + 2 * having[1])
+        cuts[length] = [min(k, max(0.05, k - (k + 1) * y * having[k] / having[k - 1])) for k in (1, 2, 3)]
+
+    def probability(gram: str) -> float:
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        after = [n for other, n in counts[len(gram)].items() if other[:-1] == gram[:-1]]
+        if not after:
+            return probability(gram[1:])
+        cut = lambda n: cuts[len(gram)][min(n, 3) - 1]
+        n = counts[len(gram)][gram]
+        return ((n - cut(n) if n else 0) + sum(map(cut, after)) * probability(gram[1:])) / sum(after)
+
+    return probability
+
+
+@pytest.mark.parametrize("entries", [4_000_000, 60])
+def test_perplexity_equals_its_definition(spark, monkeypatch, entries):
+    monkeypatch.setattr(perplexity_filter, "SHARD_ENTRIES", entries)  # the small number makes more shards than a task holds at once
+    trusted = [words(k, 12) for k in range(6)] + ["", "aé𝒳 aé𝒳b"]
+    texts = [words(2, 12), words(40, 9), "", "Zz 𝒳b", "aé𝒳 adel"]
+    shards = trained_shards(spark.createDataFrame([(t,) for t in trusted], "text string"))
+    assert (len(shards) > perplexity_filter.SHARDS_AT_ONCE) == (entries == 60)
+    probability = kneser_ney(trusted)
+    found = {r.text: r.perplexity for r in with_perplexity(spark.createDataFrame([(t,) for t in texts], "text string"), shards).collect()}
+    for text in texts:
+        padded = "\n" * (ORDER - 1) + text + "\n"
+        logs = [math.log(probability(padded[k:k + ORDER])) for k in range(len(text) + 1)]
+        assert found[text] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4)
 
 
 def test_quality_tells_held_out_text_from_junk(spark, odd_docs, no_docs):
