@@ -440,7 +440,7 @@ class PriceModel:
     """A fitted price model with the vocabulary and encoder it needs to score."""
 
     vocab: FE.Vocabulary
-    model: LeastSquaresModel
+    model: LeastSquaresModel | SparseForestModel
 
     def unscorable_reason(self) -> F.Column:
         """The first column that keeps a request from being priced, or null."""
@@ -471,6 +471,13 @@ def fit_price_model(spark: SparkSession, root: str) -> PriceModel:
         return PriceModel(data.vocab, data.fit_linear(data.frame))
 
 
+def fit_both_price_models(spark: SparkSession, root: str) -> dict[str, PriceModel]:
+    """The linear model and the forest, each fitted on every cleaned, encoded listing row."""
+    with persisted(_prepared(spark, root)) as data:
+        return {"linear": PriceModel(data.vocab, data.fit_linear(data.frame)),
+                "forest": PriceModel(data.vocab, _fit_forest(data.frame, data.vocab.width))}
+
+
 def price_requests(spark: SparkSession, root: str) -> DataFrame:
     """Price the submitted wines with a linear model fitted on all cleaned listings.
 

@@ -26,19 +26,25 @@ FOLDS = 5
 PENALTIES = (0.0, 1.0, 3.0, 10.0, 30.0)
 
 
-def _labelled_rows(spark: SparkSession, root: str) -> DataFrame:
+def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned listings with the price rounded to cents."""
     return cleaned_listings_frame(spark, root).withColumn(LABEL, round_cents(F.col(LABEL)))
 
 
-def _fitted(train: DataFrame, penalties: Sequence[float] = (0.0,)) -> tuple[FE.Vocabulary, list[LeastSquaresModel]]:
-    """Vocabulary of ``train`` and a linear model for each penalty."""
-    vocab = FE.fit_vocabulary(train)
-    encoded = FE.encode_arrays(train, vocab).select(LABEL, "feature_indices", "feature_values").persist(StorageLevel.MEMORY_AND_DISK)
+def largest_block(vocab: FE.Vocabulary) -> tuple[int, int]:
+    """First slot of the category that least squares solves apart, and the slot after its last."""
+    name = LARGE_CATEGORY if LARGE_CATEGORY in vocab.spec.categorical else vocab.spec.categorical[0]
+    first = vocab.offsets[name]
+    return first, first + max(vocab.sizes[name] - 1, 0)
+
+
+def fit_linear_models(train: DataFrame, penalties: Sequence[float] = (0.0,),
+                      spec: FE.FeatureSpec = FE.DEFAULT_SPEC) -> tuple[FE.Vocabulary, list[LeastSquaresModel]]:
+    """Vocabulary of ``train`` and a linear model of ``spec.label`` for each penalty."""
+    vocab = FE.fit_vocabulary(train, spec)
+    encoded = FE.encode_arrays(train, vocab).select(spec.label, "feature_indices", "feature_values").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = vocab.offsets[LARGE_CATEGORY]
-        block = first, first + max(vocab.sizes[LARGE_CATEGORY] - 1, 0)
-        return vocab, fit_shrunken(encoded, LABEL, vocab.width, block, penalties)
+        return vocab, fit_shrunken(encoded, spec.label, vocab.width, largest_block(vocab), penalties)
     finally:
         encoded.unpersist()
 
@@ -62,7 +68,7 @@ def price_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     are written for each half-year.
     """
     out = new_output_dir(spark, "price_backtest")
-    rows = _labelled_rows(spark, root)
+    rows = labelled_rows(spark, root)
     first = rows.groupBy("listing_id").agg(F.min(utc_date(F.col("loaded_at"))).alias("first_loaded"))
     rows = rows.join(first, "listing_id").withColumns(
         {"loaded": utc_date(F.col("loaded_at")), "period_start": half_year(utc_date(F.col("scraped_at")))})
@@ -73,7 +79,7 @@ def price_model_backtest(spark: SparkSession, root: str) -> DataFrame:
         n_train, mean = train.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
         if not n_train:
             continue
-        vocab, (model,) = _fitted(train)
+        vocab, (model,) = fit_linear_models(train)
         scored = write_table(model.transform(FE.encode_arrays(test, vocab)).select(*ROW_KEY, LABEL, "prediction"), f"{out}/predictions/{start}")
         m, n_test = regression_metrics(scored, LABEL).first(), test.count()
         baseline = regression_metrics(scored.withColumn("prediction", F.lit(mean)), LABEL).first()["rmse"]
@@ -92,11 +98,11 @@ def linear_penalty_search(spark: SparkSession, root: str) -> DataFrame:
     """
     out = new_output_dir(spark, "penalty_search")
     fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "listing_id"), F.lit(FOLDS)).cast("int")
-    rows = write_table(_labelled_rows(spark, root).withColumn("fold", fold), f"{out}/rows")
+    rows = write_table(labelled_rows(spark, root).withColumn("fold", fold), f"{out}/rows")
     write_table(rows.select("listing_id", "fold").distinct(), f"{out}/folds")
     squares, counts = {True: [0.0] * len(PENALTIES), False: [0.0] * len(PENALTIES)}, {True: 0, False: 0}
     for k in range(FOLDS):
-        vocab, models = _fitted(rows.where(F.col("fold") != k), PENALTIES)
+        vocab, models = fit_linear_models(rows.where(F.col("fold") != k), PENALTIES)
         scored = FE.encode_arrays(rows, vocab).select((F.col("fold") == k).alias("held_out"), LABEL, "feature_indices", "feature_values")
         for number, model in enumerate(models):
             scored = model.transform(scored).withColumnRenamed("prediction", f"p{number}")
@@ -107,7 +113,7 @@ def linear_penalty_search(spark: SparkSession, root: str) -> DataFrame:
     rmse = {side: [(total / counts[side]) ** 0.5 if counts[side] else None for total in squares[side]] for side in counts}
     table = [(p, counts[True], rmse[True][k], rmse[False][k]) for k, p in enumerate(PENALTIES)]
     best = min(table, key=lambda r: (r[2] or 0.0, -r[0]))[0]
-    vocab, (final,) = _fitted(rows, [best])
+    vocab, (final,) = fit_linear_models(rows, [best])
     write_table(final.coefficient_table(vocab.catalog(spark)), f"{out}/coefficients")
     return spark.createDataFrame([(*r, r[0] == best) for r in table],
                                  "penalty double, n_scored bigint, rmse double, train_rmse double, chosen boolean")
