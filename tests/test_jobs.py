@@ -50,6 +50,18 @@ def test_upsert_resumes_and_skips_committed_batches(spark, small, scratch):
     assert len(again.committed_batches) == len(files)
 
 
+def test_upsert_reads_its_input_once_whatever_the_number_of_batches(spark, scratch):
+    rows = spark.range(400).selectExpr("id % 50 AS listing_id", "id AS scraped_at", "concat('week ', id % 80) AS source_file")
+    spark.sparkContext.setJobGroup("upsert", "count the jobs of an upsert")
+    try:
+        merged = S.upsert_by_batches(spark, rows, "source_file", f"{scratch}/many").collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r.listing_id, r.scraped_at) for r in merged) == [(k, 350 + k) for k in range(50)]
+    assert len(S.SnapshotStore(spark, f"{scratch}/many", rows.schema).committed_batches) == 80
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("upsert")) < 40
+
+
 def test_latest_snapshot_matches_sql_on_odd_rows(spark, data_root):
     root = data_root / "odd"
     assert_same_rows(LP.listing_snapshot_upsert(spark, str(root)), duck(root, LP.LATEST_LISTING_SNAPSHOT_SQL))
