@@ -62,6 +62,10 @@ def test_upsert_reads_its_input_once_whatever_the_number_of_batches(spark, scrat
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("upsert")) < 40
 
 
+def test_dense_vectors_are_made_by_all_cores(spark, small):
+    assert FP.dense_feature_vectors(spark, small).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_latest_snapshot_matches_sql_on_odd_rows(spark, data_root):
     root = data_root / "odd"
     assert_same_rows(LP.listing_snapshot_upsert(spark, str(root)), duck(root, LP.LATEST_LISTING_SNAPSHOT_SQL))
