@@ -14,7 +14,7 @@ from vinoscope.operators import cleaning as C
 from vinoscope.operators import features as FE
 from vinoscope.operators import models as M
 from vinoscope.operators import profiling as P
-from vinoscope.operators.least_squares import fit_least_squares, fit_shrunken
+from vinoscope.operators.least_squares import fit_least_squares, fit_shrunken, predict_all
 from vinoscope.sources import csv_lines
 
 NAN = float("nan")
@@ -203,6 +203,23 @@ def test_shrunken_fits_match_the_penalized_normal_equations(spark):
         assert np.allclose([found[tuple(v)] for _, _, v in rows], design @ exact, atol=1e-8)
 
 
+def test_models_fitted_together_look_a_row_up_once(spark):
+    rows = [(float(k * k % 7), [k % 3, 3], [1.0, float(k)]) for k in range(30)]
+    table = spark.createDataFrame(rows, "y double, feature_indices array<int>, feature_values array<double>")
+    models = fit_shrunken(table, "y", 4, (0, 3), [0.0, 2.0, 9.0])
+    together = predict_all(models, table, ["a", "b", "c"])
+    for name, model in zip("abc", models):
+        alone = model.transform(table).orderBy("feature_values").collect()
+        assert [r[name] for r in together.orderBy("feature_values").collect()] == pytest.approx([r.prediction for r in alone])
+
+
+def test_a_slot_that_the_groups_determine_gets_no_coefficient(spark):
+    # Slots 0 and 1 are groups of 49 rows, slot 2 marks all rows of the first: 49 * 49 / 49 is not exactly 49.
+    rows = [(float(k % 5 + 3 * (k < 49)), [0, 2] if k < 49 else [1], [1.0, 1.0] if k < 49 else [1.0]) for k in range(98)]
+    table = spark.createDataFrame(rows, "y double, feature_indices array<int>, feature_values array<double>")
+    assert fit_least_squares(table, "y", 3, (0, 2)).coefficients.tolist() == [0.0]
+
+
 def test_linear_fit_of_collinear_and_empty_rows(spark):
     schema = "y double, feature_indices array<int>, feature_values array<double>"
     rows = [(float(k), [k % 2, 2, 3], [1.0, float(k + 1), 2.0 * (k + 1)]) for k in range(10)]  # slot 3 doubles slot 2
@@ -212,6 +229,14 @@ def test_linear_fit_of_collinear_and_empty_rows(spark):
     assert empty.n_rows == 0 and empty.transform(spark.createDataFrame(rows, schema)).count() == 10
 
 
+def test_dense_arrays_of_few_many_and_no_entries(spark):
+    lists = [[], [0], [3, 19], list(range(1, 9)), list(range(2, 14)), None]  # more than eight entries take the general way
+    table = spark.createDataFrame([(i, 20, at, None if at is None else [k + 0.5 for k in at]) for i, at in enumerate(lists)],
+                                  "id int, width int, feature_indices array<int>, feature_values array<double>")
+    dense = [r.d for r in table.select("id", FE.dense_array().alias("d")).orderBy("id").collect()]
+    assert dense == [None if at is None else [k + 0.5 if k in at else 0.0 for k in range(20)] for at in lists]
+
+
 def test_a_single_category_has_no_slot(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "k string, x double")
     vocab = FE.fit_vocabulary(df, FE.FeatureSpec(categorical=("k",), numeric=("x",), label="x", key=("x",)))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from vinoscope.functions.columns import round_cents
 from vinoscope.operators import features as FE
-from vinoscope.operators.least_squares import LeastSquaresModel, fit_shrunken
+from vinoscope.operators.joins import balanced
+from vinoscope.operators.least_squares import LeastSquaresModel, fit_shrunken, predict_all
 from vinoscope.operators.models import regression_metrics
 from vinoscope.plans.listings import cleaned_listings_frame
 from vinoscope.plans.pricing import LARGE_CATEGORY
@@ -28,7 +29,7 @@ PENALTIES = (0.0, 1.0, 3.0, 10.0, 30.0)
 
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned listings with the price rounded to cents."""
-    return cleaned_listings_frame(spark, root).withColumn(LABEL, round_cents(F.col(LABEL)))
+    return balanced(cleaned_listings_frame(spark, root)).withColumn(LABEL, round_cents(F.col(LABEL)))
 
 
 def largest_block(vocab: FE.Vocabulary) -> tuple[int, int]:
@@ -104,8 +105,7 @@ def linear_penalty_search(spark: SparkSession, root: str) -> DataFrame:
     for k in range(FOLDS):
         vocab, models = fit_linear_models(rows.where(F.col("fold") != k), PENALTIES)
         scored = FE.encode_arrays(rows, vocab).select((F.col("fold") == k).alias("held_out"), LABEL, "feature_indices", "feature_values")
-        for number, model in enumerate(models):
-            scored = model.transform(scored).withColumnRenamed("prediction", f"p{number}")
+        scored = predict_all(models, scored, [f"p{number}" for number in range(len(models))])
         sums = [F.sum((F.col(f"p{number}") - F.col(LABEL)) ** 2) for number in range(len(models))]
         for held_out, n, *found in scored.groupBy("held_out").agg(F.count(F.lit(1)), *sums).collect():
             counts[held_out] += n
