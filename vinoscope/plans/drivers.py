@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,8 @@ def price_factor_ablation(spark: SparkSession, root: str) -> DataFrame:
         encoded = FE.add_slot_arrays(numbered, vocab).select("is_test", LABEL, "feature_indices", "feature_values")
         train = encoded.where(~F.col("is_test"))
         model = fit_least_squares(train, LABEL, vocab.width, largest_block(vocab))
-        seen, m = collect_metrics(model.transform(train), LABEL), collect_metrics(model.transform(encoded.where("is_test")), LABEL)
+        scored = model.transform(encoded).select("is_test", LABEL, "prediction").persist(StorageLevel.MEMORY_AND_DISK)
+        seen, m = (collect_metrics(scored.where(side), LABEL) for side in ("NOT is_test", "is_test"))
+        scored.unpersist()
         results.append((fit, seen["n"], m["n"], seen["rmse"], m["r2"], m["mae"], m["rmse"]))
     return spark.createDataFrame(results, "fit string, n_train bigint, n_scored bigint, train_rmse double, r2 double, mae double, rmse double")
