@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from vinoscope.operators.forest import SparseRandomForest
+from vinoscope.operators.forest import SparseRandomForest, reached_nodes
 
 
 def _table(spark, n=300, width=6, seed=5):
@@ -116,3 +116,10 @@ def test_a_forest_without_rows_has_no_splits(spark):
     empty = spark.createDataFrame([], "id long, feature_indices array<int>, feature_values array<double>, y double")
     model = SparseRandomForest("y", ["id"], num_trees=2).fit(empty, 3)
     assert model.importances == {} and [tree.n_nodes for tree in model.trees] == [1, 1]
+
+
+def test_rows_reach_their_nodes_by_listed_and_absent_slots():
+    # Node 0 splits slot 4 at 0, its left child slot 9 at 2.5; the right child is a leaf.
+    splits, cuts = np.array([4, 9, -1, -1, -1, -1, -1]), np.array([0.0, 2.5, 0, 0, 0, 0, 0])
+    owner, slots, values = np.array([0, 1, 2, 2]), np.array([4, 9, 1, 9]), np.array([1.0, 3.0, 1.0, 2.0])
+    assert reached_nodes(splits, cuts, 2, owner, slots, values, 4).tolist() == [2, 4, 3, 3]
