@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from vinoscope.operators import features as FE
 from vinoscope.plans import listings as LP
 from vinoscope.plans import validation as VP
 
@@ -37,3 +39,19 @@ def test_backtest_trains_on_the_past_and_tests_new_listings(spark, small):
     assert [t[:4] for t in found[columns].itertuples(index=False, name=None)] == [t[:4] for t in expected]
     assert found.baseline_rmse.tolist() == pytest.approx([t[4] for t in expected], rel=1e-4)
     assert (found.mae <= found.rmse).all()
+
+
+def test_models_of_shared_sums_equal_models_fitted_alone(spark):
+    """Each model that is fitted on parts of the rows together with others is the one fitted on these parts alone."""
+    spec = FE.FeatureSpec(categorical=("winery", "region"), numeric=("x",), label="y", key=("id",))
+    rows = [(k, k % 3, f"w{k * k % 11}", f"r{k % 5 if k % 3 else k % 4}", float(k % 7), float(k * 13 % 29)) for k in range(120)]
+    rows += [(120, 1, "only in part 1", "r1", 2.0, 5.0), (121, 3, "in no part used", "r1", 2.0, 5.0)]
+    table = spark.createDataFrame(rows, "id long, part int, winery string, region string, x double, y double")
+    trains = [[0], [0, 2], [0, 1, 2]]
+    for penalty in (0.0, 3.0):
+        vocab, models = VP.fit_part_models(table, "part", trains, penalty, spec)
+        for k, train in enumerate(trains):
+            known, (alone,) = VP.fit_linear_models(table.where(F.col("part").isin(train)), [penalty], spec)
+            expected = {r.id: r.prediction for r in alone.transform(FE.encode_arrays(table, known)).collect()}
+            found = {r.id: r.prediction for r in VP.predict_by_part(models, FE.encode_arrays(table, vocab), F.lit(k)).collect()}
+            assert found == pytest.approx(expected, abs=1e-7) and 121 not in found

@@ -8,15 +8,18 @@ category that training has not seen cannot be encoded and are counted instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinoscope.functions.columns import round_cents
 from vinoscope.operators import features as FE
-from vinoscope.operators.joins import balanced
-from vinoscope.operators.least_squares import LeastSquaresModel, fit_shrunken, predict_all
+from vinoscope.operators.joins import balanced, clustered
+from vinoscope.operators.least_squares import Fit, LeastSquaresModel, fit_on_parts, fit_shrunken, group_slot, predict_all
 from vinoscope.operators.models import regression_metrics
 from vinoscope.plans.listings import cleaned_listings_frame
 from vinoscope.plans.pricing import LARGE_CATEGORY
@@ -50,6 +53,42 @@ def fit_linear_models(train: DataFrame, penalties: Sequence[float] = (0.0,),
         encoded.unpersist()
 
 
+def fit_part_models(rows: DataFrame, part: str, trains: Sequence[Sequence[int]], penalty: float = 0.0,
+                    spec: FE.FeatureSpec = FE.DEFAULT_SPEC) -> tuple[FE.Vocabulary, list[LeastSquaresModel]]:
+    """A linear model for each of ``trains``, the numbers of the parts that it learns from.
+
+    Each is the model that :func:`fit_linear_models` fits on these parts alone,
+    but the rows are encoded and summed once for all. Every category has a slot
+    in the vocabulary. A model predicts NaN for a category that its parts lack.
+    """
+    n_parts = 1 + max(p for train in trains for p in train)
+    vocab = FE.fit_vocabulary(rows, spec, part, n_parts)
+    # The least frequent category of a model's own rows gets no coefficient.
+    counts = [reduce(lambda a, b: a + b, [F.col("by_part")[p] for p in train]) for train in trains]
+    rarest = vocab.index.groupBy("column_name").agg(
+        *[F.max_by("idx", F.when(n > 0, F.struct(-n, "category"))).alias(f"rarest{k}") for k, n in enumerate(counts)]).collect()
+    vocab = replace(vocab, sizes={c: size + 1 for c, size in vocab.sizes.items()})
+    fits = [Fit(tuple(train), penalty, frozenset(vocab.offsets[r["column_name"]] + r[f"rarest{k}"] for r in rarest if r[f"rarest{k}"] is not None))
+            for k, train in enumerate(trains)]
+    block = largest_block(vocab)
+    encoded = clustered(FE.encode_arrays(rows, vocab).withColumn("_group", group_slot(block)).select(
+        spec.label, part, "feature_indices", "feature_values", "_group"), "_group").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = fit_on_parts(encoded, spec.label, vocab.width, block, fits, part)
+    finally:
+        encoded.unpersist()
+    for model in models:  # a number that was 0 in all rows is no unseen category
+        model.coefficients[-len(spec.numeric):] = np.nan_to_num(model.coefficients[-len(spec.numeric):])
+    return vocab, models
+
+
+def predict_by_part(models: Sequence[LeastSquaresModel], encoded: DataFrame, number: Column, name: str = "prediction") -> DataFrame:
+    """Each row's prediction by the model of its ``number``; rows with a category unknown to that model are dropped."""
+    names = [f"_model{k}" for k in range(len(models))]
+    scored = predict_all(models, encoded, names).withColumn(name, F.get(F.array(*names), number)).drop(*names)
+    return scored.where(~F.isnan(name))
+
+
 def utc_date(time: Column) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
@@ -74,6 +113,8 @@ def price_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.join(first, "listing_id").withColumns(
         {"loaded": utc_date(F.col("loaded_at")), "period_start": half_year(utc_date(F.col("scraped_at")))})
     rows = write_table(rows.withColumn("is_new", F.col("first_loaded") >= F.col("period_start")), f"{out}/rows")
+    earliest = rows.agg(F.min("loaded")).first()[0]
+    starts = [start for (start,) in rows.where("is_new").select("period_start").distinct().orderBy("period_start").collect() if earliest < start]
     results = []
     for (start,) in rows.where("is_new").select("period_start").distinct().orderBy("period_start").collect():
         train, test = rows.where(F.col("loaded") < F.lit(start)), rows.where(F.col("is_new") & (F.col("period_start") == F.lit(start)))

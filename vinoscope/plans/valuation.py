@@ -14,12 +14,11 @@ from vinoscope.functions.columns import is_valid_number, round_cents, rows_from_
 from vinoscope.functions.text import normal_form
 from vinoscope.operators import features as FE
 from vinoscope.operators.asof import newest_known
-from vinoscope.operators.least_squares import LeastSquaresModel
 from vinoscope.operators.models import test_flag
 from vinoscope.plans.listings import cleaned_listings_frame, listings
 from vinoscope.plans.market import comparable_price_quotes
 from vinoscope.plans.pricing import SECOND_SPLIT_SEED, fit_both_price_models
-from vinoscope.plans.validation import FOLDS, fit_linear_models
+from vinoscope.plans.validation import FOLDS, fit_part_models, predict_by_part
 from vinoscope.schemas import LABEL, PRICE_CAP
 from vinoscope.session import new_output_dir, read_table, write_table
 
@@ -63,28 +62,22 @@ def fit_price_ranges(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     rows = write_table(cleaned_listings_frame(spark, root).withColumns(
         {"is_test": test_flag(["listing_id"]), "fold": fold, "log_price": F.log1p(LABEL)}), f"{out}/rows")
     known, spec = rows.where(~F.col("is_test")), replace(FE.DEFAULT_SPEC, label="log_price")
-
-    def scored(frame: DataFrame, vocab: FE.Vocabulary, model: LeastSquaresModel) -> DataFrame:
-        return model.transform(FE.encode_arrays(frame, vocab)).withColumnRenamed("prediction", "level")
-
-    parts = []
-    for k in range(FOLDS):
-        vocab, (model,) = fit_linear_models(known.where(F.col("fold") != k), [RANGE_PENALTY], spec)
-        parts.append(scored(known.where(F.col("fold") == k), vocab, model).select("level", (F.col("log_price") - F.col("level")).alias("miss")))
-    misses = write_table(reduce(DataFrame.union, parts), f"{out}/misses")
+    everything = range(FOLDS)
+    vocab, (*fold_models, model) = fit_part_models(
+        known, "fold", [*([p for p in everything if p != k] for k in everything), everything], RANGE_PENALTY, spec)
+    scored = predict_by_part(fold_models, FE.encode_arrays(known, vocab), F.col("fold").cast("int"), "level")
+    misses = write_table(scored.select("level", (F.col("log_price") - F.col("level")).alias("miss")), f"{out}/misses")
     edges = misses.agg(F.percentile_approx("level", [k / RANGE_BANDS for k in range(1, RANGE_BANDS)], 10_000)).first()[0] or []
     band = reduce(lambda total, edge: total + (F.col("level") > F.lit(edge)).cast("int"), edges, F.lit(0))
     tails = [(1 - COVERAGE) / 2, (1 + COVERAGE) / 2]
     widths = write_table(misses.groupBy(band.alias("band")).agg(F.percentile_approx("miss", tails, 10_000).alias("miss")), f"{out}/widths")
 
-    vocab, (model,) = fit_linear_models(known, [RANGE_PENALTY], spec)
-
     def ranges(frame: DataFrame, *columns: str) -> DataFrame:
         def euros(level: Column) -> Column:
             return round_cents(F.expm1(F.greatest(level, F.lit(0.0))))
 
         level = F.col("level")
-        around = scored(frame, vocab, model).withColumn("band", band).join(F.broadcast(widths), "band")  # a row for each band
+        around = model.transform(FE.encode_arrays(frame, vocab), "level").withColumn("band", band).join(F.broadcast(widths), "band")  # a row for each band
         return around.select(*columns, euros(level + F.least(F.col("miss")[0], F.lit(0.0))).alias("low"), euros(level).alias("prediction"),
                              euros(level + F.greatest(F.col("miss")[1], F.lit(0.0))).alias("high"))
 
