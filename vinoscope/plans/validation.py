@@ -116,16 +116,29 @@ def price_model_backtest(spark: SparkSession, root: str) -> DataFrame:
     earliest = rows.agg(F.min("loaded")).first()[0]
     starts = [start for (start,) in rows.where("is_new").select("period_start").distinct().orderBy("period_start").collect() if earliest < start]
     results = []
-    for (start,) in rows.where("is_new").select("period_start").distinct().orderBy("period_start").collect():
-        train, test = rows.where(F.col("loaded") < F.lit(start)), rows.where(F.col("is_new") & (F.col("period_start") == F.lit(start)))
-        n_train, mean = train.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
-        if not n_train:
-            continue
-        vocab, (model,) = fit_linear_models(train)
-        scored = write_table(model.transform(FE.encode_arrays(test, vocab)).select(*ROW_KEY, LABEL, "prediction"), f"{out}/predictions/{start}")
-        m, n_test = regression_metrics(scored, LABEL).first(), test.count()
-        baseline = regression_metrics(scored.withColumn("prediction", F.lit(mean)), LABEL).first()["rmse"]
-        results.append((start, n_train, n_test, n_test - m["n"], m["mae"], m["rmse"], baseline))
+    if starts:
+        # A row is known to the models of all half-years that begin after it was loaded.
+        known_from = reduce(lambda n, start: n + (F.col("loaded") >= F.lit(start)).cast("int"), starts, F.lit(0))
+        rows = rows.withColumn("part", known_from)
+        vocab, models = fit_part_models(rows, "part", [range(k + 1) for k in range(len(starts))])
+        sums = {part: (n, total) for part, n, total in rows.groupBy("part").agg(F.count(F.lit(1)), F.sum(LABEL)).collect()}
+        tests = rows.where("is_new").withColumn("number", F.array_position(F.lit(starts), F.col("period_start")).cast("int") - 1).where("number >= 0")
+        n_tests = dict(tests.groupBy("number").agg(F.count(F.lit(1))).collect())
+        scored = predict_by_part(models, FE.encode_arrays(tests, vocab), F.col("number"))
+        scored = write_table(scored.select(*ROW_KEY, LABEL, "prediction", "number", "period_start"), f"{out}/predictions")
+        n_train, total = 0, 0.0
+        means = []
+        for k in range(len(starts)):
+            n, price = sums.get(k, (0, 0.0))
+            n_train, total = n_train + n, total + price
+            means.append((n_train, total / n_train))
+        miss, from_mean = F.col("prediction") - F.col(LABEL), F.get(F.lit([mean for _, mean in means]), F.col("number")) - F.col(LABEL)
+        errors = {r["number"]: r for r in scored.groupBy("number").agg(
+            F.count(F.lit(1)).alias("n"), F.avg(F.abs(miss)).alias("mae"), F.sqrt(F.avg(miss * miss)).alias("rmse"),
+            F.sqrt(F.avg(from_mean * from_mean)).alias("baseline")).collect()}
+        for k, start in enumerate(starts):
+            n, mae, rmse, baseline = errors[k][1:] if k in errors else (0, None, None, None)
+            results.append((start, means[k][0], n_tests[k], n_tests[k] - n, mae, rmse, baseline))
     return spark.createDataFrame(results, "period_start date, n_train bigint, n_test bigint, n_skipped bigint, "
                                           "mae double, rmse double, baseline_rmse double")
 
