@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from vinoscope.operators.forest import SparseRandomForest, reached_nodes
+from vinoscope.operators.forest import Level, SparseRandomForest, reached_nodes
 
 
 def _table(spark, n=300, width=6, seed=5):
@@ -123,3 +124,14 @@ def test_rows_reach_their_nodes_by_listed_and_absent_slots():
     splits, cuts = np.array([4, 9, -1, -1, -1, -1, -1]), np.array([0.0, 2.5, 0, 0, 0, 0, 0])
     owner, slots, values = np.array([0, 1, 2, 2]), np.array([4, 9, 1, 9]), np.array([1.0, 3.0, 1.0, 2.0])
     assert reached_nodes(splits, cuts, 2, owner, slots, values, 4).tolist() == [2, 4, 3, 3]
+
+
+def test_sums_of_many_batches_leave_a_task_once_per_slot():
+    """A level's shuffle holds one sum for each node, slot and bin, not one for each small batch of rows."""
+    none = np.full((1, 3), -1)
+    level = Level(0, none, np.zeros((1, 3), dtype=int), np.zeros((1, 3, 3)), 4, {}, 1.0, 7)
+    rows = {"slots": [[k % 4] for k in range(40)], "values": [[1.0]] * 40, "y": [float(k) for k in range(40)], "draws": [[0.5]] * 40}
+    blocks = list(level.blocks(iter(pa.table(rows).to_batches(max_chunksize=5))))
+    found = pa.Table.from_batches(level.sums(iter(blocks))).to_pydict()
+    assert found["slot"] == [0, 1, 2, 3] and found["w"] == [10.0] * 4
+    assert found["wy"] == [sum(range(k, 40, 4)) for k in range(4)]
