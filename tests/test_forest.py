@@ -135,3 +135,21 @@ def test_sums_of_many_batches_leave_a_task_once_per_slot():
     found = pa.Table.from_batches(level.sums(iter(blocks))).to_pydict()
     assert found["slot"] == [0, 1, 2, 3] and found["w"] == [10.0] * 4
     assert found["wy"] == [sum(range(k, 40, 4)) for k in range(4)]
+
+
+def test_routing_does_not_depend_on_the_vector_width():
+    """A split on one of very many slots takes no table of all of them."""
+    splits, cuts = np.array([[2_000_000_000, -1, -1], [7, -1, -1]]), np.zeros((2, 3))
+    nodes = reached_nodes(splits, cuts, 1, np.array([0, 1]), np.array([2_000_000_000, 7]), np.ones(2), 3)
+    assert nodes.tolist() == [[2, 1, 1], [1, 2, 1]]
+
+
+def test_only_the_best_indicator_of_a_node_goes_on():
+    """Slots 1 to 3 are indicators; slot 0 has thresholds of its own, so all of its sums are still needed."""
+    totals = np.zeros((1, 3, 3))
+    totals[0, 0] = 4, 10, 50
+    level = Level(0, np.full((1, 3), -1), np.zeros((1, 3), dtype=int), totals, 4, {0: [1.0, 2.0]}, 1.0, 7)
+    sums = {"slot": [0, 3, 2, 0, 1], "bin": [1, 1, 1, 2, 1], "w": [1.0, 2.0, 2.0, 1.0, 1.0], "wy": [1.0, 10.0, 10.0, 5.0, 0.0], "wyy": [1.0, 50.0, 50.0, 25.0, 0.0]}
+    none = pa.array([0] * 5, pa.int32())
+    batch = pa.RecordBatch.from_pydict({"tree": none, "node": none, **sums})
+    assert pa.Table.from_batches(level.leaders(iter([batch]))).column("slot").to_pylist() == [0, 0, 2]
