@@ -351,3 +351,16 @@ def test_box_stats_keep_columns_without_values(spark):
 def test_years_must_be_exactly_four_digits(spark):
     df = spark.createDataFrame([("2019",), ("2019\n",), ("N.V.",)], "wine_year string")
     assert sorted(r.wine_year for r in P.non_numeric_years(df).collect()) == ["2019\n", "N.V."]
+
+
+def test_predictions_look_groups_up_without_moving_the_slot_arrays(spark, monkeypatch):
+    """With many groups the look-up is a shuffle; only what the result needs takes part in it."""
+    rows = [(k, [k % 3, 3], [1.0, float(k % 5 + 1)], float(k % 3 + 2 * (k % 5))) for k in range(60)]
+    table = spark.createDataFrame(rows, "id long, feature_indices array<int>, feature_values array<double>, y double")
+    model = fit_least_squares(table, "y", 4, (0, 3))
+    monkeypatch.setattr(FE, "SMALL_CATEGORY", 0)
+    scored = model.transform(table).select("id", "y", "prediction")
+    assert all(abs(r.prediction - r.y) < 1e-9 for r in scored.collect())
+    join = scored._jdf.queryExecution().optimizedPlan().children().head()
+    assert join.nodeName() == "Join"
+    assert "feature" not in join.children().head().output().mkString(",")
