@@ -153,3 +153,11 @@ def test_only_the_best_indicator_of_a_node_goes_on():
     none = pa.array([0] * 5, pa.int32())
     batch = pa.RecordBatch.from_pydict({"tree": none, "node": none, **sums})
     assert pa.Table.from_batches(level.leaders(iter([batch]))).column("slot").to_pylist() == [0, 0, 2]
+
+
+def test_trees_that_consider_no_listed_slot_fit_beside_others(spark):
+    """Rows list only slot 90 of 100, which some roots consider and others do not."""
+    rows = [(i, [90] * (i % 2), [1.0] * (i % 2), float(i % 2)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, feature_indices array<int>, feature_values array<double>, y double")
+    model = SparseRandomForest("y", ["id"], num_trees=10, max_depth=1).fit(df.coalesce(1), 100)
+    assert {tree.slot[0] for tree in model.trees} == {-1, 90}
