@@ -179,6 +179,18 @@ def test_price_caps_and_train_only_encoding(spark, small):
     assert (row.n_train, row.n_test) == (high.n_train, high.n_test) and 0 < row.n_test_skipped < row.n_test
 
 
+def test_price_caps_share_one_pass_and_equal_models_fitted_alone(spark, small, monkeypatch):
+    expected = {cap: PP.linear_price_quality(spark, small, cap).first() for cap in (1000, 200)}
+    passes, encode = [], PP.encode_for_models
+    monkeypatch.setattr(PP, "encode_for_models", lambda *args, **named: passes.append(1) or encode(*args, **named))
+    rows = PP.price_cap_comparison(spark, small).collect()
+    assert len(passes) == 1 and [r.price_cap for r in rows] == [1000, 200]
+    for row in rows:
+        own = expected[row.price_cap]
+        assert (row.n_train, row.n_test) == (own.n_train, own.n_test)
+        assert (row.r2, row.mae, row.rmse) == pytest.approx((own.r2, own.mae, own.rmse), rel=1e-6)
+
+
 def test_request_pricing_is_the_scorable_set(spark, small):
     model = PP.fit_price_model(spark, small)
     requests = spark.read.parquet(f"{small}/unpriced_wines.parquet")

@@ -8,7 +8,6 @@ category that training has not seen cannot be encoded and are counted instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -61,15 +60,8 @@ def fit_part_models(rows: DataFrame, part: str, trains: Sequence[Sequence[int]],
     but the rows are encoded and summed once for all. Every category has a slot
     in the vocabulary. A model predicts NaN for a category that its parts lack.
     """
-    n_parts = 1 + max(p for train in trains for p in train)
-    vocab = FE.fit_vocabulary(rows, spec, part, n_parts)
-    # The least frequent category of a model's own rows gets no coefficient.
-    counts = [reduce(lambda a, b: a + b, [F.col("by_part")[p] for p in train]) for train in trains]
-    rarest = vocab.index.groupBy("column_name").agg(
-        *[F.max_by("idx", F.when(n > 0, F.struct(-n, "category"))).alias(f"rarest{k}") for k, n in enumerate(counts)]).collect()
-    vocab = replace(vocab, sizes={c: size + 1 for c, size in vocab.sizes.items()})
-    fits = [Fit(tuple(train), penalty, frozenset(vocab.offsets[r["column_name"]] + r[f"rarest{k}"] for r in rarest if r[f"rarest{k}"] is not None))
-            for k, train in enumerate(trains)]
+    vocab, left_out = FE.shared_vocabulary(rows, part, trains, spec)
+    fits = [Fit(tuple(train), penalty, slots) for train, slots in zip(trains, left_out)]
     block = largest_block(vocab)
     encoded = clustered(FE.encode_arrays(rows, vocab).withColumn("_group", group_slot(block)).select(
         spec.label, part, "feature_indices", "feature_values", "_group"), "_group").persist(StorageLevel.MEMORY_AND_DISK)
