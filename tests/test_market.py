@@ -27,3 +27,9 @@ def test_training_table_has_each_listing_and_producer_once(spark, data_root, sca
     found = rows[kept].sort_values("listing_id").reset_index(drop=True)
     assert found.astype(str).equals(expected.astype({"wine_rating_count": int}).astype(str))
     assert found.listing_id.is_unique and found.winery.map(normal_form_text).nunique() == found.winery.nunique()
+
+
+def test_the_latest_rows_carry_only_what_a_quote_needs(spark, data_root):
+    plan = MP.comparable_price_quotes(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    latest = next(line for line in plan.splitlines() if "max_by(" in line)
+    assert "regional_variety" in latest and "wine_name" not in latest

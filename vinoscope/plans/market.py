@@ -8,15 +8,17 @@ number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinoscope.functions.columns import is_valid_number
-from vinoscope.operators.cleaning import clean_listings
+from vinoscope.operators.cleaning import passes_cleaning
 from vinoscope.operators.profiling import QUARTILES, preferred_spellings
 from vinoscope.operators.snapshot import latest_rows
 from vinoscope.plans.listings import CLEANED_LISTINGS_SQL, LATEST_LISTING_SNAPSHOT_SQL, cleaned_listings_frame, listings
-from vinoscope.schemas import LISTING_COLUMNS
+from vinoscope.schemas import LISTING_COLUMNS, ROW_KEY
 from vinoscope.session import new_output_dir, read_table, write_table
 
 
@@ -41,9 +43,15 @@ def vintage_price_profile(spark: SparkSession, root: str) -> DataFrame:
     return price_quartiles(counts, ["wine_year"])
 
 
-def current_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Latest row of every listing, if it passes the standard cleaning; older scrapes never stand in."""
-    return clean_listings(latest_rows(listings(spark, root).select(*LISTING_COLUMNS)))
+def current_listings(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """Latest row of every listing, if it passes the standard cleaning; older scrapes never stand in.
+
+    Only ``columns`` are carried to the latest row, beside whether it passes.
+    """
+    rows = listings(spark, root).select(*LISTING_COLUMNS)
+    needed = dict.fromkeys([*ROW_KEY, *columns])
+    latest = latest_rows(rows.withColumn("_passes", passes_cleaning(rows)).select(*needed, "_passes"))
+    return latest.where("_passes").select(*columns)
 
 
 def consolidated_training_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -58,9 +66,9 @@ def consolidated_training_listings(spark: SparkSession, root: str) -> DataFrame:
     raw = listings(spark, root)
     spellings = preferred_spellings(raw, "winery").where("winery <> chosen").select("winery", "chosen")
     spellings = write_table(spellings, f"{out}/spellings")
-    table = (current_listings(spark, root).join(spellings, "winery", "left")
-             .withColumn("winery", F.coalesce("chosen", "winery"))
-             .select(cleaned_listings_frame(spark, root).columns))
+    columns = cleaned_listings_frame(spark, root).columns
+    table = (current_listings(spark, root, columns).join(spellings, "winery", "left")
+             .withColumn("winery", F.coalesce("chosen", "winery")).select(columns))
     table = write_table(table, f"{out}/listings")
 
     scrapes = raw.groupBy("listing_id", "scraped_at").agg(F.count(F.lit(1)).alias("n"))
@@ -87,7 +95,7 @@ def comparable_price_quotes(spark: SparkSession, root: str) -> DataFrame:
     a listing then counts for its own tenth and the two beside it.
     """
     place = ["region", "regional_variety", "tenths"]
-    counts = (current_listings(spark, root).withColumn("tenths", rating_tenths(F.col("wine_rating")))
+    counts = (current_listings(spark, root, ["region", "regional_variety", "wine_rating", "wine_price"]).withColumn("tenths", rating_tenths(F.col("wine_rating")))
               .groupBy(*place, "wine_price").agg(F.count(F.lit(1)).alias("n")))
     around = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.col("tenths") + step))
     quotes = price_quartiles(counts.withColumn("tenths", around).groupBy(*place, "wine_price").agg(F.sum("n").alias("n")), place)

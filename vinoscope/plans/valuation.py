@@ -44,7 +44,9 @@ def last_listed_prices(spark: SparkSession, root: str) -> DataFrame:
     offers = listings(spark, root).where(usable_price(F.col(LABEL)) & F.col("wine_year").isNotNull()).select(
         "winery", "wine_name", "wine_year", "loaded_at", "scraped_at", "listing_id", LABEL)
     requests = read_table(spark, root, "unpriced_wines").select("request_id", "requested_at", "winery", "wine_name", "wine_year")
-    found = newest_known(matchable(requests), matchable(offers), ["winery", "wine_name", "wine_year"], "request_id",
+    # Stored, because sorting the offers into ranges reads them twice.
+    offers = write_table(matchable(offers), new_output_dir(spark, "matchable_offers"))
+    found = newest_known(matchable(requests), offers, ["winery", "wine_name", "wine_year"], "request_id",
                          F.col("requested_at"), F.col("loaded_at"), F.struct("scraped_at", "listing_id", LABEL))
     return found.select("request_id", "fact.listing_id", "fact.scraped_at", f"fact.{LABEL}")
 
